@@ -37,13 +37,13 @@ def latency_ms() -> Column:
 def is_success(status: Column | str = "status", finished: Column | str = "finished_at") -> Column:
     """A call succeeded when it finished with a 2xx status."""
     s = _c(status)
-    return _c(finished).isNotNull() & s.between(200, 299)
+    return _c(finished).isNotNull() & F.coalesce(s.between(200, 299), F.lit(False))
 
 
 def is_failure(status: Column | str = "status") -> Column:
     """Failed: no status, or a status outside 200..299."""
     s = _c(status)
-    return s.isNull() | ~s.between(200, 299)
+    return s.isNull() | ~F.coalesce(s.between(200, 299), F.lit(False))
 
 
 def status_class(status: Column | str = "status") -> Column:

@@ -149,3 +149,144 @@ def with_prefix(
             )
 
     return s.mapInArrow(scan, schema)
+
+
+def _not_distinct(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Element-wise null-safe equality of two equal-length Arrow arrays."""
+    import pyarrow.compute as pc
+
+    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+    eq = pc.fill_null(pc.equal(a, b), False)
+    return np.asarray(pc.or_(eq, both_null).to_numpy(zero_copy_only=False), dtype=bool)
+
+
+def _changes(columns: list[pa.Array], carry: list | None, types: list[pa.DataType]) -> np.ndarray:
+    """True where a row differs from the row before it (the carry for row 0)."""
+    n = len(columns[0])
+    changed = np.zeros(n, dtype=bool)
+    for i, col in enumerate(columns):
+        if carry is None:
+            prev_first = None
+        else:
+            prev_first = pa.array([carry[i]], type=types[i])
+        if n > 1:
+            changed[1:] |= ~_not_distinct(col.slice(1), col.slice(0, n - 1))
+        if n and prev_first is not None:
+            changed[0] |= not _not_distinct(col.slice(0, 1), prev_first)[0]
+    if n and carry is None:
+        changed[0] = True
+    return changed
+
+
+def number_runs(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    value_cols: Sequence[str],
+    name: str = "run",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Number the runs of equal ``value_cols`` within each key, 1, 2, ...
+
+    Rows are ordered by ``key_cols`` then ``order_cols``; a run is a maximal
+    stretch of consecutive rows of one key with null-safe equal values. The
+    rows are range partitioned on the whole order, so one key can span many
+    tasks. Three light passes over the checkpointed order share, through
+    per-partition summaries of one row each, the previous partition's last
+    row and the run count the partition's first key brings along.
+    """
+    ship_library()
+    keys, values = list(key_cols), list(value_cols)
+    s = sort_checkpointed(df, keys + list(order_cols), partitions)
+    n_parts = s.rdd.getNumPartitions()
+    watched = keys + values
+
+    def _cols(b: pa.RecordBatch, names: list[str]) -> list[pa.Array]:
+        return [b.column(b.schema.get_field_index(c)) for c in names]
+
+    # Pass 1: the last (key, values) row of every partition.
+    last_schema = T.StructType(
+        [T.StructField("__p", T.IntegerType())] + [s.schema[c] for c in watched]
+    )
+
+    def last_rows(batches):
+        last = None
+        for b in batches:
+            if b.num_rows:
+                last = b.slice(b.num_rows - 1, 1).select(watched)
+        if last is not None:
+            pid = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([pid], type=pa.int32())] + list(last.columns),
+                names=["__p"] + watched,
+            )
+
+    lasts = {r["__p"]: [r[c] for c in watched] for r in s.mapInArrow(last_rows, last_schema).collect()}
+    prev_last: list = []
+    current = None
+    for p in range(n_parts):
+        prev_last.append(current)
+        if p in lasts:
+            current = lasts[p]
+
+    # Pass 2: per partition, its last key and the run starts of that key in it.
+    count_schema = T.StructType(
+        [
+            T.StructField("__p", T.IntegerType()),
+            T.StructField("__starts", T.LongType()),
+            T.StructField("__whole", T.BooleanType()),
+        ]
+    )
+
+    def scan_batches(batches, carry_row, carry_runs):
+        """Yield (batch, runs) with run numbers, carrying state across batches."""
+        row, runs = carry_row, carry_runs
+        for b in batches:
+            if not b.num_rows:
+                continue
+            cols = _cols(b, watched)
+            types = [c.type for c in cols]
+            key_change = _changes(cols[: len(keys)], None if row is None else row[: len(keys)], types[: len(keys)])
+            flags = key_change | _changes(cols, row, types)
+            c = np.cumsum(flags)
+            c0 = np.concatenate([[0], c])
+            idx = np.arange(b.num_rows)
+            seg = np.maximum.accumulate(np.where(key_change, idx, -1))
+            base = np.where(seg >= 0, c0[np.maximum(seg, 0)], -runs)
+            out = c - base
+            row = [col[-1].as_py() for col in cols]
+            runs = int(out[-1])
+            yield b, out, key_change
+
+    def partition_counts(batches):
+        # Run number of the partition's last row, counted as if no runs came
+        # before it, and whether the partition only continues the previous key.
+        pid = TaskContext.get().partitionId()
+        last_run, whole = 0, True
+        for _, out, key_change in scan_batches(batches, prev_last[pid], 0):
+            whole = whole and not key_change.any()
+            last_run = int(out[-1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([pid], type=pa.int32()), pa.array([last_run], type=pa.int64()), pa.array([whole])],
+            names=["__p", "__starts", "__whole"],
+        )
+
+    counts = {r["__p"]: (r["__starts"], r["__whole"]) for r in s.mapInArrow(partition_counts, count_schema).collect()}
+    carry_runs: list[int] = []
+    running = 0
+    for p in range(n_parts):
+        carry_runs.append(running)
+        local, whole = counts.get(p, (0, True))
+        running = running + local if whole else local
+
+    schema = T.StructType(list(s.schema.fields) + [T.StructField(name, T.LongType())])
+
+    def final(batches):
+        pid = TaskContext.get().partitionId()
+        for b, out, _ in scan_batches(batches, prev_last[pid], carry_runs[pid]):
+            yield pa.RecordBatch.from_arrays(
+                list(b.columns) + [pa.array(out, type=pa.int64())],
+                schema=b.schema.append(pa.field(name, pa.int64())),
+            )
+
+    return s.mapInArrow(final, schema)
