@@ -42,7 +42,7 @@ SELECT DISTINCT request_id,
        CASE WHEN submitted_at IS NULL THEN 'no_event_time' ELSE 'late' END AS reason,
        (epoch_us(ingested_at) - epoch_us(submitted_at)) / 1e6 AS lag_s
 FROM requests
-WHERE submitted_at IS NULL OR epoch_us(ingested_at) - epoch_us(submitted_at) > 3600 * 1000000
+WHERE submitted_at IS NULL OR epoch_us(ingested_at) - epoch_us(submitted_at) > 3600::BIGINT * 1000000
 """
 
 STREAM_CALL_METRICS_SQL = """
@@ -67,7 +67,7 @@ WITH c AS (SELECT {url_key_sql('url')} AS url_key, call_id, response, finished_a
            FROM (SELECT DISTINCT * FROM call_log)
            WHERE finished_at IS NOT NULL AND status BETWEEN 200 AND 299)
 SELECT url_key, b.c AS call_id, b.r AS result, b.f AS fetched_at
-FROM (SELECT url_key, arg_max({'c': call_id, 'r': response, 'f': finished_at}, (finished_at, call_id)) AS b
+FROM (SELECT url_key, arg_max({{'c': call_id, 'r': response, 'f': finished_at}}, (finished_at, call_id)) AS b
       FROM c WHERE url_key IS NOT NULL GROUP BY url_key)
 """
 
