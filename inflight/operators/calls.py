@@ -30,7 +30,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 
 from inflight.operators.pool import _timed, ordered_calls, sequential_calls
@@ -85,14 +84,14 @@ def concurrent_udf(
         call = fn
     arrow_type = to_arrow_type(spark_type)
 
-    def run(batches: Iterator) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         args = (_arg_rows(b) for b in batches)
         for results in ordered_calls(args, call, max_workers, max_queued):
             if timed:
                 results = [None if r is None else {"result": r[0], "elapsed_s": r[1]} for r in results]
             yield pa.array(results, type=arrow_type)
 
-    return F.arrow_udf(run, spark_type, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, spark_type).asNondeterministic()
 
 
 def per_row_udf(fn: Callable, return_type: T.DataType | str):
@@ -208,8 +207,8 @@ def sequential_udf(fn: Callable, return_type: T.DataType | str):
     spark_type = _as_type(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def run(batches: Iterator) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for results in sequential_calls((_arg_rows(b) for b in batches), fn):
             yield pa.array(results, type=arrow_type)
 
-    return F.arrow_udf(run, spark_type, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, spark_type).asNondeterministic()

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inflight.operators.ordering import with_ordinal
+from inflight.operators.ordering import partition_offsets, with_ordinal
 
 _PID = "__spread_pid"
 
@@ -39,11 +39,7 @@ def spread_exact(df: DataFrame, n: int) -> DataFrame:
     located = df.withColumn(_PID, F.spark_partition_id()).withColumn(
         "__spread_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
-    counts = located.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    from pyspark.sql import Window
-
-    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(_PID, (F.sum("__n").over(w) - F.col("__n")).alias("__before"))
+    offsets = partition_offsets(df).withColumnRenamed("__pid", _PID)
     position = F.col("__before") + F.col("__spread_idx")
     return (
         located.join(F.broadcast(offsets), _PID)

@@ -55,18 +55,25 @@ def sort_checkpointed(
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
 
-def _partition_offsets(sorted_df: DataFrame) -> DataFrame:
-    """One row per partition: its id and the number of rows before it."""
-    counts = sorted_df.groupBy(F.spark_partition_id().alias(_PID)).agg(F.count(F.lit(1)).alias("n"))
-    # A window over the per-partition table: at most one row per partition.
-    w = F.sum("n").over(_single_window(_PID))
-    return counts.select(_PID, (w - F.col("n")).alias("__before"))
+def partition_offsets(df: DataFrame, name: str = "__before") -> DataFrame:
+    """One row per non-empty partition of ``df``: its id and the rows before it.
 
-
-def _single_window(order_col: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    The per-partition counts (one number per partition, bounded by the
+    partition count) are summed on the driver and come back as a small
+    table for a broadcast join.
+    """
+    counts = sorted(
+        (r[0], r[1])
+        for r in df.groupBy(F.spark_partition_id().alias(_PID)).agg(F.count(F.lit(1))).collect()
+    )
+    rows, before = [], 0
+    for pid, n in counts:
+        rows.append((pid, before))
+        before += n
+    schema = T.StructType(
+        [T.StructField(_PID, T.IntegerType(), False), T.StructField(name, T.LongType(), False)]
+    )
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def with_ordinal(
@@ -81,7 +88,7 @@ def with_ordinal(
     order). No step routes all rows through one task.
     """
     s = sort_checkpointed(df, order_by, partitions)
-    offsets = _partition_offsets(s)
+    offsets = partition_offsets(s)
     mid = F.monotonically_increasing_id()
     located = s.withColumn(_PID, F.spark_partition_id()).withColumn(
         _IDX, mid.bitwiseAND(F.lit((1 << 33) - 1))

@@ -95,7 +95,7 @@ FROM o GROUP BY endpoint_id, outcome
 RETRY_SUMMARY_SQL = """
 WITH c AS (SELECT DISTINCT * FROM call_log),
 t AS (SELECT run_id, request_id, any_value(endpoint_id) AS endpoint_id, max(attempt) AS top, count(*) AS n,
-             bool_or(finished_at IS NOT NULL AND status BETWEEN 200 AND 299) AS ok
+             bool_or(coalesce(finished_at IS NOT NULL AND status BETWEEN 200 AND 299, false)) AS ok
       FROM c GROUP BY run_id, request_id)
 SELECT endpoint_id, count(*) AS n_tries, count(*) FILTER (WHERE top > 1) AS n_retried,
        count(*) FILTER (WHERE NOT ok) AS n_failed, sum(n) / count(*) AS mean_attempts

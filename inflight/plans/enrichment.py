@@ -351,7 +351,7 @@ def resume_enrichment(
         .filter(is_success())
         .groupBy("request_id")
         .agg(F.max(F.struct("started_at", "call_id", "response")).alias("__latest"))
-        .select("request_id", F.col("__latest.response").alias("__logged"))
+        .select("request_id", F.col("__latest.response").alias("__logged"), F.lit(True).alias("__in_log"))
     )
     store = store_path or table_path(spark, f"resumed_answers/{source_tag(base_dir)}")
     todo = requests.filter(F.col("url").isNotNull()).join(logged, "request_id", "left_anti")
@@ -363,7 +363,9 @@ def resume_enrichment(
         called = call_concurrent(part, service, "url", "result", "string", max_workers)
         append_batch(called.select("request_id", "result"), store, "run_chunk", f"{chunk}-{_run_id()}")
     stored = distinct_by(
-        spark.read.parquet(store).select("request_id", F.col("result").alias("__called")),
+        spark.read.parquet(store).select(
+            "request_id", F.col("result").alias("__called"), F.lit(True).alias("__in_store")
+        ),
         "request_id",
     )
     return (
@@ -371,9 +373,9 @@ def resume_enrichment(
         .join(stored, "request_id", "left")
         .select(
             "request_id",
-            F.coalesce("__logged", "__called").alias("result"),
-            F.when(F.col("__logged").isNotNull(), F.lit("log"))
-            .when(F.col("__called").isNotNull() | F.col("url").isNotNull(), F.lit("call"))
+            F.when(F.col("__in_log"), F.col("__logged")).otherwise(F.col("__called")).alias("result"),
+            F.when(F.col("__in_log"), F.lit("log"))
+            .when(F.col("__in_store") | F.col("url").isNotNull(), F.lit("call"))
             .otherwise(F.lit("none"))
             .alias("source"),
         )
