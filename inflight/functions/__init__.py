@@ -13,7 +13,7 @@ from inflight.functions.calls import (
     utc_date,
 )
 from inflight.functions.service import CallFailed, flaky_lookup, md5_lookup, nominal_duration, slow
-from inflight.functions.urls import url_key, with_url_key
+from inflight.functions.urls import url_is_valid, url_key, with_url_key
 
 __all__ = [
     "CallFailed",
@@ -30,6 +30,7 @@ __all__ = [
     "seconds_between",
     "slow",
     "status_class",
+    "url_is_valid",
     "url_key",
     "utc_date",
     "with_url_key",

@@ -18,7 +18,7 @@ from pyspark.sql import Window
 
 from inflight.functions.calls import distinct_by, is_success, micros_between, utc_date
 from inflight.functions.service import CallFailed, flaky_lookup, md5_lookup, nominal_duration, slow
-from inflight.functions.urls import url_key
+from inflight.functions.urls import url_is_valid, url_key
 from inflight.operators.balance import balanced_groups
 from inflight.operators.calls import (
     call_concurrent,
@@ -293,9 +293,11 @@ def dedup_calls_by_url(
     execution splits a hot key's partition (skew join) or broadcasts the key
     table when its measured size allows.
     """
-    keyed = distinct_requests(spark, base_dir, "url").select(
-        "request_id", url_key("url").alias("url_key")
-    ).filter(F.col("url_key").isNotNull())
+    keyed = (
+        distinct_requests(spark, base_dir, "url")
+        .filter(url_is_valid("url"))
+        .select("request_id", url_key("url").alias("url_key"))
+    )
     keys = spread(keyed.select("url_key").distinct(), n_tasks)
     answers = materialize(
         call_concurrent(keys, service, "url_key", "result", "string", max_workers),

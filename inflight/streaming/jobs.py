@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from inflight.functions.calls import is_failure, is_success, latency_ms, micros_between
 from inflight.functions.service import md5_lookup
-from inflight.functions.urls import url_key
+from inflight.functions.urls import url_is_valid, url_key
 from inflight.operators.calls import call_concurrent
 from inflight.operators.sinks import append_batch, is_directory, path_exists
 from inflight.plans.common import endpoints_table, source_tag
@@ -263,7 +263,7 @@ def stream_cache_upsert(
     output, checkpoint = _folders(spark, "cache_upsert", base_dir, root)
     calls = read_stream(spark, base_dir, "call_log")
     fresh = _without_redeliveries(calls, "call_id", "logged_at", redelivery_window)
-    ok = fresh.filter(is_success()).withColumn("url_key", url_key("url")).filter(F.col("url_key").isNotNull())
+    ok = fresh.filter(is_success() & url_is_valid("url")).withColumn("url_key", url_key("url"))
 
     def write(batch: DataFrame, epoch: int) -> None:
         best = batch.groupBy("url_key").agg(
