@@ -23,10 +23,11 @@ The pool is created inside the task; pools and locks cannot be pickled.
 
 from __future__ import annotations
 
+import queue
+import threading
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 
 Args = Sequence | None
 
@@ -43,6 +44,27 @@ def _timed(fn: Callable) -> Callable:
     return call
 
 
+class _Batch:
+    """One input batch: its arguments, result slots and a completion count."""
+
+    __slots__ = ("args", "results", "remaining", "lock", "done")
+
+    def __init__(self, args: list[Args]):
+        self.args = args
+        self.results: list = [None] * len(args)
+        self.remaining = sum(a is not None for a in args)
+        self.lock = threading.Lock()
+        self.done = threading.Event()
+        if self.remaining == 0:
+            self.done.set()
+
+    def finish_one(self) -> None:
+        with self.lock:
+            self.remaining -= 1
+            if self.remaining == 0:
+                self.done.set()
+
+
 def ordered_calls(
     batches: Iterable[list[Args]],
     fn: Callable,
@@ -51,31 +73,68 @@ def ordered_calls(
 ) -> Iterator[list]:
     """Call ``fn(*args)`` for every non-None ``args`` of every batch, concurrently.
 
-    Yields one list per input batch, aligned with it, in input order.
+    Yields one list per input batch, aligned with it, in input order. At
+    most ``max_workers`` long-lived threads take work items from one queue
+    and write each result into its row's slot, so no per-call future or
+    lock handoff is needed.
     """
     if max_workers < 1:
         raise ValueError("max_workers must be at least 1")
     limit = max_queued if max_queued is not None else max(16 * max_workers, 1024)
-    pending: deque[list[Future | None]] = deque()
+    work: queue.SimpleQueue = queue.SimpleQueue()
+    stop = object()
+    cancelled = threading.Event()
+    errors: list[BaseException] = []
+    threads: list[threading.Thread] = []
+
+    def worker() -> None:
+        while True:
+            item = work.get()
+            if item is stop:
+                return
+            batch, i = item
+            if not cancelled.is_set():
+                try:
+                    batch.results[i] = fn(*batch.args[i])
+                except BaseException as exc:
+                    errors.append(exc)
+                    cancelled.set()
+            batch.finish_one()
+
+    def wait(batch: _Batch) -> list:
+        batch.done.wait()
+        if errors:
+            raise errors[0]
+        return batch.results
+
+    pending: deque[_Batch] = deque()
     queued = 0
-    pool = ThreadPoolExecutor(max_workers=max_workers, thread_name_prefix="inflight-call")
     try:
-        for batch in batches:
-            futures = [None if args is None else pool.submit(fn, *args) for args in batch]
-            pending.append(futures)
-            queued += len(futures)
-            while pending and (queued > limit or all(f is None or f.done() for f in pending[0])):
+        for args in batches:
+            batch = _Batch(args)
+            for i, a in enumerate(args):
+                if a is not None:
+                    work.put((batch, i))
+            while len(threads) < min(max_workers, queued + batch.remaining):
+                t = threading.Thread(target=worker, name="inflight-call", daemon=True)
+                t.start()
+                threads.append(t)
+            pending.append(batch)
+            queued += batch.remaining
+            while pending and (queued > limit or pending[0].done.is_set()):
                 head = pending.popleft()
-                queued -= len(head)
-                yield [None if f is None else f.result() for f in head]
+                queued -= sum(a is not None for a in head.args)
+                yield wait(head)
+            if errors:
+                raise errors[0]
         while pending:
-            head = pending.popleft()
-            yield [None if f is None else f.result() for f in head]
-    except BaseException:
-        pool.shutdown(wait=False, cancel_futures=True)
-        raise
-    else:
-        pool.shutdown(wait=True)
+            yield wait(pending.popleft())
+    finally:
+        cancelled.set()
+        for _ in threads:
+            work.put(stop)
+        for t in threads:
+            t.join()
 
 
 def sequential_calls(batches: Iterable[list[Args]], fn: Callable) -> Iterator[list]:

@@ -210,8 +210,8 @@ FROM p LEFT JOIN runs r ON r.run_id = p.run_id
 """
 
 
-def _calls(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    return distinct_calls(spark, base_dir, *cols)
+def _calls(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
+    return distinct_calls(spark, base_dir, *cols, where=where)
 
 
 def longest_call_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,11 +270,10 @@ def slowest_calls_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     every task before the shuffle (a partial window group limit), so even the
     busiest endpoint moves at most k rows per task.
     """
-    calls = (
-        _calls(spark, base_dir, "endpoint_id", "request_id", "started_at", "finished_at")
-        .filter(F.col("finished_at").isNotNull() & F.col("endpoint_id").isNotNull())
-        .withColumn("latency_ms", latency_ms())
-    )
+    calls = _calls(
+        spark, base_dir, "endpoint_id", "request_id", "started_at", "finished_at",
+        where=F.col("finished_at").isNotNull() & F.col("endpoint_id").isNotNull(),
+    ).withColumn("latency_ms", latency_ms())
     w = Window.partitionBy("endpoint_id").orderBy(F.desc("latency_ms"), F.asc("call_id"))
     return (
         calls.withColumn("rank", F.row_number().over(w))
@@ -475,7 +474,7 @@ def retry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_call_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests answered successfully more than once, with the runs involved."""
-    ok = _calls(spark, base_dir, "request_id", "run_id", "status", "finished_at").filter(is_success())
+    ok = _calls(spark, base_dir, "request_id", "run_id", "status", "finished_at", where=is_success())
     return (
         ok.groupBy("request_id")
         .agg(
@@ -490,8 +489,9 @@ def repeat_call_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def timeout_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished calls slower than their endpoint's configured timeout."""
-    calls = _calls(spark, base_dir, "endpoint_id", "started_at", "finished_at", "error").filter(
-        F.col("finished_at").isNotNull()
+    calls = _calls(
+        spark, base_dir, "endpoint_id", "started_at", "finished_at", "error",
+        where=F.col("finished_at").isNotNull(),
     )
     limits = endpoints_table(spark, base_dir, "endpoint_id", "timeout_ms")
     return (
@@ -581,11 +581,9 @@ def latency_quantiles_approx(
     each task (rank error about 1 / ``accuracy``) and returns values that
     occur in the group.
     """
-    calls = (
-        _calls(spark, base_dir, "endpoint_id", "started_at", "finished_at")
-        .filter(F.col("finished_at").isNotNull())
-        .withColumn("latency_ms", latency_ms())
-    )
+    calls = _calls(
+        spark, base_dir, "endpoint_id", "started_at", "finished_at", where=F.col("finished_at").isNotNull()
+    ).withColumn("latency_ms", latency_ms())
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return calls.groupBy("endpoint_id").agg(
         F.count(F.lit(1)).alias("n_finished"), q.alias("__q")

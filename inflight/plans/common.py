@@ -25,10 +25,18 @@ def distinct_requests(spark: SparkSession, base_dir: str, *cols: str) -> DataFra
     return distinct_by(read_table(spark, base_dir, "requests").select(*wanted), "request_id")
 
 
-def distinct_calls(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """Call-log rows with the given columns, one per call_id (repeats are copies)."""
+def distinct_calls(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
+    """Call-log rows with the given columns, one per call_id (repeats are copies).
+
+    ``where`` filters before de-duplication: copies pass or fail together, so
+    the result is the same, and the filter reaches the scan and shrinks the
+    shuffle.
+    """
     wanted = ["call_id"] + [c for c in cols if c != "call_id"]
-    return distinct_by(read_table(spark, base_dir, "call_log").select(*wanted), "call_id")
+    calls = read_table(spark, base_dir, "call_log")
+    if where is not None:
+        calls = calls.filter(where)
+    return distinct_by(calls.select(*wanted), "call_id")
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

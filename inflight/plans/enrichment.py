@@ -349,8 +349,10 @@ def resume_enrichment(
     ensure_workspace(spark)
     requests = distinct_requests(spark, base_dir, "url")
     logged = (
-        distinct_calls(spark, base_dir, "request_id", "started_at", "response", "status", "finished_at")
-        .filter(is_success())
+        distinct_calls(
+            spark, base_dir, "request_id", "started_at", "response", "status", "finished_at",
+            where=is_success(),
+        )
         .groupBy("request_id")
         .agg(F.max(F.struct("started_at", "call_id", "response")).alias("__latest"))
         .select("request_id", F.col("__latest.response").alias("__logged"), F.lit(True).alias("__in_log"))
@@ -536,8 +538,10 @@ def balanced_groups_by_latency(spark: SparkSession, base_dir: str, n: int = 50)
     from inflight.plans.calllog import lower_median_by_group
 
     ok = (
-        distinct_calls(spark, base_dir, "endpoint_id", "request_id", "started_at", "finished_at", "status")
-        .filter(is_success())
+        distinct_calls(
+            spark, base_dir, "endpoint_id", "request_id", "started_at", "finished_at", "status",
+            where=is_success(),
+        )
         .withColumn("__us", micros_between("started_at", "finished_at"))
     )
     pending = (
