@@ -291,12 +291,15 @@ def dedup_calls_by_url(
     (a hot key collapses to one row per map task before the shuffle), called
     and stored once; the fan-out is an equi-join on the key, where adaptive
     execution splits a hot key's partition (skew join) or broadcasts the key
-    table when its measured size allows.
+    table when its measured size allows. The keyed requests are checkpointed
+    once, so both uses read them instead of de-duplicating twice.
     """
+    ensure_workspace(spark)
     keyed = (
         distinct_requests(spark, base_dir, "url")
         .filter(url_is_valid("url"))
         .select("request_id", url_key("url").alias("url_key"))
+        .checkpoint()
     )
     keys = spread(keyed.select("url_key").distinct(), n_tasks)
     answers = materialize(
