@@ -57,6 +57,14 @@ def endpoints_table(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame
     return small(ep)
 
 
+def call_tasks(spark: SparkSession, n_tasks: int | None) -> int:
+    """Tasks to spread calls over: ``n_tasks`` if given, else the cluster's
+    parallelism (total executor cores), and never fewer than 8."""
+    if n_tasks:
+        return n_tasks
+    return max(8, spark.sparkContext.defaultParallelism)
+
+
 def source_tag(base_dir: str) -> str:
     """Short stable tag naming stored tables that belong to one input folder."""
     return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]

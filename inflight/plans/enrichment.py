@@ -31,6 +31,7 @@ from inflight.operators.limits import call_with_service_limits
 from inflight.operators.groups import assign_groups, pack_groups, spread, spread_exact, task_sizes
 from inflight.operators.sinks import append_batch, materialize, path_exists, write_partitioned
 from inflight.plans.common import (
+    call_tasks,
     distinct_calls,
     distinct_requests,
     endpoints_table,
@@ -136,7 +137,7 @@ def enrich_concurrent(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
     output_path: str | None = None,
 ) -> DataFrame:
     """Call ``service(url)`` for every request with many calls in flight per task.
@@ -145,7 +146,7 @@ def enrich_concurrent(
     in the workspace by default) and returns the stored table, so reading the
     result makes no further calls.
     """
-    work = spread(distinct_requests(spark, base_dir, "url"), n_tasks)
+    work = spread(distinct_requests(spark, base_dir, "url"), call_tasks(spark, n_tasks))
     called = call_concurrent(work, service, "url", "result", "string", max_workers)
     return materialize(called, output_path or new_table_path(spark, "enriched"))
 
@@ -175,10 +176,10 @@ def call_keyed_job(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Each request's answer packed with the URL it answers: ``call struct<request, result>``."""
-    work = spread(distinct_requests(spark, base_dir, "url"), n_tasks)
+    work = spread(distinct_requests(spark, base_dir, "url"), call_tasks(spark, n_tasks))
     return call_keyed(work, service, "url", "call", "string", max_workers).select("request_id", "call")
 
 
@@ -187,14 +188,14 @@ def call_timed_job(
     base_dir: str,
     service: Callable[[str], str] | None = None,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Each request's answer and the call's own elapsed seconds on the executor.
 
     The default service waits 10 ms and then answers with the URL's MD5.
     """
     fn = service or slow(md5_lookup, 0.010)
-    work = spread(distinct_requests(spark, base_dir, "url"), n_tasks)
+    work = spread(distinct_requests(spark, base_dir, "url"), call_tasks(spark, n_tasks))
     return call_timed(work, fn, "url", "result", "string", "elapsed_s", max_workers).select(
         "request_id", "result", "elapsed_s"
     )
@@ -206,7 +207,7 @@ def filter_then_enrich(
     endpoint_name: str = "geo_resolve",
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Enrich only the requests for the endpoint called ``endpoint_name``.
 
@@ -225,7 +226,7 @@ def filter_then_enrich(
     requests = read_table(spark, base_dir, "requests").filter(
         F.col("endpoint_id").isin(ids) if ids else F.lit(False)
     )
-    work = spread(distinct_by(requests.select("request_id", "url"), "request_id"), n_tasks)
+    work = spread(distinct_by(requests.select("request_id", "url"), "request_id"), call_tasks(spark, n_tasks))
     return call_concurrent(work, service, "url", "result", "string", max_workers)
 
 
@@ -283,7 +284,7 @@ def dedup_calls_by_url(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call once per distinct url key and fan the answer out to every request.
 
@@ -301,7 +302,7 @@ def dedup_calls_by_url(
         .select("request_id", url_key("url").alias("url_key"))
         .checkpoint()
     )
-    keys = spread(keyed.select("url_key").distinct(), n_tasks)
+    keys = spread(keyed.select("url_key").distinct(), call_tasks(spark, n_tasks))
     answers = materialize(
         call_concurrent(keys, service, "url_key", "result", "string", max_workers),
         new_table_path(spark, "key_answers"),
@@ -314,7 +315,7 @@ def enrich_daily_partitions(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
     output_path: str | None = None,
 ) -> DataFrame:
     """Enrich requests into a table partitioned by UTC ingestion date.
@@ -326,7 +327,7 @@ def enrich_daily_partitions(
     work = distinct_requests(spark, base_dir, "ingested_at", "url").select(
         "request_id", utc_date("ingested_at").alias("ingest_date"), "url"
     )
-    called = call_concurrent(spread(work, n_tasks), service, "url", "result", "string", max_workers)
+    called = call_concurrent(spread(work, call_tasks(spark, n_tasks)), service, "url", "result", "string", max_workers)
     path = output_path or table_path(spark, f"daily_enrichment/{source_tag(base_dir)}")
     stored = write_partitioned(called, path, ["ingest_date"])
     return stored.select("request_id", "ingest_date", "url", "result")
@@ -337,7 +338,7 @@ def resume_enrichment(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
     n_chunks: int = 4,
     store_path: str | None = None,
 ) -> DataFrame:
@@ -366,7 +367,7 @@ def resume_enrichment(
         todo = todo.join(spark.read.parquet(store).select("request_id"), "request_id", "left_anti")
     todo = todo.withColumn("__chunk", F.pmod(F.xxhash64("request_id"), F.lit(n_chunks))).checkpoint()
     for chunk in range(n_chunks):
-        part = spread(todo.filter(F.col("__chunk") == chunk).drop("__chunk"), n_tasks)
+        part = spread(todo.filter(F.col("__chunk") == chunk).drop("__chunk"), call_tasks(spark, n_tasks))
         called = call_concurrent(part, service, "url", "result", "string", max_workers)
         append_batch(called.select("request_id", "result"), store, "run_chunk", f"{chunk}-{_run_id()}")
     stored = distinct_by(
@@ -412,7 +413,7 @@ def retry_until_done(
     base_dir: str,
     service: Callable[[int, str, int], str] = flaky_lookup,
     max_workers: int = 100,
-    n_tasks: int = DEFAULT_TASKS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Call every request, then re-call only the failures, round after round.
 
@@ -438,7 +439,7 @@ def retry_until_done(
     attempt = 1
     while True:
         tried = call_concurrent(
-            spread(pending, n_tasks),
+            spread(pending, call_tasks(spark, n_tasks)),
             _attempt_call(service),
             ["request_id", "url", F.lit(attempt)],
             "__outcome",

@@ -28,7 +28,7 @@ from inflight.functions.service import md5_lookup
 from inflight.functions.urls import url_is_valid, url_key
 from inflight.operators.calls import call_concurrent
 from inflight.operators.sinks import append_batch, is_directory, path_exists
-from inflight.plans.common import endpoints_table, source_tag
+from inflight.plans.common import call_tasks, endpoints_table, source_tag
 from inflight.plans.requests import url_key_sql
 from inflight.session import table_path
 from inflight.sources.tables import SCHEMAS, read_table, table_file
@@ -115,7 +115,7 @@ def stream_enrich_requests(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = 8,
+    n_tasks: int | None = None,
     redelivery_window: str = "3 days",
     root: str | None = None,
 ) -> DataFrame:
@@ -124,7 +124,7 @@ def stream_enrich_requests(
     output, checkpoint = _folders(spark, "enrich_requests", base_dir, root)
     requests = read_stream(spark, base_dir, "requests").select("request_id", "ingested_at", "url")
     fresh = _without_redeliveries(requests, "request_id", "ingested_at", redelivery_window)
-    called = call_concurrent(fresh.repartition(n_tasks), service, "url", "result", "string", max_workers)
+    called = call_concurrent(fresh.repartition(call_tasks(spark, n_tasks)), service, "url", "result", "string", max_workers)
     _run(
         called.select("request_id", "ingested_at", "result")
         .writeStream.format("parquet")
@@ -295,7 +295,7 @@ def stream_enrich_cached(
     base_dir: str,
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
-    n_tasks: int = 8,
+    n_tasks: int | None = None,
     redelivery_window: str = "3 days",
     root: str | None = None,
 ) -> DataFrame:
@@ -329,7 +329,7 @@ def stream_enrich_cached(
             "request_id", F.col("cached_result").alias("result"), F.lit(True).alias("from_cache")
         )
         misses = matched.filter(~F.col("hit")).select("request_id", "endpoint_id", "ingested_at", "url")
-        called = call_concurrent(misses.repartition(n_tasks), service, "url", "result", "string", max_workers).checkpoint()
+        called = call_concurrent(misses.repartition(call_tasks(spark, n_tasks)), service, "url", "result", "string", max_workers).checkpoint()
         answered = hits.unionByName(called.select("request_id", "result", F.lit(False).alias("from_cache")))
         append_batch(answered, answers_path, "epoch", epoch)
         new_rows = called.filter(F.col("url").isNotNull()).select(
