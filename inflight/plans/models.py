@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from inflight.functions.calls import is_success, millis_between
 from inflight.plans.common import distinct_calls, distinct_requests, endpoints_table
+from inflight.session import ensure_workspace
 from inflight.sources.tables import read_table
 
 _NUMERIC = [
@@ -46,7 +47,12 @@ _NUMERIC = [
 
 
 def call_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct call with its pre-call features and outcome columns."""
+    """One row per distinct call with its pre-call features and outcome columns.
+
+    Checkpointed, so that training and scoring read the joined table instead
+    of joining the call log, requests, runs and endpoints again.
+    """
+    ensure_workspace(spark)
     calls = distinct_calls(
         spark, base_dir, "request_id", "run_id", "endpoint_id", "url", "attempt",
         "started_at", "finished_at", "status",
@@ -95,6 +101,7 @@ def call_features(spark: SparkSession, base_dir: str) -> DataFrame:
             "status",
         )
         .withColumn("is_test", F.pmod(F.col("request_id"), F.lit(10)) == 0)
+        .checkpoint()
     )
 
 

@@ -324,7 +324,7 @@ def stream_enrich_cached(
         if path_exists(spark, learned_path):
             learned = spark.read.parquet(learned_path).filter(F.col("epoch").cast("long") < epoch)
             cache = cache.unionByName(learned.select(*stored_cache.columns))
-        matched = fresh_matches(batch, cache, ttl).checkpoint()
+        matched = fresh_matches(batch, cache, ttl, only_request_keys=True).checkpoint()
         hits = matched.filter(F.col("hit")).select(
             "request_id", F.col("cached_result").alias("result"), F.lit(True).alias("from_cache")
         )
