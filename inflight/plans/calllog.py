@@ -158,7 +158,7 @@ FROM r JOIN a ON a.request_id = r.request_id WHERE a.first_ok IS NOT NULL
 TENANT_USAGE_DAILY_SQL = """
 WITH r AS (SELECT DISTINCT request_id, tenant FROM requests),
 c AS (SELECT DISTINCT * FROM call_log)
-SELECT lower(trim(r.tenant)) AS tenant, CAST(timezone('UTC', c.started_at) AS DATE) AS day,
+SELECT lower(trim(r.tenant, ' ' || chr(9) || chr(13) || chr(10))) AS tenant, CAST(timezone('UTC', c.started_at) AS DATE) AS day,
        count(*) AS n_calls,
        count(*) FILTER (WHERE c.finished_at IS NOT NULL AND c.status BETWEEN 200 AND 299) AS n_succeeded,
        coalesce(sum((epoch_us(c.finished_at) - epoch_us(c.started_at)) / 1e6), 0) AS busy_s
@@ -556,10 +556,14 @@ def request_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tenant_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Calls, answered calls and seconds spent waiting, per tenant and UTC day."""
+    """Calls, answered calls and seconds spent waiting, per tenant and UTC day.
+
+    Tenants are compared lower-cased without surrounding blanks (space, tab,
+    CR, LF); a null tenant is a group of its own.
+    """
     calls = _calls(spark, base_dir, "request_id", "started_at", "finished_at", "status")
     tenants = distinct_requests(spark, base_dir, "tenant").select(
-        "request_id", F.lower(F.trim("tenant")).alias("tenant")
+        "request_id", F.lower(F.btrim("tenant", F.lit(" \t\r\n"))).alias("tenant")
     )
     return (
         calls.join(tenants, "request_id", "left")
