@@ -28,6 +28,16 @@ def spread(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
+def spread_distinct(df: DataFrame, n: int, key: str) -> DataFrame:
+    """Spread rows over ``n`` tasks and drop copies of ``key`` in one shuffle.
+
+    Hash partitioning on a key whose values are (nearly) all distinct deals
+    rows evenly, and it already groups copies together, so the
+    de-duplication that follows needs no second exchange.
+    """
+    return df.repartition(n, key).dropDuplicates([key])
+
+
 def spread_exact(df: DataFrame, n: int) -> DataFrame:
     """Deal rows over ``n`` tasks so that sizes differ by at most one.
 

@@ -25,6 +25,19 @@ def distinct_requests(spark: SparkSession, base_dir: str, *cols: str) -> DataFra
     return distinct_by(read_table(spark, base_dir, "requests").select(*wanted), "request_id")
 
 
+def spread_requests(spark: SparkSession, base_dir: str, n_tasks: int | None, *cols: str) -> DataFrame:
+    """Distinct requests with the given columns, spread over the call tasks.
+
+    One shuffle hash-partitions on request_id (distinct ids deal evenly) and
+    the copies are dropped inside each task.
+    """
+    from inflight.operators.groups import spread_distinct
+
+    wanted = ["request_id"] + [c for c in cols if c != "request_id"]
+    rows = read_table(spark, base_dir, "requests").select(*wanted)
+    return spread_distinct(rows, call_tasks(spark, n_tasks), "request_id")
+
+
 def distinct_calls(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
     """Call-log rows with the given columns, one per call_id (repeats are copies).
 

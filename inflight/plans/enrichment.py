@@ -28,10 +28,18 @@ from inflight.operators.calls import (
     call_timed,
 )
 from inflight.operators.limits import call_with_service_limits
-from inflight.operators.groups import assign_groups, pack_groups, spread, spread_exact, task_sizes
+from inflight.operators.groups import (
+    assign_groups,
+    pack_groups,
+    spread,
+    spread_distinct,
+    spread_exact,
+    task_sizes,
+)
 from inflight.operators.sinks import append_batch, materialize, path_exists, write_partitioned
 from inflight.plans.common import (
     call_tasks,
+    spread_requests,
     distinct_calls,
     distinct_requests,
     endpoints_table,
@@ -146,7 +154,7 @@ def enrich_concurrent(
     in the workspace by default) and returns the stored table, so reading the
     result makes no further calls.
     """
-    work = spread(distinct_requests(spark, base_dir, "url"), call_tasks(spark, n_tasks))
+    work = spread_requests(spark, base_dir, n_tasks, "url")
     called = call_concurrent(work, service, "url", "result", "string", max_workers)
     return materialize(called, output_path or new_table_path(spark, "enriched"))
 
@@ -179,7 +187,7 @@ def call_keyed_job(
     n_tasks: int | None = None,
 ) -> DataFrame:
     """Each request's answer packed with the URL it answers: ``call struct<request, result>``."""
-    work = spread(distinct_requests(spark, base_dir, "url"), call_tasks(spark, n_tasks))
+    work = spread_requests(spark, base_dir, n_tasks, "url")
     return call_keyed(work, service, "url", "call", "string", max_workers).select("request_id", "call")
 
 
@@ -195,7 +203,7 @@ def call_timed_job(
     The default service waits 10 ms and then answers with the URL's MD5.
     """
     fn = service or slow(md5_lookup, 0.010)
-    work = spread(distinct_requests(spark, base_dir, "url"), call_tasks(spark, n_tasks))
+    work = spread_requests(spark, base_dir, n_tasks, "url")
     return call_timed(work, fn, "url", "result", "string", "elapsed_s", max_workers).select(
         "request_id", "result", "elapsed_s"
     )
@@ -226,7 +234,7 @@ def filter_then_enrich(
     requests = read_table(spark, base_dir, "requests").filter(
         F.col("endpoint_id").isin(ids) if ids else F.lit(False)
     )
-    work = spread(distinct_by(requests.select("request_id", "url"), "request_id"), call_tasks(spark, n_tasks))
+    work = spread_distinct(requests.select("request_id", "url"), call_tasks(spark, n_tasks), "request_id")
     return call_concurrent(work, service, "url", "result", "string", max_workers)
 
 
@@ -324,10 +332,10 @@ def enrich_daily_partitions(
     overwrite) and keeps other dates; the returned DataFrame reads the stored
     table, so it makes no calls.
     """
-    work = distinct_requests(spark, base_dir, "ingested_at", "url").select(
+    work = spread_requests(spark, base_dir, n_tasks, "ingested_at", "url").select(
         "request_id", utc_date("ingested_at").alias("ingest_date"), "url"
     )
-    called = call_concurrent(spread(work, call_tasks(spark, n_tasks)), service, "url", "result", "string", max_workers)
+    called = call_concurrent(work, service, "url", "result", "string", max_workers)
     path = output_path or table_path(spark, f"daily_enrichment/{source_tag(base_dir)}")
     stored = write_partitioned(called, path, ["ingest_date"])
     return stored.select("request_id", "ingest_date", "url", "result")
