@@ -209,6 +209,24 @@ SELECT p.run_id, p.partition_id, p.n_calls, p.peak AS peak_in_flight,
 FROM p LEFT JOIN runs r ON r.run_id = p.run_id
 """
 
+ENDPOINT_LIMIT_HEADROOM_SQL = """
+WITH c AS (SELECT DISTINCT c.* FROM call_log c JOIN endpoints e ON e.endpoint_id = c.endpoint_id),
+e AS (SELECT run_id, endpoint_id, call_id, started_at AS t, 1 AS d FROM c
+      UNION ALL
+      SELECT run_id, endpoint_id, call_id, finished_at AS t, -1 AS d FROM c WHERE finished_at IS NOT NULL),
+s AS (SELECT *, sum(d) OVER (PARTITION BY run_id, endpoint_id ORDER BY t, d, call_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS inflight FROM e),
+p AS (SELECT run_id, endpoint_id, count(*) FILTER (WHERE d = 1) AS n_calls, max(inflight)::INT AS peak
+      FROM s GROUP BY ALL),
+r AS (SELECT run_id, endpoint_id, max(n) AS peak_starts_per_s
+      FROM (SELECT run_id, endpoint_id, epoch_us(started_at) // 1000000 AS sec, count(*) AS n FROM c GROUP BY ALL)
+      GROUP BY ALL)
+SELECT p.run_id, p.endpoint_id, p.n_calls, p.peak AS peak_in_flight, e.max_in_flight,
+       r.peak_starts_per_s, e.rate_limit_per_s,
+       p.peak > e.max_in_flight AS over_concurrency, r.peak_starts_per_s > e.rate_limit_per_s AS over_rate
+FROM p JOIN r USING (run_id, endpoint_id) JOIN endpoints e ON e.endpoint_id = p.endpoint_id
+"""
+
 
 def _calls(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
     return distinct_calls(spark, base_dir, *cols, where=where)
@@ -282,43 +300,81 @@ def slowest_calls_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     )
 
 
-def peak_in_flight_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Most calls in flight at once in each (run, task), and whether that broke
-    the run's allowed concurrency (1 for ``per_row``, else ``max_workers``).
+def peak_in_flight(calls: DataFrame, keys: list[str]) -> DataFrame:
+    """Calls and the most calls in flight at one instant, per group of ``keys``.
 
     Each call becomes a +1 event at its start and a -1 event at its end (none
     while unfinished); ends sort before starts at the same instant, because a
     call ending at t does not overlap one starting at t. A global running sum
-    over the sorted events (range partitioned, so one busy task's events are
-    spread over many Spark tasks) minus the sum before the task's first event
-    is the number in flight; its maximum per task is the peak.
+    over the sorted events (range partitioned, so one busy group's events
+    are spread over many Spark tasks) minus the sum before the group's first
+    event is the number in flight; its maximum per group is the peak.
+    ``calls`` needs ``keys``, ``call_id``, ``started_at`` and ``finished_at``.
     """
-    calls = _calls(spark, base_dir, "run_id", "partition_id", "started_at", "finished_at")
-    starts = calls.select(
-        "run_id", "partition_id", F.col("started_at").alias("t"), F.lit(1).alias("delta"), "call_id"
-    )
+    starts = calls.select(*keys, F.col("started_at").alias("t"), F.lit(1).alias("delta"), "call_id")
     ends = calls.filter(F.col("finished_at").isNotNull()).select(
-        "run_id", "partition_id", F.col("finished_at").alias("t"), F.lit(-1).alias("delta"), "call_id"
+        *keys, F.col("finished_at").alias("t"), F.lit(-1).alias("delta"), "call_id"
     )
-    events = starts.unionByName(ends)
-    scanned = with_prefix(events, ["run_id", "partition_id", "t", "delta", "call_id"], "delta", "__run")
+    scanned = with_prefix(starts.unionByName(ends), keys + ["t", "delta", "call_id"], "delta", "__run")
     order = F.struct("t", "delta", "call_id")
-    per_task = scanned.groupBy("run_id", "partition_id").agg(
-        F.sum(F.when(F.col("delta") > 0, 1).otherwise(0)).alias("n_calls"),
-        F.max("__run").alias("__peak_abs"),
-        F.min_by(F.col("__run") - F.col("delta"), order).alias("__base"),
+    return scanned.groupBy(*keys).agg(
+        F.sum(F.when(F.col("delta") > 0, 1).otherwise(0)).cast("long").alias("n_calls"),
+        (F.max("__run") - F.min_by(F.col("__run") - F.col("delta"), order)).cast("int").alias("peak_in_flight"),
     )
+
+
+def peak_in_flight_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most calls in flight at once in each (run, task), and whether that broke
+    the run's allowed concurrency (1 for ``per_row``, else ``max_workers``)."""
+    calls = _calls(spark, base_dir, "run_id", "partition_id", "started_at", "finished_at")
+    per_task = peak_in_flight(calls, ["run_id", "partition_id"])
     runs = read_table(spark, base_dir, "runs").select(
         "run_id",
-        F.when(F.col("mode") == "per_row", F.lit(1)).otherwise(F.col("max_workers")).alias("allowed"),
+        F.when(F.col("mode") == "per_row", F.lit(1)).otherwise(F.col("max_workers")).cast("int").alias("allowed"),
     )
     return per_task.join(runs, "run_id", "left").select(
         "run_id",
         "partition_id",
-        F.col("n_calls").cast("long").alias("n_calls"),
-        (F.col("__peak_abs") - F.col("__base")).cast("int").alias("peak_in_flight"),
-        F.col("allowed").cast("int").alias("allowed"),
-        ((F.col("__peak_abs") - F.col("__base")) > F.col("allowed")).alias("over_cap"),
+        "n_calls",
+        "peak_in_flight",
+        "allowed",
+        (F.col("peak_in_flight") > F.col("allowed")).alias("over_cap"),
+    )
+
+
+def endpoint_limit_headroom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and catalogued endpoint: peak calls in flight across all of the
+    run's tasks and the most call starts in one whole second, against the
+    endpoint's ``max_in_flight`` and ``rate_limit_per_s``.
+
+    The audit counterpart of limit-keeping enrichment: it shows which runs
+    would have been throttled or rejected by the service.
+    """
+    limits = endpoints_table(spark, base_dir, "endpoint_id", "max_in_flight", "rate_limit_per_s")
+    calls = _calls(spark, base_dir, "run_id", "endpoint_id", "started_at", "finished_at").join(
+        limits.select("endpoint_id"), "endpoint_id", "left_semi"
+    )
+    peaks = peak_in_flight(calls, ["run_id", "endpoint_id"])
+    per_second = (
+        calls.groupBy("run_id", "endpoint_id", F.date_trunc("second", "started_at").alias("s"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("run_id", "endpoint_id")
+        .agg(F.max("n").alias("peak_starts_per_s"))
+    )
+    return (
+        peaks.join(per_second, ["run_id", "endpoint_id"])
+        .join(limits, "endpoint_id")
+        .select(
+            "run_id",
+            "endpoint_id",
+            "n_calls",
+            "peak_in_flight",
+            "max_in_flight",
+            "peak_starts_per_s",
+            "rate_limit_per_s",
+            (F.col("peak_in_flight") > F.col("max_in_flight")).alias("over_concurrency"),
+            (F.col("peak_starts_per_s") > F.col("rate_limit_per_s")).alias("over_rate"),
+        )
     )
 
 

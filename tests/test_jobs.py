@@ -37,6 +37,7 @@ JOBS = [
     (calllog.call_latency_by_endpoint, calllog.CALL_LATENCY_BY_ENDPOINT_SQL),
     (calllog.slowest_calls_top_k, calllog.SLOWEST_CALLS_TOP_K_SQL),
     (calllog.peak_in_flight_per_task, calllog.PEAK_IN_FLIGHT_SQL),
+    (calllog.endpoint_limit_headroom, calllog.ENDPOINT_LIMIT_HEADROOM_SQL),
     (calllog.task_skew_report, calllog.TASK_SKEW_REPORT_SQL),
     (calllog.run_summary, calllog.RUN_SUMMARY_SQL),
     (calllog.mode_runtime_comparison, calllog.MODE_RUNTIME_COMPARISON_SQL),
