@@ -99,6 +99,17 @@ PAGES = T.StructType(
     ]
 )
 
+EVENTS = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", T.StringType()),
+    ]
+)
+
 SCHEMAS: Mapping[str, T.StructType] = {
     "requests": REQUESTS,
     "endpoints": ENDPOINTS,
@@ -106,6 +117,7 @@ SCHEMAS: Mapping[str, T.StructType] = {
     "result_cache": RESULT_CACHE,
     "runs": RUNS,
     "pages": PAGES,
+    "events": EVENTS,
 }
 
 

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import assert_matches_sql, data_root
-from inflight.plans import cache, calllog, enrichment, requests
+from inflight.plans import cache, calllog, enrichment, lookups, requests
 
 JOBS = [
     (enrichment.enrich_concurrent, enrichment.ENRICH_SQL),
@@ -56,6 +56,14 @@ JOBS = [
     (cache.refresh_stale_cache, cache.REFRESH_SQL),
     (cache.result_history, cache.RESULT_HISTORY_SQL),
     (cache.result_drift, cache.RESULT_DRIFT_SQL),
+    (lookups.materialized_page_lookups, lookups.MATERIALIZE_SQL),
+    (lookups.spread_pages, lookups.SPREAD_SQL),
+    (lookups.page_groups, lookups.ASSIGN_GROUPS_SQL),
+    (lookups.longest_page_call, lookups.LONGEST_CALL_SQL),
+    (lookups.increment_event_values, lookups.INCREMENT_SQL),
+    (lookups.page_durations_per_row, lookups.CALL_PER_ROW_SQL),
+    (lookups.event_durations_concurrent, lookups.CALL_CONCURRENT_SQL),
+    (lookups.page_groups_run, lookups.CALL_GROUPS_SQL),
 ]
 
 
