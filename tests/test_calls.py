@@ -182,6 +182,7 @@ def test_per_row_makes_one_call_at_a_time(spark):
 
 
 def test_keyed_and_timed(spark):
+    # Made-up request URLs for the test.
     df = records_source(spark, [("a",), (None,), ("b",)], "url string")
     keyed = {r.url: r.call for r in call_keyed(df, md5_lookup, "url", "call", "string").collect()}
     assert keyed["a"].request == "a" and keyed["a"].result == md5_lookup("a")

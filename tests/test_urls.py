@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from inflight.functions.urls import url_key
 from inflight.sources.tables import records_source
 
+# Made-up URLs on reserved test domains, for the test.
 EXAMPLES = [
     ("https://a.example.test/x?q=1", "https://a.example.test/x?q=1"),
     ("  HTTPS://A.Example.TEST/Path/?Q=A\t", "https://a.example.test/Path?Q=A"),
