@@ -7,6 +7,8 @@ import threading
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -215,3 +217,37 @@ def test_each_group_runs_in_one_task(spark):
         tasks_per_group.setdefault(r.g, set()).add(r.task)
     assert all(len(t) == 1 for t in tasks_per_group.values())
     assert len({next(iter(t)) for t in tasks_per_group.values()}) == 5
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(1, 6), st.integers(1, 24), st.sampled_from([7, 64, 10_000]))
+def test_per_row_concurrent_and_groups_agree(spark, partitions, workers, batch):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        df = id_range(spark, 0, 300, partitions).withColumn("g", F.pmod("row_id", F.lit(4)).cast("int"))
+        a = call_per_row(df, nominal_duration, "row_id", "d", "int").collect()
+        b = call_concurrent(df, nominal_duration, "row_id", "d", "int", max_workers=workers).collect()
+        c = call_groups(df, nominal_duration, "row_id", "d", "int", "g", 4, max_workers=workers).collect()
+        assert sorted(a) == sorted(b) == sorted(c)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_filter_on_result_makes_each_call_once(spark, tmp_path):
+    from inflight.operators.sinks import materialize
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        calls.add(1)
+        return x % 2
+
+    df = id_range(spark, 0, 250, 4)
+    called = call_concurrent(df, counted, "row_id", "odd", "long")
+    assert called.filter(F.col("odd") == 1).count() == 125
+    assert calls.value == 250
+    stored = materialize(called, str(tmp_path / "stored"))
+    before = calls.value
+    stored.filter(F.col("odd") == 0).count()
+    stored.collect()
+    assert calls.value == before
