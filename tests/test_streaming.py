@@ -81,3 +81,25 @@ def test_stream_enrich_cached_answers_every_request(spark, small_dir, tmp_path):
     out = jobs.stream_enrich_cached(spark, base, root=str(tmp_path / "job")).collect()
     n = duckdb.sql(f"SELECT count(DISTINCT request_id) FROM '{small_dir}/requests.parquet'").fetchall()[0][0]
     assert len(out) == n and len({r.request_id for r in out}) == n
+
+
+def test_stream_picks_up_new_files_once(spark, small_dir, tmp_path):
+    import pyarrow as pa
+
+    stage = str(tmp_path / "stage")
+    _split(small_dir, stage, "requests", "ingested_at", 3)
+    parts = sorted(os.listdir(os.path.join(stage, "requests.parquet")))
+    base = str(tmp_path / "in")
+    folder = os.path.join(base, "requests.parquet")
+    os.makedirs(folder)
+    for name in parts[:-1]:
+        shutil.copy(os.path.join(stage, "requests.parquet", name), os.path.join(folder, name))
+    root = str(tmp_path / "job")
+    first = jobs.stream_enrich_requests(spark, base, root=root).count()
+    # The last part arrives later, together with redeliveries of earlier rows.
+    late = pq.read_table(os.path.join(stage, "requests.parquet", parts[-1]))
+    earlier = pq.read_table(os.path.join(folder, parts[0]))
+    pq.write_table(pa.concat_tables([late, earlier.slice(0, 20)]), os.path.join(folder, "part-late.parquet"))
+    final = jobs.stream_enrich_requests(spark, base, root=root)
+    assert first < final.count()
+    assert_matches_sql(final, jobs.STREAM_ENRICH_SQL, small_dir)
