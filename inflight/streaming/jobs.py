@@ -181,15 +181,18 @@ def stream_call_metrics(
     base_dir: str,
     lateness: str = "10 minutes",
     root: str | None = None,
+    output_mode: str = "update",
 ) -> DataFrame:
     """Per endpoint and one-minute window of call starts: calls, failures and
     slowest call, counting only calls logged within ``lateness`` of the
     window's end.
 
     The watermark on the start time keeps windows open for ``lateness``
-    after their end and then drops their state. Windows are emitted as they
-    change (update mode) into epoch partitions; the current table takes
-    each window's latest version.
+    after their end and then drops their state. In ``update`` mode windows
+    are written as they change and the current table takes each window's
+    latest version, so a bounded input yields every window. In ``append``
+    mode each window is written once, when the watermark closes it; windows
+    still open when the input ends are not written yet.
     """
     output, checkpoint = _folders(spark, "call_metrics", base_dir, root)
     calls = read_stream(spark, base_dir, "call_log")
@@ -206,7 +209,7 @@ def stream_call_metrics(
     def write(batch: DataFrame, epoch: int) -> None:
         append_batch(batch, output, "epoch", epoch)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    _run(agg.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint))
     if not path_exists(spark, output):
         return spark.createDataFrame(
             [], "endpoint_id int, window_start timestamp, n_calls bigint, n_failed bigint, max_latency_ms double"

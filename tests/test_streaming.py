@@ -103,3 +103,13 @@ def test_stream_picks_up_new_files_once(spark, small_dir, tmp_path):
     final = jobs.stream_enrich_requests(spark, base, root=root)
     assert first < final.count()
     assert_matches_sql(final, jobs.STREAM_ENRICH_SQL, small_dir)
+
+
+def test_stream_call_metrics_append_emits_closed_windows_once(spark, small_dir, tmp_path):
+    base = str(tmp_path / "in")
+    _split(small_dir, base, "call_log", "logged_at", 4)
+    closed = jobs.stream_call_metrics(spark, base, root=str(tmp_path / "job"), output_mode="append").collect()
+    full = {(r.endpoint_id, r.window_start): r for r in jobs.stream_call_metrics(spark, base, root=str(tmp_path / "u")).collect()}
+    keys = [(r.endpoint_id, r.window_start) for r in closed]
+    assert len(keys) == len(set(keys)) and 0 < len(keys) <= len(full)
+    assert all(full[k] == r for k, r in zip(keys, closed))
