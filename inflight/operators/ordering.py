@@ -211,9 +211,10 @@ def number_runs(
     def _cols(b: pa.RecordBatch, names: list[str]) -> list[pa.Array]:
         return [b.column(b.schema.get_field_index(c)) for c in names]
 
-    # Pass 1: the last (key, values) row of every partition.
+    # Pass 1: the last (key, values) row of every partition, as Arrow IPC
+    # bytes so that every type (timestamps included) comes back exactly.
     last_schema = T.StructType(
-        [T.StructField("__p", T.IntegerType())] + [s.schema[c] for c in watched]
+        [T.StructField("__p", T.IntegerType()), T.StructField("__row", T.BinaryType())]
     )
 
     def last_rows(batches):
@@ -222,13 +223,20 @@ def number_runs(
             if b.num_rows:
                 last = b.slice(b.num_rows - 1, 1).select(watched)
         if last is not None:
-            pid = TaskContext.get().partitionId()
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, last.schema) as writer:
+                writer.write_batch(last)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([pid], type=pa.int32())] + list(last.columns),
-                names=["__p"] + watched,
+                [pa.array([TaskContext.get().partitionId()], type=pa.int32()),
+                 pa.array([sink.getvalue().to_pybytes()], type=pa.binary())],
+                names=["__p", "__row"],
             )
 
-    lasts = {r["__p"]: [r[c] for c in watched] for r in s.mapInArrow(last_rows, last_schema).collect()}
+    def _decode(blob: bytes) -> list:
+        table = pa.ipc.open_stream(pa.py_buffer(blob)).read_all()
+        return [table.column(c)[0].as_py() for c in watched]
+
+    lasts = {r["__p"]: _decode(bytes(r["__row"])) for r in s.mapInArrow(last_rows, last_schema).collect()}
     prev_last: list = []
     current = None
     for p in range(n_parts):
@@ -236,7 +244,8 @@ def number_runs(
         if p in lasts:
             current = lasts[p]
 
-    # Pass 2: per partition, its last key and the run starts of that key in it.
+    # Pass 2: per partition, the run number of its last row as if no runs came
+    # before it, and whether it only continues the previous partition's key.
     count_schema = T.StructType(
         [
             T.StructField("__p", T.IntegerType()),
@@ -266,8 +275,6 @@ def number_runs(
             yield b, out, key_change
 
     def partition_counts(batches):
-        # Run number of the partition's last row, counted as if no runs came
-        # before it, and whether the partition only continues the previous key.
         pid = TaskContext.get().partitionId()
         last_run, whole = 0, True
         for _, out, key_change in scan_batches(batches, prev_last[pid], 0):

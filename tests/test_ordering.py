@@ -118,3 +118,18 @@ def test_ordinal_is_independent_of_partitioning(spark):
     a = {r.id: r.ordinal for r in with_ordinal(df.repartition(3), ["k", "id"], partitions=2).collect()}
     b = {r.id: r.ordinal for r in with_ordinal(df.repartition(11), ["k", "id"], partitions=13).collect()}
     assert a == b
+
+
+def test_number_runs_with_timestamps_in_any_time_zone(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rng = random.Random(9)
+    rows = [(i, "hot" if i % 2 else "k", i, base + dt.timedelta(hours=rng.choice([0, 1]))) for i in range(900)]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = records_source(spark, rows, "id long, key string, t long, val timestamp")
+        got = {r.id: r.run for r in number_runs(df, ["key"], ["t", "id"], ["val"], "run", partitions=6).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == _runs_reference(rows)
