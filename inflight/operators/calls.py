@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from inflight.operators.pool import _timed, ordered_calls, sequential_calls
+from inflight.operators.pool import _timed, ordered_calls
 
 DEFAULT_MAX_WORKERS = 100
 
@@ -199,16 +199,3 @@ def call_groups(
     """
     placed = df.repartitionById(n_groups, F.col(group_col).cast("int"))
     return call_concurrent(placed, fn, inputs, output, return_type, max_workers)
-
-
-def sequential_udf(fn: Callable, return_type: T.DataType | str):
-    """Arrow iterator UDF making one call at a time in input order (per task)."""
-    ship_library()
-    spark_type = _as_type(return_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for results in sequential_calls((_arg_rows(b) for b in batches), fn):
-            yield pa.array(results, type=arrow_type)
-
-    return F.arrow_udf(run, spark_type).asNondeterministic()

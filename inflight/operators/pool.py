@@ -135,9 +135,3 @@ def ordered_calls(
             work.put(stop)
         for t in threads:
             t.join()
-
-
-def sequential_calls(batches: Iterable[list[Args]], fn: Callable) -> Iterator[list]:
-    """One call at a time, in input order; ``None`` inputs make no call."""
-    for batch in batches:
-        yield [None if args is None else fn(*args) for args in batch]
