@@ -251,3 +251,27 @@ def test_filter_on_result_makes_each_call_once(spark, tmp_path):
     stored.filter(F.col("odd") == 0).count()
     stored.collect()
     assert calls.value == before
+
+
+def test_null_in_non_nullable_field_raises(spark):
+    with pytest.raises(Exception):
+        records_source(spark, [("a", None)], "id string not null, url string not null").collect()
+
+
+def test_error_cancels_queued_calls(spark, tmp_path):
+    log = str(tmp_path / "calls.log")
+
+    def first_fails(x):
+        with open(log, "a") as f:
+            f.write(f"{x}\n")
+        if x == 0:
+            raise ValueError("first call failed")
+        time.sleep(0.05)
+        return x
+
+    df = id_range(spark, 0, 400, 1)
+    with pytest.raises(Exception, match="first call failed"):
+        call_concurrent(df, first_fails, "row_id", "y", "long", max_workers=2).collect()
+    with open(log) as f:
+        made = len(f.read().split())
+    assert made < 50
