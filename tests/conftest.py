@@ -77,10 +77,24 @@ def rows_of(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _rows_close(x: tuple, y: tuple) -> bool:
+    """Rows agree exactly, floats within summation-order rounding."""
+    if len(x) != len(y):
+        return False
+    for a, b in zip(x, y):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6):
+                return False
+        elif a != b:
+            return False
+    return True
+
+
 def assert_matches_sql(df, sql: str, sf_dir: str) -> None:
     """The DataFrame has the SQL's columns and exactly its rows (any order)."""
     rel = duck(sf_dir).sql(sql)
     assert df.columns == rel.columns
     got, want = rows_of(df.collect()), rows_of(rel.fetchall())
     assert len(got) == len(want)
-    assert got == want
+    mismatched = [(g, w) for g, w in zip(got, want) if not _rows_close(g, w)]
+    assert not mismatched, mismatched[:3]
