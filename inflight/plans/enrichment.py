@@ -531,7 +531,9 @@ def enrich_with_endpoint_limits(
     limits = read_table(spark, base_dir, "endpoints").select(
         "endpoint_id", "max_in_flight", "rate_limit_per_s"
     )
-    work = distinct_requests(spark, base_dir, "endpoint_id", "url")
+    ensure_workspace(spark)
+    # Read three times (per-service counts, called and skipped rows): de-duplicate once.
+    work = distinct_requests(spark, base_dir, "endpoint_id", "url").checkpoint()
     called = call_with_service_limits(
         work, service, "url", "result", "string", "endpoint_id", limits, "request_id", rows_per_task
     )
