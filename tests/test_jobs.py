@@ -29,6 +29,7 @@ JOBS = [
     (enrichment.spread_rows, enrichment.SPREAD_SQL),
     (requests.normalize_request_urls, requests.NORMALIZE_REQUEST_URLS_SQL),
     (requests.top_urls, requests.TOP_URLS_SQL),
+    (requests.heavy_hitter_urls, requests.HEAVY_HITTERS_SQL),
     (requests.increment_budget, requests.INCREMENT_BUDGET_SQL),
     (requests.tenant_batch_context, requests.BATCH_CONTEXT_SQL),
     (requests.request_ordinal, requests.ROW_ORDINAL_SQL),
