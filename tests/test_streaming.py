@@ -75,12 +75,37 @@ def test_stream_longest_call_and_cache_upsert(spark, small_dir, tmp_path):
 
 
 def test_stream_enrich_cached_answers_every_request(spark, small_dir, tmp_path):
+    from inflight.functions.service import md5_lookup
+    from inflight.plans.requests import url_key_sql
+
     base = str(tmp_path / "in")
     _split(small_dir, base, "requests", "ingested_at", 3, repeat_every=13)
     _with_views(base, small_dir)
     out = jobs.stream_enrich_cached(spark, base, root=str(tmp_path / "job")).collect()
-    n = duckdb.sql(f"SELECT count(DISTINCT request_id) FROM '{small_dir}/requests.parquet'").fetchall()[0][0]
-    assert len(out) == n and len({r.request_id for r in out}) == n
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    reqs = {
+        r[0]: r[1:]
+        for r in con.sql(
+            f"""SELECT DISTINCT r.request_id, r.url, {url_key_sql('r.url')} AS k, epoch_us(r.ingested_at),
+                       e.cache_ttl_s::BIGINT * 1000000
+                FROM '{small_dir}/requests.parquet' r
+                LEFT JOIN '{small_dir}/endpoints.parquet' e ON e.endpoint_id = r.endpoint_id"""
+        ).fetchall()
+    }
+    cache = con.sql(
+        f"SELECT {url_key_sql('url')} AS k, result, epoch_us(fetched_at) FROM '{small_dir}/result_cache.parquet'"
+    ).fetchall()
+    assert len(out) == len(reqs) and {r.request_id for r in out} == set(reqs)
+    for r in out:
+        url, key, t, ttl = reqs[r.request_id]
+        if not r.from_cache:
+            assert r.result == (None if url is None else md5_lookup(url))
+            continue
+        stored = {res for k, res, f in cache if k == key and f <= t and t - f <= ttl}
+        learned = {md5_lookup(u) for u, k2, t2, _ in reqs.values() if k2 == key and t2 <= t and t - t2 <= ttl}
+        assert r.result in stored | learned
+
 
 
 def test_stream_picks_up_new_files_once(spark, small_dir, tmp_path):
