@@ -53,6 +53,7 @@ JOBS = [
     (calllog.tenant_usage_daily, calllog.TENANT_USAGE_DAILY_SQL),
     (cache.enrich_with_cache, cache.ENRICH_WITH_CACHE_SQL),
     (cache.cache_hit_rate, cache.CACHE_HIT_RATE_SQL),
+    (cache.cache_savings_by_tenant, cache.CACHE_SAVINGS_BY_TENANT_SQL),
     (cache.upsert_result_cache, cache.UPSERT_SQL),
     (cache.refresh_stale_cache, cache.REFRESH_SQL),
     (cache.result_history, cache.RESULT_HISTORY_SQL),
