@@ -227,6 +227,22 @@ SELECT p.run_id, p.endpoint_id, p.n_calls, p.peak AS peak_in_flight, e.max_in_fl
 FROM p JOIN r USING (run_id, endpoint_id) JOIN endpoints e ON e.endpoint_id = p.endpoint_id
 """
 
+RETRY_PAYOFF_SQL = """
+WITH c AS (SELECT DISTINCT * FROM call_log),
+calls AS (SELECT endpoint_id, attempt, count(*) AS n_calls,
+                 count(*) FILTER (WHERE finished_at IS NOT NULL AND status BETWEEN 200 AND 299) AS n_succeeded
+          FROM c GROUP BY endpoint_id, attempt),
+tries AS (SELECT run_id, request_id, max(endpoint_id) AS endpoint_id,
+                 min(attempt) FILTER (WHERE finished_at IS NOT NULL AND status BETWEEN 200 AND 299) AS first_ok
+          FROM c GROUP BY run_id, request_id),
+per_ep AS (SELECT endpoint_id, count(*) AS n_tries FROM tries GROUP BY endpoint_id)
+SELECT calls.endpoint_id, calls.attempt, calls.n_calls, calls.n_succeeded,
+       calls.n_succeeded / calls.n_calls AS success_rate,
+       (SELECT count(*) FROM tries t WHERE t.endpoint_id IS NOT DISTINCT FROM calls.endpoint_id
+                                       AND t.first_ok <= calls.attempt) / per_ep.n_tries AS resolved_share
+FROM calls JOIN per_ep ON per_ep.endpoint_id IS NOT DISTINCT FROM calls.endpoint_id
+"""
+
 
 def _calls(spark: SparkSession, base_dir: str, *cols: str, where=None) -> DataFrame:
     return distinct_calls(spark, base_dir, *cols, where=where)
@@ -655,3 +671,55 @@ def latency_quantiles_approx(
         F.col("__q")[2].alias("p99_ms"),
     )
 
+
+
+def retry_payoff_by_attempt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per endpoint and attempt number: calls made, successes, success rate,
+    and the share of tries (a request within a run) resolved by that attempt.
+
+    Where ``resolved_share`` stops growing, further attempts no longer pay
+    off; that is the evidence for an endpoint's ``max_attempts``. The
+    cumulative share is a running sum over attempt numbers within each
+    endpoint, on a table of endpoints x attempts.
+    """
+    calls = _calls(spark, base_dir, "run_id", "request_id", "endpoint_id", "attempt", "status", "finished_at")
+    per_attempt = calls.groupBy("endpoint_id", "attempt").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.sum(is_success().cast("long")).alias("n_succeeded"),
+    )
+    tries = calls.groupBy("run_id", "request_id").agg(
+        F.max("endpoint_id").alias("endpoint_id"),
+        F.min(F.when(is_success(), F.col("attempt"))).alias("first_ok"),
+    )
+    n_tries = tries.groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("n_tries"))
+    resolved = tries.filter(F.col("first_ok").isNotNull()).groupBy(
+        "endpoint_id", F.col("first_ok").alias("attempt")
+    ).agg(F.count(F.lit(1)).alias("n_resolved"))
+    # Every attempt number of an endpoint, with the tries first resolved there (or 0).
+    steps = per_attempt.join(
+        resolved,
+        (per_attempt["endpoint_id"].eqNullSafe(resolved["endpoint_id"])) & (per_attempt["attempt"] == resolved["attempt"]),
+        "full",
+    ).select(
+        F.coalesce(per_attempt["endpoint_id"], resolved["endpoint_id"]).alias("endpoint_id"),
+        F.coalesce(per_attempt["attempt"], resolved["attempt"]).alias("attempt"),
+        "n_calls",
+        "n_succeeded",
+        F.coalesce("n_resolved", F.lit(0)).alias("n_resolved"),
+    )
+    running = F.sum("n_resolved").over(
+        Window.partitionBy("endpoint_id").orderBy("attempt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        steps.withColumn("__resolved", running)
+        .filter(F.col("n_calls").isNotNull())
+        .join(n_tries, steps["endpoint_id"].eqNullSafe(n_tries["endpoint_id"]))
+        .select(
+            steps["endpoint_id"],
+            "attempt",
+            "n_calls",
+            "n_succeeded",
+            (F.col("n_succeeded") / F.col("n_calls")).alias("success_rate"),
+            (F.col("__resolved") / F.col("n_tries")).alias("resolved_share"),
+        )
+    )

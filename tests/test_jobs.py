@@ -45,6 +45,7 @@ JOBS = [
     (calllog.task_efficiency, calllog.TASK_EFFICIENCY_SQL),
     (calllog.call_status_summary, calllog.CALL_STATUS_SUMMARY_SQL),
     (calllog.retry_summary, calllog.RETRY_SUMMARY_SQL),
+    (calllog.retry_payoff_by_attempt, calllog.RETRY_PAYOFF_SQL),
     (calllog.repeat_call_audit, calllog.REPEAT_CALL_AUDIT_SQL),
     (calllog.timeout_breaches, calllog.TIMEOUT_BREACHES_SQL),
     (calllog.rate_limit_violations, calllog.RATE_LIMIT_VIOLATIONS_SQL),
