@@ -117,3 +117,22 @@ def test_upsert_is_idempotent(spark, small_dir):
     calls = distinct_calls(spark, small_dir, "url", "endpoint_id", "status", "response", "finished_at")
     again = cache.merge_calls_into_cache(merged, calls)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_cache_hits_make_no_call(spark, small_dir):
+    from conftest import duck
+    from inflight.functions.service import md5_lookup
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(url):
+        calls.add(1)
+        return md5_lookup(url)
+
+    out = cache.enrich_with_cache(spark, small_dir, service=counted).collect()
+    misses = duck(small_dir).sql(
+        f"SELECT count(*) FROM ({cache.ENRICH_WITH_CACHE_SQL}) x JOIN "
+        f"(SELECT DISTINCT request_id, url FROM requests) r USING (request_id) "
+        f"WHERE NOT from_cache AND r.url IS NOT NULL"
+    ).fetchall()[0][0]
+    assert len(out) > 0 and calls.value == misses
