@@ -23,6 +23,7 @@ def batch_context(
     order_by: Sequence[str | Column],
     output: str,
     suffix: str = "_mutated",
+    distinct: bool = False,
 ) -> DataFrame:
     """Give every value its suffix followed by all values of its logical batch.
 
@@ -30,12 +31,13 @@ def batch_context(
     ``batch_size`` consecutive rows. Each row gets
     ``value + suffix + ' ' + (the batch's non-null values, space-joined, in
     order)``. A null value yields null and is left out of the context.
-    The context is a window over the batch number: batches hold
+    With ``distinct``, copies of an ordering key count once. The context is a
+    window over the batch number: batches hold
     ``batch_size`` rows, so no window partition is large.
     """
     from pyspark.sql import Window
 
-    numbered = with_ordinal(df, order_by, "__ord").withColumn(
+    numbered = with_ordinal(df, order_by, "__ord", distinct=distinct).withColumn(
         "__batch", F.floor((F.col("__ord") - F.lit(1)) / F.lit(batch_size))
     )
     members = F.collect_list(

@@ -81,13 +81,15 @@ def assign_groups(
     order_by: Sequence[str | Column],
     group_col: str = "group_id",
     ordinal_col: str = "ordinal",
+    distinct: bool = False,
 ) -> DataFrame:
     """Deal rows into ``n`` execution groups whose sizes differ by at most one.
 
     Rows are numbered 1..N in ``order_by`` order and row k goes to group
-    ``(k - 1) mod n``; with N < n only N groups are non-empty.
+    ``(k - 1) mod n``; with N < n only N groups are non-empty. With
+    ``distinct``, copies of an ordering key count once.
     """
-    numbered = with_ordinal(df, order_by, ordinal_col)
+    numbered = with_ordinal(df, order_by, ordinal_col, distinct=distinct)
     return numbered.withColumn(
         group_col, F.pmod(F.col(ordinal_col) - F.lit(1), F.lit(n)).cast("int")
     )
@@ -101,6 +103,7 @@ def pack_groups(
     group_col: str = "group_id",
     items_col: str = "items",
     count_col: str = "n_items",
+    distinct: bool = False,
 ) -> DataFrame:
     """Collapse each execution group into one row holding its items in order.
 
@@ -110,7 +113,7 @@ def pack_groups(
     groups with :func:`inflight.operators.calls.call_groups`, which streams
     each group instead of packing it).
     """
-    grouped = assign_groups(df, n, order_by, group_col, "ordinal")
+    grouped = assign_groups(df, n, order_by, group_col, "ordinal", distinct)
     item = F.struct(F.col("ordinal"), *[F.col(c) for c in item_cols])
     return grouped.groupBy(group_col).agg(
         F.count(F.lit(1)).alias(count_col),

@@ -42,17 +42,26 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def sort_checkpointed(
-    df: DataFrame, order_by: Sequence[str | Column], partitions: int | None = None
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Globally sort ``df`` by range partitioning and persist it reliably.
 
-    The checkpoint goes to the session's checkpoint folder (shared storage on
-    a cluster), so the result survives executor loss and cuts the lineage.
+    With ``distinct``, rows repeating the ordering key (named columns) are
+    dropped inside the same exchange: range partitioning on the key already
+    puts copies together, so de-duplication costs no second shuffle. The
+    checkpoint goes to the session's checkpoint folder (shared storage on a
+    cluster), so the result survives executor loss and cuts the lineage.
     """
     ensure_workspace(df.sparkSession)
     n = _partitions(df, partitions)
     keys = list(order_by)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    placed = df.repartitionByRange(n, *keys)
+    if distinct:
+        placed = placed.dropDuplicates([k for k in keys if isinstance(k, str)])
+    return placed.sortWithinPartitions(*keys).checkpoint(eager=True)
 
 
 def partition_offsets(df: DataFrame, name: str = "__before") -> DataFrame:
@@ -81,13 +90,17 @@ def with_ordinal(
     order_by: Sequence[str | Column],
     name: str = "ordinal",
     partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ``order_by`` order, at any size.
 
     ``order_by`` should be a unique key (ties get an arbitrary but fixed
-    order). No step routes all rows through one task.
+    order); with ``distinct``, copies of a key are numbered once. No step
+    routes all rows through one task.
     """
-    s = sort_checkpointed(df, order_by, partitions)
+    if distinct and not all(isinstance(k, str) for k in order_by):
+        raise ValueError("distinct numbering needs the ordering key as column names")
+    s = sort_checkpointed(df, order_by, partitions, distinct)
     offsets = partition_offsets(s)
     mid = F.monotonically_increasing_id()
     located = s.withColumn(_PID, F.spark_partition_id()).withColumn(

@@ -487,16 +487,16 @@ def execution_groups_run(
 ) -> DataFrame:
     """Deal requests into ``n`` near-equal execution groups (by url, then
     request_id) and run each group's calls together in exactly one task."""
-    work = distinct_requests(spark, base_dir, "url").filter(F.col("url").isNotNull())
-    grouped = assign_groups(work, n, ["url", "request_id"])
+    rows = read_table(spark, base_dir, "requests").select("request_id", "url").filter(F.col("url").isNotNull())
+    grouped = assign_groups(rows, n, ["url", "request_id"], distinct=True)
     called = call_groups(grouped, service, "url", "result", "string", "group_id", n, max_workers)
     return called.select("group_id", "request_id", "result")
 
 
 def pack_execution_groups(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """One row per execution group holding its (ordinal, request_id, url) items in order."""
-    work = distinct_requests(spark, base_dir, "url").filter(F.col("url").isNotNull())
-    return pack_groups(work, n, ["url", "request_id"], ["request_id", "url"])
+    rows = read_table(spark, base_dir, "requests").select("request_id", "url").filter(F.col("url").isNotNull())
+    return pack_groups(rows, n, ["url", "request_id"], ["request_id", "url"], distinct=True)
 
 
 def request_id_range(spark: SparkSession, base_dir: str, partitions: int = DEFAULT_TASKS) -> DataFrame:

@@ -133,3 +133,12 @@ def test_number_runs_with_timestamps_in_any_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == _runs_reference(rows)
+
+
+def test_distinct_ordinal_numbers_copies_once(spark):
+    rows = _skewed_rows(1200)
+    copies = rows + rows[::7]
+    df = records_source(spark, copies, "id long, k int, v int")
+    out = with_ordinal(df, ["k", "id"], partitions=5, distinct=True).collect()
+    want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert len(out) == len(rows) and {r.id: r.ordinal for r in out} == want
