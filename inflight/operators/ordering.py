@@ -128,19 +128,22 @@ def with_prefix(
     name: str,
     op: str = "sum",
     partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Inclusive running ``sum`` or ``max`` of ``value`` in global ``order_by`` order.
 
     ``value`` must be a non-null integer column (use a neutral value such as
-    0 where a row should not contribute). The per-partition totals, one
-    number per partition, are combined on the driver and shipped to the
-    tasks; each task then scans its sorted rows with numpy.
+    0 where a row should not contribute). With ``distinct``, rows repeating
+    the ordering key are dropped inside the range exchange. The
+    per-partition totals, one number per partition, are combined on the
+    driver and shipped to the tasks; each task then scans its sorted rows
+    with numpy.
     """
     if op not in ("sum", "max"):
         raise ValueError("op must be 'sum' or 'max'")
     ship_library()
     prepared = df.withColumn(value, F.col(value).cast("long"))
-    s = sort_checkpointed(prepared, order_by, partitions)
+    s = sort_checkpointed(prepared, order_by, partitions, distinct)
     totals = dict(_scan_partition_totals(s, value, op))
     carry: list[int] = []
     acc = 0 if op == "sum" else np.iinfo(np.int64).min

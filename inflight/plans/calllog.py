@@ -316,7 +316,7 @@ def slowest_calls_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> Data
     )
 
 
-def peak_in_flight(calls: DataFrame, keys: list[str]) -> DataFrame:
+def peak_in_flight(calls: DataFrame, keys: list[str], distinct: bool = False) -> DataFrame:
     """Calls and the most calls in flight at one instant, per group of ``keys``.
 
     Each call becomes a +1 event at its start and a -1 event at its end (none
@@ -326,12 +326,16 @@ def peak_in_flight(calls: DataFrame, keys: list[str]) -> DataFrame:
     are spread over many Spark tasks) minus the sum before the group's first
     event is the number in flight; its maximum per group is the peak.
     ``calls`` needs ``keys``, ``call_id``, ``started_at`` and ``finished_at``.
+    With ``distinct``, copies of a call (identical rows) are dropped inside
+    the range exchange of the events instead of by a shuffle of their own.
     """
     starts = calls.select(*keys, F.col("started_at").alias("t"), F.lit(1).alias("delta"), "call_id")
     ends = calls.filter(F.col("finished_at").isNotNull()).select(
         *keys, F.col("finished_at").alias("t"), F.lit(-1).alias("delta"), "call_id"
     )
-    scanned = with_prefix(starts.unionByName(ends), keys + ["t", "delta", "call_id"], "delta", "__run")
+    scanned = with_prefix(
+        starts.unionByName(ends), keys + ["t", "delta", "call_id"], "delta", "__run", distinct=distinct
+    )
     order = F.struct("t", "delta", "call_id")
     return scanned.groupBy(*keys).agg(
         F.sum(F.when(F.col("delta") > 0, 1).otherwise(0)).cast("long").alias("n_calls"),
@@ -342,8 +346,10 @@ def peak_in_flight(calls: DataFrame, keys: list[str]) -> DataFrame:
 def peak_in_flight_per_task(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most calls in flight at once in each (run, task), and whether that broke
     the run's allowed concurrency (1 for ``per_row``, else ``max_workers``)."""
-    calls = _calls(spark, base_dir, "run_id", "partition_id", "started_at", "finished_at")
-    per_task = peak_in_flight(calls, ["run_id", "partition_id"])
+    calls = read_table(spark, base_dir, "call_log").select(
+        "call_id", "run_id", "partition_id", "started_at", "finished_at"
+    )
+    per_task = peak_in_flight(calls, ["run_id", "partition_id"], distinct=True)
     runs = read_table(spark, base_dir, "runs").select(
         "run_id",
         F.when(F.col("mode") == "per_row", F.lit(1)).otherwise(F.col("max_workers")).cast("int").alias("allowed"),
