@@ -262,15 +262,19 @@ def longest_call_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def lower_median_by_group(df: DataFrame, group: str, value: str, tiebreak: str, name: str) -> DataFrame:
+def lower_median_by_group(
+    df: DataFrame, group: str, value: str, tiebreak: str, name: str, distinct: bool = False
+) -> DataFrame:
     """Exact lower median (the ceil(m/2)-th smallest) of ``value`` per ``group``.
 
     Rows are numbered in (group, value, tiebreak) order by range partitioning,
     so a group of any size is split over many tasks; the median row of each
-    group is then picked by its ordinal. Rows with a null ``value`` are ignored.
+    group is then picked by its ordinal. Rows with a null ``value`` are
+    ignored. With ``distinct``, rows repeating (group, value, tiebreak) count
+    once, dropped inside the range exchange.
     """
     rows = df.filter(F.col(value).isNotNull()).select(group, value, tiebreak)
-    numbered = with_ordinal(rows, [group, value, tiebreak], "__ord")
+    numbered = with_ordinal(rows, [group, value, tiebreak], "__ord", distinct=distinct)
     targets = numbered.groupBy(group).agg(
         (F.min("__ord") + F.ceil(F.count(F.lit(1)) / F.lit(2.0)) - F.lit(1)).alias("__ord")
     )
@@ -291,7 +295,10 @@ def call_latency_by_endpoint(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("latency_ms").alias("mean_ms"),
         F.max("latency_ms").alias("max_ms"),
     )
-    medians = lower_median_by_group(calls, "endpoint_id", "latency_ms", "call_id", "median_ms")
+    raw = read_table(spark, base_dir, "call_log").select(
+        "call_id", "endpoint_id", latency_ms().alias("latency_ms")
+    )
+    medians = lower_median_by_group(raw, "endpoint_id", "latency_ms", "call_id", "median_ms", distinct=True)
     return stats.join(
         medians, stats["endpoint_id"].eqNullSafe(medians["endpoint_id"]), "left"
     ).select(stats["endpoint_id"], "n_calls", "n_finished", "median_ms", "mean_ms", "max_ms")
