@@ -208,6 +208,7 @@ def number_runs(
     value_cols: Sequence[str],
     name: str = "run",
     partitions: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the runs of equal ``value_cols`` within each key, 1, 2, ...
 
@@ -216,11 +217,13 @@ def number_runs(
     rows are range partitioned on the whole order, so one key can span many
     tasks. Three light passes over the checkpointed order share, through
     per-partition summaries of one row each, the previous partition's last
-    row and the run count the partition's first key brings along.
+    row and the run count the partition's first key brings along. With
+    ``distinct``, rows repeating the whole ordering key are dropped inside
+    the range exchange.
     """
     ship_library()
     keys, values = list(key_cols), list(value_cols)
-    s = sort_checkpointed(df, keys + list(order_cols), partitions)
+    s = sort_checkpointed(df, keys + list(order_cols), partitions, distinct)
     n_parts = s.rdd.getNumPartitions()
     watched = keys + values
 
