@@ -551,12 +551,15 @@ def balanced_groups_by_latency(spark: SparkSession, base_dir: str, n: int = 50)
     """
     from inflight.plans.calllog import lower_median_by_group
 
+    ensure_workspace(spark)
+    # Read three times (medians per endpoint and overall, pending requests): de-duplicate once.
     ok = (
         distinct_calls(
             spark, base_dir, "endpoint_id", "request_id", "started_at", "finished_at", "status",
             where=is_success(),
         )
-        .withColumn("__us", micros_between("started_at", "finished_at"))
+        .select("call_id", "endpoint_id", "request_id", micros_between("started_at", "finished_at").alias("__us"))
+        .checkpoint()
     )
     pending = (
         distinct_requests(spark, base_dir, "endpoint_id", "url")
