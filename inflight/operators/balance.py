@@ -120,7 +120,7 @@ def balanced_groups(
     return numbered.mapInArrow(assign, schema).drop("__rank")
 
 
-def greedy_reference(costs: Sequence[int], ids: Sequence[int], n: int) -> dict[int, int]:
+def greedy_one_by_one(costs: Sequence[int], ids: Sequence[int], n: int) -> dict[int, int]:
     """Item-by-item greedy assignment, for checking small inputs."""
     order = sorted(range(len(costs)), key=lambda k: (-costs[k], ids[k]))
     totals = [0] * n

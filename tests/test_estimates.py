@@ -121,12 +121,12 @@ def test_keyed_timed_and_packed_jobs(spark, small_dir):
 
 
 def test_balanced_groups_job_matches_greedy(spark, small_dir):
-    from inflight.operators.balance import greedy_reference
+    from inflight.operators.balance import greedy_one_by_one
 
     rows = enrichment.balanced_groups_by_latency(spark, small_dir, n=7).collect()
     costs = [round(r.est_ms * 1000) for r in rows]
     ids = [r.request_id for r in rows]
-    want = greedy_reference(costs, ids, 7)
+    want = greedy_one_by_one(costs, ids, 7)
     assert {r.request_id: r.group_id for r in rows} == want
 
 

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from inflight.operators.asof import asof_latest
-from inflight.operators.balance import balanced_groups, greedy_reference
+from inflight.operators.balance import balanced_groups, greedy_one_by_one
 from inflight.operators.groups import assign_groups, pack_groups, spread_exact, task_sizes
 from inflight.operators.ordering import number_runs, with_ordinal, with_prefix
 from inflight.sources.tables import records_source
@@ -46,7 +46,7 @@ def test_prefix_sum_and_max(spark):
     assert all(r.m == maxes[r.id] for r in got)
 
 
-def _runs_reference(rows):
+def _runs_brute_force(rows):
     out = {}
     prev = None
     for rid, key, t, val in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
@@ -68,7 +68,7 @@ def test_number_runs_across_partitions(spark):
         rows.append((i, key, i, val))
     df = records_source(spark, rows, "id long, key string, t long, val string")
     got = {r.id: r.run for r in number_runs(df, ["key"], ["t", "id"], ["val"], "run", partitions=9).collect()}
-    assert got == _runs_reference(rows)
+    assert got == _runs_brute_force(rows)
 
 
 def test_asof_latest_matches_brute_force(spark):
@@ -110,7 +110,7 @@ def test_balanced_groups_match_the_item_by_item_greedy(spark):
     ids = list(range(700))
     df = records_source(spark, list(zip(ids, costs)), "id long, cost long")
     got = {r.id: r.group_id for r in balanced_groups(df, "cost", "id", 13).collect()}
-    assert got == greedy_reference(costs, ids, 13)
+    assert got == greedy_one_by_one(costs, ids, 13)
 
 
 def test_ordinal_is_independent_of_partitioning(spark):
@@ -132,7 +132,7 @@ def test_number_runs_with_timestamps_in_any_time_zone(spark):
         got = {r.id: r.run for r in number_runs(df, ["key"], ["t", "id"], ["val"], "run", partitions=6).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == _runs_reference(rows)
+    assert got == _runs_brute_force(rows)
 
 
 def test_distinct_ordinal_numbers_copies_once(spark):
