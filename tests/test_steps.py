@@ -57,3 +57,30 @@ def test_validation_loses_no_row(spark, small_dir, tmp_path):
     assert quarantine.filter("reason IS NULL").count() == 0
     assert work.filter("reason IS NOT NULL").count() == 0
     assert set(work.columns) >= {"request_id", "url", "payload"}
+
+
+def test_each_execution_group_runs_in_one_task(spark, small_dir):
+    from pyspark import TaskContext
+
+    def where(url):
+        return str(TaskContext.get().partitionId())
+
+    out = enrichment.execution_groups_run(spark, small_dir, n=5, service=where).collect()
+    tasks = {}
+    for r in out:
+        tasks.setdefault(r.group_id, set()).add(r.result)
+    assert len(tasks) == 5 and all(len(t) == 1 for t in tasks.values())
+    assert len({next(iter(t)) for t in tasks.values()}) == 5
+
+
+def test_retries_recall_only_unfinished_requests(spark, small_dir):
+    from inflight.functions.service import flaky_lookup
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(request_id, url, attempt):
+        calls.add(1)
+        return flaky_lookup(request_id, url, attempt)
+
+    out = enrichment.retry_until_done(spark, small_dir, service=counted).collect()
+    assert calls.value == sum(r.attempts for r in out)
