@@ -84,3 +84,28 @@ def test_retries_recall_only_unfinished_requests(spark, small_dir):
 
     out = enrichment.retry_until_done(spark, small_dir, service=counted).collect()
     assert calls.value == sum(r.attempts for r in out)
+
+
+def test_daily_rerun_replaces_only_its_dates(spark, small_dir, tmp_path):
+    import os
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    first, second = tmp_path / "all", tmp_path / "one_day"
+    first.mkdir()
+    second.mkdir()
+    shutil.copy(os.path.join(small_dir, "requests.parquet"), first / "requests.parquet")
+    table = pq.read_table(os.path.join(small_dir, "requests.parquet"))
+    days = pc.strftime(table.column("ingested_at"), format="%Y-%m-%d")
+    day = sorted(set(days.to_pylist()))[0]
+    one_day = table.filter(pc.equal(days, day))
+    pq.write_table(one_day.slice(0, one_day.num_rows // 2), second / "requests.parquet")
+    out = str(tmp_path / "daily")
+    before = {r.request_id: str(r.ingest_date) for r in enrichment.enrich_daily_partitions(spark, str(first), output_path=out).collect()}
+    after = {r.request_id: str(r.ingest_date) for r in enrichment.enrich_daily_partitions(spark, str(second), output_path=out).collect()}
+    kept = {k: v for k, v in before.items() if v != day}
+    replaced = {k: v for k, v in after.items() if v == day}
+    assert {k: v for k, v in after.items() if v != day} == kept
+    assert set(replaced) == set(one_day.slice(0, one_day.num_rows // 2).column("request_id").to_pylist())
