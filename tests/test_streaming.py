@@ -138,3 +138,16 @@ def test_stream_call_metrics_append_emits_closed_windows_once(spark, small_dir,
     keys = [(r.endpoint_id, r.window_start) for r in closed]
     assert len(keys) == len(set(keys)) and 0 < len(keys) <= len(full)
     assert all(full[k] == r for k, r in zip(keys, closed))
+
+
+def test_late_routing_puts_each_request_in_one_output(spark, small_dir, tmp_path):
+    base = str(tmp_path / "in")
+    _split(small_dir, base, "requests", "ingested_at", 3, repeat_every=4)
+    root = str(tmp_path / "job")
+    jobs.stream_late_requests(spark, base, root=root)
+    stored = spark.read.parquet(f"{root}/output")
+    main = {r.request_id for r in stored.filter("route = 'main'").select("request_id").collect()}
+    side = {r.request_id for r in stored.filter("route = 'side'").select("request_id").collect()}
+    n = duckdb.sql(f"SELECT count(DISTINCT request_id) FROM '{small_dir}/requests.parquet'").fetchall()[0][0]
+    assert not main & side and len(main) + len(side) == n
+    assert stored.count() == n
