@@ -151,3 +151,20 @@ def test_late_routing_puts_each_request_in_one_output(spark, small_dir, tmp_path
     n = duckdb.sql(f"SELECT count(DISTINCT request_id) FROM '{small_dir}/requests.parquet'").fetchall()[0][0]
     assert not main & side and len(main) + len(side) == n
     assert stored.count() == n
+
+
+def test_replayed_micro_batch_leaves_cache_unchanged(spark, small_dir, tmp_path):
+    base = str(tmp_path / "in")
+    _split(small_dir, base, "call_log", "logged_at", 3)
+    root = str(tmp_path / "job")
+    first = rows_of(jobs.stream_cache_upsert(spark, base, root=root).collect())
+    # A stop after the last batch was written but before it was committed:
+    # drop that batch's commit marker from this run's own checkpoint.
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replayed = rows_of(jobs.stream_cache_upsert(spark, base, root=root).collect())
+    assert replayed == first
+    assert os.path.exists(os.path.join(commits, last))
