@@ -168,3 +168,18 @@ def test_replayed_micro_batch_leaves_cache_unchanged(spark, small_dir, tmp_path)
     replayed = rows_of(jobs.stream_cache_upsert(spark, base, root=root).collect())
     assert replayed == first
     assert os.path.exists(os.path.join(commits, last))
+
+
+def test_replayed_micro_batch_adds_no_enriched_rows(spark, small_dir, tmp_path):
+    base = str(tmp_path / "in")
+    _split(small_dir, base, "requests", "ingested_at", 3, repeat_every=9)
+    root = str(tmp_path / "job")
+    first = rows_of(jobs.stream_enrich_requests(spark, base, root=root).collect())
+    # A stop after the last batch reached the sink but before it was committed.
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replayed = rows_of(jobs.stream_enrich_requests(spark, base, root=root).collect())
+    assert replayed == first
