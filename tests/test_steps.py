@@ -109,3 +109,36 @@ def test_daily_rerun_replaces_only_its_dates(spark, small_dir, tmp_path):
     replaced = {k: v for k, v in after.items() if v == day}
     assert {k: v for k, v in after.items() if v != day} == kept
     assert set(replaced) == set(one_day.slice(0, one_day.num_rows // 2).column("request_id").to_pylist())
+
+
+def _gauged_service():
+    """A service that sleeps 5 ms and answers with the calls in flight in its process."""
+    state: dict = {}
+
+    def call(url):
+        import threading
+        import time
+
+        lock = state.setdefault("lock", threading.Lock())
+        with lock:
+            state["now"] = state.get("now", 0) + 1
+            seen = state["now"]
+        time.sleep(0.005)
+        with lock:
+            state["now"] -= 1
+        return str(seen)
+
+    return call
+
+
+def test_per_row_job_keeps_one_call_in_flight(spark, small_dir):
+    out = enrichment.enrich_per_row(spark, small_dir, service=_gauged_service()).collect()
+    assert max(int(r.result) for r in out if r.result is not None) == 1
+
+
+def test_concurrent_job_keeps_max_workers_in_flight(spark, small_dir, tmp_path):
+    out = enrichment.enrich_concurrent(
+        spark, small_dir, service=_gauged_service(), max_workers=5, n_tasks=2,
+        output_path=str(tmp_path / "out"),
+    ).collect()
+    assert max(int(r.result) for r in out if r.result is not None) == 5
