@@ -183,3 +183,13 @@ def test_replayed_micro_batch_adds_no_enriched_rows(spark, small_dir, tmp_path):
             os.remove(os.path.join(commits, name))
     replayed = rows_of(jobs.stream_enrich_requests(spark, base, root=root).collect())
     assert replayed == first
+
+
+def test_cached_stream_restart_changes_nothing(spark, small_dir, tmp_path):
+    base = str(tmp_path / "in")
+    _split(small_dir, base, "requests", "ingested_at", 2)
+    _with_views(base, small_dir)
+    root = str(tmp_path / "job")
+    first = rows_of(jobs.stream_enrich_cached(spark, base, root=root).collect())
+    again = rows_of(jobs.stream_enrich_cached(spark, base, root=root).collect())
+    assert again == first
