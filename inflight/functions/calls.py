@@ -74,9 +74,11 @@ def utc_date(ts: Column | str) -> Column:
 def distinct_by(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key, for tables whose rows with equal keys are exact copies.
 
-    Project the needed columns before calling this: the shuffle then carries
-    only those columns, and the partial aggregation before the exchange
-    collapses local copies.
+    Copies are rare, so a map-side partial aggregation (a full sort of every
+    row before the shuffle) would buy nothing: the rows are hash-partitioned
+    on the key (adaptive execution may still coalesce the partitions) and
+    copies are dropped after the single exchange. Project the needed
+    columns first, so the shuffle carries only those.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.repartition(*keys).dropDuplicates(keys)
