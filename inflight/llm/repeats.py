@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inflight.llm.fingerprints import BYTE_VALUES, Spans, anchored_runs, flat_text, word_hashes
-from inflight.llm.texts import map_texts, stored
+from inflight.llm.texts import Scratch, map_texts
 
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -55,6 +55,8 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
     ``docs`` comes from :func:`with_key`. Spans are half-open, counted from the
     start of the text, and may overlap; texts without any are left out.
     """
+    scratch = Scratch(docs.sparkSession)
+
     def find_runs(batch: pa.RecordBatch) -> Iterator[dict]:
         runs = anchored_runs(*symbols(batch.column("text")), window, gram)
         yield {
@@ -63,14 +65,15 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
         }
 
     key = "doc struct<id: long, hash: long>"
-    runs = stored(map_texts(docs.select("doc", "text"), find_runs, f"{key}, first int, last int, anchor long, label long"), "runs")
+    runs = scratch.store(map_texts(docs.select("doc", "text"), find_runs, f"{key}, first int, last int, anchor long, label long"), "runs")
     repeated = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("times"), (F.min("label") != F.max("label")).alias("differs"))
         .where("times > 1")
         .drop("times")
     )
-    runs = stored(runs.join(repeated, "anchor").drop("anchor"), "repeated-runs")
+    runs = scratch.store(runs.join(repeated, "anchor").drop("anchor"), "repeated-runs")
+    scratch.free("runs")
 
     # One example of each surrounding, read again window by window.
     examples = (
@@ -96,15 +99,17 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
                 "at": offset, "alone": np.repeat(times, length) == 1,
             }
 
-    windows = stored(
+    windows = scratch.store(
         map_texts(docs.join(examples, "doc").select("text", "runs"), list_windows, "window long, label long, at int, alone boolean"),
         "windows",
     )
     twice = windows.groupBy("window").agg(F.sum(F.when(F.col("alone"), 1).otherwise(2)).alias("times")).where("times > 1")
     # All windows of a run overlap at its anchor, so the outermost repeated ones tell what is covered.
-    covered = (
-        windows.where("alone").join(twice, "window").groupBy("label").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    covered = scratch.store(
+        windows.where("alone").join(twice, "window").groupBy("label").agg(F.min("at").alias("low"), F.max("at").alias("high")),
+        "covered",
     )
+    scratch.free("windows")
     several = runs.where("differs").groupBy("label").agg(F.count("*").alias("times")).where("times > 1").select("label")
     whole = runs.where("NOT differs").unionByName(runs.where("differs").join(several, "label")).select(
         "doc", "first", (F.col("last") + window).alias("end")

@@ -31,19 +31,32 @@ def read_texts(spark: SparkSession, base_dir: str, table: str, schema: str) -> D
     return spark.read.schema(schema).parquet(f"{base_dir}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared workspace, read back.
+class Scratch:
+    """Tables that a computation keeps in the shared workspace for as long as it needs them.
 
-    Later steps start from the table, whatever executors are lost, and the
+    Later steps start from the stored table, whatever executors are lost, and the
     shuffle files that led to it are freed at once.
     """
-    spark = df.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        return materialize(df, new_table_path(spark, name))
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back."""
+        conf = self._spark.conf
+        before = conf.get(FREE_SHUFFLES)
+        conf.set(FREE_SHUFFLES, "true")
+        try:
+            self._paths[name] = new_table_path(self._spark, name)
+            return materialize(df, self._paths[name])
+        finally:
+            conf.set(FREE_SHUFFLES, before)
+
+    def free(self, name: str) -> None:
+        """Delete a table that this object has stored; nothing may read it any more."""
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def byte_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
