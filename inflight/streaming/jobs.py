@@ -8,8 +8,11 @@ overwrite, so a batch replayed after a restart replaces itself. Tables that
 keep one current row per key are read by taking the latest epoch (or the
 largest value) per key.
 
-State stays bounded: de-duplication of redelivered rows and windowed
-aggregations are limited by event-time watermarks.
+Files may arrive in any order. A watermark would discard whatever is older than
+it, so jobs whose result must not depend on that order remember every key they
+have seen; this state grows with the distinct keys and is kept on disk by RocksDB.
+Only the jobs that are defined by time, or whose input is promised to be in order,
+bound their state by a watermark.
 
 The job functions run the stream until the input available at start is
 consumed (``availableNow``) and return the output table; run again with the
@@ -27,7 +30,7 @@ from inflight.functions.calls import is_failure, is_success, latency_ms, micros_
 from inflight.functions.service import md5_lookup
 from inflight.functions.urls import url_is_valid, url_key
 from inflight.operators.calls import call_concurrent
-from inflight.operators.sinks import append_batch, is_directory, path_exists
+from inflight.operators.sinks import append_batch, is_directory, path_exists, read_output
 from inflight.plans.common import call_tasks, endpoints_table, source_tag
 from inflight.plans.requests import url_key_sql
 from inflight.session import table_path
@@ -72,6 +75,9 @@ FROM (SELECT url_key, arg_max({{'c': call_id, 'r': response, 'f': finished_at}},
 """
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream the files of table ``name`` with its declared schema, a few files per micro-batch.
 
@@ -91,14 +97,23 @@ def _folders(spark: SparkSession, job: str, base_dir: str, root: str | None) ->
 
 
 def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
     if query.exception() is not None:
         raise query.exception()
 
 
 def _without_redeliveries(df: DataFrame, key: str, time_col: str, delay: str) -> DataFrame:
-    """Drop rows repeating ``key`` within ``delay`` of event time (bounded state)."""
+    """Drop rows repeating ``key`` within ``delay`` of event time (bounded state).
+
+    Rows that arrive more than ``delay`` behind the latest are dropped too.
+    """
     return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])
 
 
@@ -120,7 +135,10 @@ def stream_enrich_requests(
     root: str | None = None,
 ) -> DataFrame:
     """Enrich requests as they arrive; redelivered rows are dropped, results
-    are appended to a file table with exactly-once output."""
+    are appended to a file table with exactly-once output.
+
+    Requests must arrive in the order of ``ingested_at``, give or take
+    ``redelivery_window``: that bounds the ids to remember."""
     output, checkpoint = _folders(spark, "enrich_requests", base_dir, root)
     requests = read_stream(spark, base_dir, "requests").select("request_id", "ingested_at", "url")
     fresh = _without_redeliveries(requests, "request_id", "ingested_at", redelivery_window)
@@ -139,7 +157,6 @@ def stream_late_requests(
     spark: SparkSession,
     base_dir: str,
     max_lag_s: int = 3600,
-    redelivery_window: str = "3 days",
     root: str | None = None,
 ) -> DataFrame:
     """Route late requests (or those without a submit time) to a side table.
@@ -149,8 +166,7 @@ def stream_late_requests(
     side table.
     """
     output, checkpoint = _folders(spark, "late_requests", base_dir, root)
-    requests = read_stream(spark, base_dir, "requests")
-    fresh = _without_redeliveries(requests, "request_id", "ingested_at", redelivery_window)
+    fresh = read_stream(spark, base_dir, "requests").dropDuplicates(["request_id"])
     lag_s = micros_between("submitted_at", "ingested_at") / F.lit(1e6)
     routed = fresh.withColumn(
         "reason",
@@ -188,7 +204,7 @@ def stream_call_metrics(
     window's end.
 
     The watermark on the start time keeps windows open for ``lateness``
-    after their end and then drops their state. In ``update`` mode windows
+    after their end, counted from their first call, and then drops their state. In ``update`` mode windows
     are written as they change and the current table takes each window's
     latest version, so a bounded input yields every window. In ``append``
     mode each window is written once, when the watermark closes it; windows
@@ -196,7 +212,7 @@ def stream_call_metrics(
     """
     output, checkpoint = _folders(spark, "call_metrics", base_dir, root)
     calls = read_stream(spark, base_dir, "call_log")
-    fresh = _without_redeliveries(calls, "call_id", "started_at", lateness)
+    fresh = _without_redeliveries(calls, "call_id", "started_at", f"{lateness} 1 minute")
     windowed = fresh.withColumn("w", F.window("started_at", "1 minute")).filter(
         F.col("logged_at") <= F.col("w.end") + F.expr(f"INTERVAL {lateness}")
     )
@@ -222,7 +238,6 @@ def stream_call_metrics(
 def stream_longest_call(
     spark: SparkSession,
     base_dir: str,
-    redelivery_window: str = "3 days",
     root: str | None = None,
 ) -> DataFrame:
     """Running calls, finished calls and longest call per endpoint.
@@ -232,8 +247,7 @@ def stream_longest_call(
     each endpoint's latest row.
     """
     output, checkpoint = _folders(spark, "longest_call", base_dir, root)
-    calls = read_stream(spark, base_dir, "call_log")
-    fresh = _without_redeliveries(calls, "call_id", "logged_at", redelivery_window)
+    fresh = read_stream(spark, base_dir, "call_log").dropDuplicates(["call_id"])
     agg = fresh.groupBy("endpoint_id").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count("finished_at").alias("n_finished"),
@@ -252,7 +266,6 @@ def stream_longest_call(
 def stream_cache_upsert(
     spark: SparkSession,
     base_dir: str,
-    redelivery_window: str = "3 days",
     root: str | None = None,
 ) -> DataFrame:
     """Keep a result cache current from the streaming call log, by url key.
@@ -261,12 +274,11 @@ def stream_cache_upsert(
     finish, then larger call_id) in its own epoch partition; replaying a
     batch rewrites that partition. The cache's current row per key is the
     maximum over all epochs, so late or out-of-order calls never replace a
-    newer answer.
+    newer answer, and copies of a call change nothing.
     """
     output, checkpoint = _folders(spark, "cache_upsert", base_dir, root)
     calls = read_stream(spark, base_dir, "call_log")
-    fresh = _without_redeliveries(calls, "call_id", "logged_at", redelivery_window)
-    ok = fresh.filter(is_success() & url_is_valid("url")).withColumn("url_key", url_key("url"))
+    ok = calls.filter(is_success() & url_is_valid("url")).withColumn("url_key", url_key("url"))
 
     def write(batch: DataFrame, epoch: int) -> None:
         best = batch.groupBy("url_key").agg(
@@ -299,7 +311,6 @@ def stream_enrich_cached(
     service: Callable[[str], str] = md5_lookup,
     max_workers: int = 100,
     n_tasks: int | None = None,
-    redelivery_window: str = "3 days",
     root: str | None = None,
 ) -> DataFrame:
     """Enrich streaming requests from the cache, calling the service on misses
@@ -318,15 +329,14 @@ def stream_enrich_cached(
     requests = read_stream(spark, base_dir, "requests").select(
         "request_id", "endpoint_id", "ingested_at", "url"
     )
-    fresh = _without_redeliveries(requests, "request_id", "ingested_at", redelivery_window)
+    fresh = requests.dropDuplicates(["request_id"])
     stored_cache = read_table(spark, base_dir, "result_cache").select("url", "endpoint_id", "status", "result", "fetched_at")
     ttl = endpoints_table(spark, base_dir, "endpoint_id", "cache_ttl_s")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        cache = stored_cache
-        if path_exists(spark, learned_path):
-            learned = spark.read.parquet(learned_path).filter(F.col("epoch").cast("long") < epoch)
-            cache = cache.unionByName(learned.select(*stored_cache.columns))
+        schema = "url string, endpoint_id int, status int, result string, fetched_at timestamp, epoch string"
+        learned = read_output(spark, learned_path, schema).filter(F.col("epoch").cast("long") < epoch)
+        cache = stored_cache.unionByName(learned.select(*stored_cache.columns))
         matched = fresh_matches(batch, cache, ttl, only_request_keys=True).checkpoint()
         hits = matched.filter(F.col("hit")).select(
             "request_id", F.col("cached_result").alias("result"), F.lit(True).alias("from_cache")
@@ -345,9 +355,7 @@ def stream_enrich_cached(
         append_batch(new_rows, learned_path, "epoch", epoch)
 
     _run(fresh.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, answers_path):
-        return spark.createDataFrame([], "request_id bigint, result string, from_cache boolean")
-    stored = spark.read.parquet(answers_path)
+    stored = read_output(spark, answers_path, "request_id bigint, result string, from_cache boolean, epoch string")
     latest = Window.partitionBy("request_id").orderBy(F.col("epoch").cast("long").desc())
     return (
         stored.withColumn("__n", F.row_number().over(latest))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import assert_matches_sql, rows_of
 from inflight.streaming import jobs
@@ -193,3 +195,64 @@ def test_cached_stream_restart_changes_nothing(spark, small_dir, tmp_path):
     first = rows_of(jobs.stream_enrich_cached(spark, base, root=root).collect())
     again = rows_of(jobs.stream_enrich_cached(spark, base, root=root).collect())
     assert again == first
+
+
+def _arrivals(small_dir: str, base: str, name: str, order: str, arrival: list[int]) -> None:
+    """Write ``name`` as one file per entry of ``arrival``, delivered in that order."""
+    _split(small_dir, base, name, order, len(arrival))
+    folder = os.path.join(base, f"{name}.parquet")
+    for place, part in enumerate(arrival):
+        os.utime(os.path.join(folder, f"part-{part:03d}.parquet"), (1_700_000_000 + place,) * 2)
+
+
+@pytest.mark.parametrize("arrival", [[0, 1, 2, 3], [3, 2, 1, 0], [2, 0, 3, 1]])
+def test_results_do_not_depend_on_the_order_of_files(spark, small_dir, tmp_path, arrival):
+    base = str(tmp_path / "in")
+    _arrivals(small_dir, base, "call_log", "logged_at", arrival)
+    _arrivals(small_dir, base, "requests", "ingested_at", arrival)
+    _with_views(base, small_dir)
+    for job, sql in (
+        (jobs.stream_longest_call, jobs.STREAM_LONGEST_CALL_SQL),
+        (jobs.stream_cache_upsert, jobs.STREAM_CACHE_UPSERT_SQL),
+        (jobs.stream_late_requests, jobs.STREAM_LATE_SQL),
+    ):
+        assert_matches_sql(job(spark, base, root=str(tmp_path / job.__name__)), sql, small_dir)
+    enriched = jobs.stream_enrich_cached(spark, base, root=str(tmp_path / "cached"))
+    ids = {r[0] for r in pq.read_table(os.path.join(small_dir, "requests.parquet"), columns=["request_id"]).to_pandas().itertuples(index=False)}
+    assert sorted(r.request_id for r in enriched.collect()) == sorted(ids)
+
+
+def test_call_logged_at_the_limit_counts(spark, tmp_path):
+    """A call that starts early in its minute may be logged until 10 minutes after the minute's end."""
+    from inflight.sources.tables import CALL_LOG
+
+    at = lambda text: dt.datetime.fromisoformat(f"2026-03-02T{text}+00:00")
+    calls = [(1, "10:00:20", "10:00:30"), (2, "10:10:40", "10:10:45"), (3, "10:00:10", "10:10:50"), (4, "10:00:15", "10:11:10")]
+    folder = tmp_path / "in" / "call_log.parquet"
+    for place, (call_id, started, logged) in enumerate(calls):
+        row = {f.name: None for f in CALL_LOG} | {"call_id": call_id, "endpoint_id": 1, "started_at": at(started), "logged_at": at(logged)}
+        part = str(tmp_path / f"part{place}")
+        spark.createDataFrame([tuple(row.values())], CALL_LOG).coalesce(1).write.parquet(part)
+        folder.mkdir(parents=True, exist_ok=True)
+        (file,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        shutil.copy(os.path.join(part, file), folder / f"{place}.parquet")
+        os.utime(folder / f"{place}.parquet", (1_700_000_000 + place,) * 2)
+    out = jobs.stream_call_metrics(spark, str(tmp_path / "in"), root=str(tmp_path / "job")).collect()
+    assert {r.window_start.minute: r.n_calls for r in out} == {0: 2, 10: 1}
+
+
+def test_cached_enrichment_starts_with_a_batch_without_calls(spark, small_dir, tmp_path):
+    import pyarrow as pa
+
+    base = str(tmp_path / "in")
+    _split(small_dir, base, "requests", "ingested_at", 1)
+    _with_views(base, small_dir)
+    table = pq.read_table(os.path.join(base, "requests.parquet", "part-000.parquet"))
+    url = table.schema.get_field_index("url")
+    first = table.slice(0, 5).set_column(url, "url", pa.nulls(5, table.schema.field(url).type))
+    folder = os.path.join(base, "requests.parquet")
+    pq.write_table(first, os.path.join(folder, "part-000.parquet"))
+    pq.write_table(table.slice(5), os.path.join(folder, "part-001.parquet"))
+    os.utime(os.path.join(folder, "part-000.parquet"), (1_700_000_000,) * 2)
+    out = jobs.stream_enrich_cached(spark, base, root=str(tmp_path / "job"))
+    assert out.count() == len(set(table["request_id"].to_pylist()))
