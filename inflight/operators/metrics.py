@@ -2,14 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from inflight.operators.calls import ship_library
 
 
 def longest_call(df: DataFrame, col: str, output: str = "longest_time") -> DataFrame:
@@ -27,51 +21,17 @@ def batch_profile(
     n_partitions: int,
     batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Rows and call batches each task receives, measured on the real layout.
+    """Rows and call batches that each task receives once rows are placed with
+    ``repartitionById(n_partitions, partition_id)``.
 
-    Rows are placed with ``repartitionById(n_partitions, partition_id)``, and
-    each task cuts its stream of rows into batches of exactly ``batch_rows``
-    (the last may be shorter), as a call function would receive them. The
-    tasks report one small row per batch; the result has one row per task
-    with rows: ``partition_id, n_rows, n_batches, max_batch``.
+    A task cuts its rows into batches of exactly ``batch_rows`` (the last may be
+    shorter). Counting the ids tells all that without moving a row: one row per
+    task with rows, ``partition_id, n_rows, n_batches, max_batch``.
     """
-    ship_library()
-    placed = df.select(partition_id.cast("int").alias("partition_id")).repartitionById(
-        n_partitions, F.col("partition_id")
-    )
-    schema = T.StructType(
-        [T.StructField("partition_id", T.IntegerType()), T.StructField("size", T.LongType())]
-    )
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        sizes: list[int] = []
-        filled = 0
-        for b in batches:
-            remaining = b.num_rows
-            while remaining:
-                take = min(batch_rows - filled, remaining)
-                filled += take
-                remaining -= take
-                if filled == batch_rows:
-                    sizes.append(filled)
-                    filled = 0
-        if filled:
-            sizes.append(filled)
-        if sizes:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([pid] * len(sizes), type=pa.int32()), pa.array(sizes, type=pa.int64())],
-                schema=pa.schema([("partition_id", pa.int32()), ("size", pa.int64())]),
-            )
-
-    return (
-        placed.mapInArrow(measure, schema)
-        .groupBy("partition_id")
-        .agg(
-            F.sum("size").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_batches"),
-            F.max("size").alias("max_batch"),
-        )
+    task = F.coalesce(F.pmod(partition_id.cast("int"), F.lit(n_partitions)), F.lit(0)).alias("partition_id")
+    size = F.count(F.lit(1))
+    return df.groupBy(task).agg(
+        size.alias("n_rows"),
+        F.ceil(size / batch_rows).cast("long").alias("n_batches"),
+        F.least(size, F.lit(batch_rows).cast("long")).alias("max_batch"),
     )

@@ -8,8 +8,8 @@ keeps ``max_workers`` calls in flight while the task keeps reading input.
 :func:`ordered_calls` is the only concurrency machinery in the library. It
 
 - keeps at most ``max_workers`` calls in flight (the pool size),
-- bounds the calls queued ahead of the oldest unfinished batch, so memory
-  stays flat however large the partition,
+- reads at most one batch beyond the oldest unfinished one once more than
+  ``max_queued`` calls wait, so memory stays flat however large the partition,
 - overlaps consecutive batches, so a slow call at the end of one batch does
   not idle the pool,
 - returns each batch's results in input order, by position, so duplicated
@@ -107,28 +107,30 @@ def ordered_calls(
             raise errors[0]
         return batch.results
 
-    pending: deque[_Batch] = deque()
+    pending: deque[tuple[_Batch, int]] = deque()
     queued = 0
     try:
         for args in batches:
             batch = _Batch(args)
+            calls = batch.remaining  # before any worker counts it down
             for i, a in enumerate(args):
                 if a is not None:
                     work.put((batch, i))
-            while len(threads) < min(max_workers, queued + batch.remaining):
+            while len(threads) < min(max_workers, queued + calls):
                 t = threading.Thread(target=worker, name="inflight-call", daemon=True)
                 t.start()
                 threads.append(t)
-            pending.append(batch)
-            queued += batch.remaining
-            while pending and (queued > limit or pending[0].done.is_set()):
-                head = pending.popleft()
-                queued -= sum(a is not None for a in head.args)
+            pending.append((batch, calls))
+            queued += calls
+            # One batch beyond the oldest is always admitted, whatever its size.
+            while pending and ((len(pending) > 1 and queued > limit) or pending[0][0].done.is_set()):
+                head, calls = pending.popleft()
+                queued -= calls
                 yield wait(head)
             if errors:
                 raise errors[0]
         while pending:
-            yield wait(pending.popleft())
+            yield wait(pending.popleft()[0])
     finally:
         cancelled.set()
         for _ in threads:

@@ -55,6 +55,13 @@ def append_batch(df: DataFrame, path: str, batch_col: str, batch_id: int | str)
     )
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an output table that may not hold a file yet; ``schema`` includes its partition columns."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
