@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window
 
 from inflight.functions.calls import distinct_by, is_success, micros_between, utc_date
 from inflight.functions.service import CallFailed, flaky_lookup, md5_lookup, nominal_duration, slow
@@ -36,7 +35,7 @@ from inflight.operators.groups import (
     spread_exact,
     task_sizes,
 )
-from inflight.operators.sinks import append_batch, materialize, path_exists, write_partitioned
+from inflight.operators.sinks import append_batch, materialize, path_exists, read_output, write_partitioned
 from inflight.plans.common import (
     call_tasks,
     spread_requests,
@@ -160,10 +159,10 @@ def enrich_concurrent(
 
 
 def enrich_per_row(
-    spark: SparkSession, base_dir: str, service: Callable[[str], str] = md5_lookup
+    spark: SparkSession, base_dir: str, service: Callable[[str], str] = md5_lookup, n_tasks: int | None = None
 ) -> DataFrame:
-    """Baseline: ``service(url)`` for every request, one call at a time per task."""
-    work = distinct_requests(spark, base_dir, "url")
+    """Baseline: ``service(url)`` for every request, one call at a time in each of ``n_tasks`` tasks."""
+    work = spread_requests(spark, base_dir, n_tasks, "url")
     return call_per_row(work, service, "url", "result", "string")
 
 
@@ -171,10 +170,11 @@ def longest_call_job(
     spark: SparkSession,
     base_dir: str,
     duration: Callable[[int], int] = nominal_duration,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Call ``duration(request_id)`` per request, one at a time per task, and
-    report the longest single call as ``longest_time``."""
-    work = distinct_requests(spark, base_dir)
+    """Call ``duration(request_id)`` per request, one at a time in each of
+    ``n_tasks`` tasks, and report the longest single call as ``longest_time``."""
+    work = spread_requests(spark, base_dir, n_tasks)
     timed = call_per_row(work, duration, "request_id", "run_time", "int")
     return timed.agg(F.max("run_time").alias("longest_time"))
 
@@ -247,13 +247,12 @@ def preview_enrichment(
 ) -> DataFrame:
     """Dry run on the ``k`` smallest request ids, making at most ``k`` calls.
 
-    ``dense_rank() <= k`` lets Spark keep only the top k ids of every input
-    partition before the single exchange (a partial window group limit), so
-    the preview moves k rows per partition rather than the table.
+    The ids are chosen first, from the id column alone, as a sorted limit that
+    keeps ``k`` ids per partition; only their rows are then read in full.
     """
     rows = read_table(spark, base_dir, "requests").select("request_id", "url")
-    ranked = rows.withColumn("__rank", F.dense_rank().over(Window.orderBy("request_id")))
-    chosen = distinct_by(ranked.filter(F.col("__rank") <= k).drop("__rank"), "request_id")
+    first = rows.select("request_id").distinct().orderBy("request_id").limit(k)
+    chosen = distinct_by(rows.join(first, "request_id", "left_semi"), "request_id")
     return call_concurrent(chosen.coalesce(1), service, "url", "result", "string", max_workers)
 
 
@@ -330,11 +329,15 @@ def enrich_daily_partitions(
 
     A rerun replaces exactly the dates in its input (dynamic partition
     overwrite) and keeps other dates; the returned DataFrame reads the stored
-    table, so it makes no calls.
+    table, so it makes no calls. Each task gets a range of dates and ids, so it
+    writes few files; copies of a request fall into the same range and are
+    dropped there.
     """
-    work = spread_requests(spark, base_dir, n_tasks, "ingested_at", "url").select(
+    requests = read_table(spark, base_dir, "requests").select(
         "request_id", utc_date("ingested_at").alias("ingest_date"), "url"
     )
+    key = ["ingest_date", "request_id"]
+    work = requests.repartitionByRange(call_tasks(spark, n_tasks), *key).dropDuplicates(key)
     called = call_concurrent(work, service, "url", "result", "string", max_workers)
     path = output_path or table_path(spark, f"daily_enrichment/{source_tag(base_dir)}")
     stored = write_partitioned(called, path, ["ingest_date"])
@@ -370,16 +373,17 @@ def resume_enrichment(
         .select("request_id", F.col("__latest.response").alias("__logged"), F.lit(True).alias("__in_log"))
     )
     store = store_path or table_path(spark, f"resumed_answers/{source_tag(base_dir)}")
+    answers = "request_id bigint, result string, run_chunk string"
     todo = requests.filter(F.col("url").isNotNull()).join(logged, "request_id", "left_anti")
     if path_exists(spark, store):
-        todo = todo.join(spark.read.parquet(store).select("request_id"), "request_id", "left_anti")
+        todo = todo.join(read_output(spark, store, answers).select("request_id"), "request_id", "left_anti")
     todo = todo.withColumn("__chunk", F.pmod(F.xxhash64("request_id"), F.lit(n_chunks))).checkpoint()
     for chunk in range(n_chunks):
         part = spread(todo.filter(F.col("__chunk") == chunk).drop("__chunk"), call_tasks(spark, n_tasks))
         called = call_concurrent(part, service, "url", "result", "string", max_workers)
         append_batch(called.select("request_id", "result"), store, "run_chunk", f"{chunk}-{_run_id()}")
     stored = distinct_by(
-        spark.read.parquet(store).select(
+        read_output(spark, store, answers).select(
             "request_id", F.col("result").alias("__called"), F.lit(True).alias("__in_store")
         ),
         "request_id",

@@ -84,8 +84,8 @@ def page_groups(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 def longest_page_call(
     spark: SparkSession, base_dir: str, duration: Callable[[int], int] = nominal_duration
 ) -> DataFrame:
-    """Call ``duration(page_id)`` one page at a time per task; report the longest."""
-    timed = call_per_row(_pages(spark, base_dir), duration, "page_id", "run_time", "int")
+    """Call ``duration(page_id)`` one page at a time in each of many tasks; report the longest."""
+    timed = call_per_row(spread(_pages(spark, base_dir), call_tasks(spark, None)), duration, "page_id", "run_time", "int")
     return longest_call(timed, "run_time")
 
 
@@ -98,7 +98,8 @@ def page_durations_per_row(
     spark: SparkSession, base_dir: str, duration: Callable[[int], int] = nominal_duration
 ) -> DataFrame:
     """Baseline: a nominal duration per page, one call at a time per task."""
-    return call_per_row(_pages(spark, base_dir), duration, "page_id", "run_time", "int").select(
+    pages = spread(_pages(spark, base_dir), call_tasks(spark, None))
+    return call_per_row(pages, duration, "page_id", "run_time", "int").select(
         "page_id", "run_time"
     )
 

@@ -148,7 +148,7 @@ def failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
         .filter(F.col("finished_at").isNotNull())
         .withColumn("label", (~is_success()).cast("double"))
         .withColumn("hour_s", F.col("hour").cast("string"))
-        .withColumn("attempt_s", F.least(F.col("attempt"), F.lit(5.0)).cast("string"))
+        .withColumn("attempt_s", F.col("attempt").cast("string"))
     )
     stages = _indexers() + [
         StringIndexer(inputCol="hour_s", outputCol="hour_ix", handleInvalid="keep"),
