@@ -44,3 +44,29 @@ def flaky_lookup(request_id: int, url: str, attempt: int) -> str:
     if request_id % 7 >= attempt + 3:
         raise CallFailed(f"request {request_id} attempt {attempt} failed")
     return md5_lookup(url)
+
+
+def paged_lookup(url_or_cursor: str) -> tuple[str, str | None]:
+    """Stand-in that answers in pages: the answer and the next page's cursor, if any.
+
+    The answer is the MD5 of the input and also the cursor; the last page's starts with 0 to 3.
+    """
+    answer = md5_lookup(url_or_cursor)
+    return answer, None if answer[0] in "0123" else answer
+
+
+def bulk_lookup(urls: list[str]) -> list[str]:
+    """Stand-in that answers many URLs in one call, in their order."""
+    return [md5_lookup(url) for url in urls]
+
+
+def customer_service(name: str) -> Callable[[str], str]:
+    """Stand-in for the customer service of that name; it always fails for answers starting with 0."""
+
+    def call(customer: str) -> str:
+        answer = md5_lookup(f"{name}:{customer}")
+        if answer[0] == "0":
+            raise CallFailed(f"{name} has no answer")
+        return answer
+
+    return call

@@ -91,6 +91,27 @@ RUNS = T.StructType(
     ]
 )
 
+PRICE_LIST = T.StructType(
+    [
+        T.StructField("price_id", T.LongType()),
+        T.StructField("endpoint_id", T.LongType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("charged_on", T.StringType()),
+        T.StructField("price_micros", T.LongType()),
+        T.StructField("currency", T.StringType()),
+    ]
+)
+
+CUSTOMER = T.StructType(
+    [
+        T.StructField("c_custkey", T.LongType()),
+        T.StructField("c_name", T.StringType()),
+        T.StructField("c_nationkey", T.IntegerType()),
+        T.StructField("c_acctbal", T.DoubleType()),
+        T.StructField("c_mktsegment", T.StringType()),
+    ]
+)
+
 PAGES = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -116,6 +137,8 @@ SCHEMAS: Mapping[str, T.StructType] = {
     "call_log": CALL_LOG,
     "result_cache": RESULT_CACHE,
     "runs": RUNS,
+    "price_list": PRICE_LIST,
+    "customer": CUSTOMER,
     "pages": PAGES,
     "events": EVENTS,
 }

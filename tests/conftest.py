@@ -17,7 +17,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["requests", "endpoints", "call_log", "result_cache", "runs", "pages", "events"]
+TABLES = ["requests", "endpoints", "call_log", "result_cache", "runs", "pages", "events", "price_list", "customer"]
 
 
 def data_root() -> str:

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import assert_matches_sql, data_root
-from inflight.plans import cache, calllog, enrichment, lookups, requests
+from inflight.plans import answers, cache, calllog, enrichment, lookups, operations, requests
 
 JOBS = [
     (enrichment.enrich_concurrent, enrichment.ENRICH_SQL),
@@ -59,6 +59,13 @@ JOBS = [
     (cache.refresh_stale_cache, cache.REFRESH_SQL),
     (cache.result_history, cache.RESULT_HISTORY_SQL),
     (cache.result_drift, cache.RESULT_DRIFT_SQL),
+    (operations.run_restart_overlap, operations.RUN_RESTART_OVERLAP_SQL),
+    (operations.usage_cost, operations.USAGE_COST_SQL),
+    (operations.latency_by_concurrency, operations.LATENCY_BY_CONCURRENCY_SQL),
+    (operations.fair_call_schedule, operations.FAIR_CALL_SCHEDULE_SQL),
+    (operations.stale_answers_served, operations.STALE_ANSWERS_SERVED_SQL),
+    (answers.enrich_paginated, answers.PAGINATED_SQL),
+    (answers.enrich_from_services, answers.FROM_SERVICES_SQL),
     (lookups.materialized_page_lookups, lookups.MATERIALIZE_SQL),
     (lookups.spread_pages, lookups.SPREAD_SQL),
     (lookups.page_groups, lookups.ASSIGN_GROUPS_SQL),
