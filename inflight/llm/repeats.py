@@ -12,8 +12,9 @@ soon as its windows are known to be all alike or all different:
 3. Only where surroundings differ, at the ends of shared passages, are windows
    compared one by one; one example of each surrounding is read again for that.
 
-Groups are counted with partial aggregation, so a passage found in a third of all
-documents needs no task of its own. Windows are compared by 64-bit fingerprints.
+Groups are counted with partial aggregation and the most frequent ones are looked up
+by broadcast, so a passage found in a third of all documents needs no task of its own.
+Windows are compared by 64-bit fingerprints.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 from inflight.llm.fingerprints import BYTE_VALUES, Spans, anchored_runs, flat_text, word_hashes
 from inflight.llm.texts import Scratch, map_texts
 
+# A key is frequent if it holds more than one in so many rows; there are fewer such keys than that.
+FREQUENT = 1000
+
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -49,6 +53,18 @@ def with_key(docs: DataFrame) -> DataFrame:
     )
 
 
+def look_up(rows: DataFrame, facts: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Join ``rows`` with what is known of their keys, without sending a frequent key to one task.
+
+    ``facts`` has one row per key and ``times``, the rows that hold it among ``n_rows``.
+    Frequent keys, fewer than ``FREQUENT`` of them, are broadcast; the others are shuffled.
+    """
+    frequent = F.col("times") * FREQUENT > n_rows
+    few = facts.where(frequent).drop("times")
+    others = rows.join(F.broadcast(few.select(key)), key, "left_anti").join(facts.where(~frequent).drop("times"), key)
+    return rows.join(F.broadcast(few), key).unionByName(others)
+
+
 def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
     """``doc`` and ``spans``, the stretches of symbols covered by repeated windows.
 
@@ -66,25 +82,29 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
 
     key = "doc struct<id: long, hash: long>"
     runs = scratch.store(map_texts(docs.select("doc", "text"), find_runs, f"{key}, first int, last int, anchor long, label long"), "runs")
-    repeated = (
+    repeated = scratch.store(
         runs.groupBy("anchor")
         .agg(F.count("*").alias("times"), (F.min("label") != F.max("label")).alias("differs"))
-        .where("times > 1")
-        .drop("times")
+        .where("times > 1"),
+        "repeated-anchors",
     )
-    runs = scratch.store(runs.join(repeated, "anchor").drop("anchor"), "repeated-runs")
+    n_runs = runs.count()
+    runs = scratch.store(look_up(runs, repeated, "anchor", n_runs).drop("anchor"), "repeated-runs")
     scratch.free("runs")
+    scratch.free("repeated-anchors")
 
     # One example of each surrounding, read again window by window.
-    examples = (
+    surroundings = scratch.store(
         runs.where("differs")
         .groupBy("label")
         .agg(
             F.count("*").alias("times"), F.first("doc.id").alias("id"), F.first("doc.hash").alias("hash"),
             F.first("first").alias("first"), F.first("last").alias("last"),
-        )
-        .groupBy(F.struct("id", "hash").alias("doc"))
-        .agg(F.collect_list(F.struct("label", "times", "first", "last")).alias("runs"))
+        ),
+        "surroundings",
+    )
+    examples = surroundings.groupBy(F.struct("id", "hash").alias("doc")).agg(
+        F.collect_list(F.struct("label", "times", "first", "last")).alias("runs")
     )
 
     def list_windows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -110,8 +130,8 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
         "covered",
     )
     scratch.free("windows")
-    several = runs.where("differs").groupBy("label").agg(F.count("*").alias("times")).where("times > 1").select("label")
-    whole = runs.where("NOT differs").unionByName(runs.where("differs").join(several, "label")).select(
+    several = surroundings.where("times > 1").select("label", "times")
+    whole = runs.where("NOT differs").unionByName(look_up(runs.where("differs"), several, "label", n_runs)).select(
         "doc", "first", (F.col("last") + window).alias("end")
     )
     partly = runs.where("differs").join(covered, "label").select(
