@@ -31,6 +31,9 @@ from pyspark.sql import types as T
 from inflight.operators.calls import ship_library
 from inflight.operators.ordering import with_ordinal
 
+# (item, group) pairs that one step of the search holds in memory.
+SEARCH_PAIRS = 1_000_000
+
 
 def _counts_upto(level: np.ndarray, totals: np.ndarray, w: int) -> np.ndarray:
     """Pairs with value <= level, for each level (vectorized over levels)."""
@@ -54,11 +57,28 @@ def _level(need: np.ndarray, totals: np.ndarray, w: int) -> np.ndarray:
 
 
 def assign_in_block(ranks: np.ndarray, totals: np.ndarray, w: int) -> np.ndarray:
-    """Group of each item rank (0-based) within a block of cost ``w``."""
+    """Group of each item rank (0-based) within a block of cost ``w``.
+
+    Once every group has caught up with the fullest one, the groups take turns
+    in a fixed order. Only the items before that are placed by search, a
+    bounded number of (item, group) pairs at a time.
+    """
     totals = np.asarray(totals, dtype=np.int64)
     ranks = np.asarray(ranks, dtype=np.int64)
     if w <= 0:
         return np.full(len(ranks), int(np.argmin(totals)), dtype=np.int64)
+    behind = -((totals - totals.max()) // w)
+    turns = np.argsort(totals + behind * w, kind="stable")
+    groups = turns[(ranks - behind.sum()) % len(totals)]
+    early = np.flatnonzero(ranks < behind.sum())
+    step = max(1, SEARCH_PAIRS // len(totals))
+    for some in (early[i : i + step] for i in range(0, len(early), step)):
+        groups[some] = _search(ranks[some], totals, w)
+    return groups
+
+
+def _search(ranks: np.ndarray, totals: np.ndarray, w: int) -> np.ndarray:
+    """Groups of the given ranks by bisection on the value level."""
     level = _level(ranks + 1, totals, w)
     nth = ranks - _counts_upto(level - 1, totals, w)
     diff = level[:, None] - totals[None, :]

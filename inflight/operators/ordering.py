@@ -174,31 +174,9 @@ def with_prefix(
     return s.mapInArrow(scan, schema)
 
 
-def _not_distinct(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """Element-wise null-safe equality of two equal-length Arrow arrays."""
-    import pyarrow.compute as pc
-
-    both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-    eq = pc.fill_null(pc.equal(a, b), False)
-    return np.asarray(pc.or_(eq, both_null).to_numpy(zero_copy_only=False), dtype=bool)
-
-
-def _changes(columns: list[pa.Array], carry: list | None, types: list[pa.DataType]) -> np.ndarray:
-    """True where a row differs from the row before it (the carry for row 0)."""
-    n = len(columns[0])
-    changed = np.zeros(n, dtype=bool)
-    for i, col in enumerate(columns):
-        if carry is None:
-            prev_first = None
-        else:
-            prev_first = pa.array([carry[i]], type=types[i])
-        if n > 1:
-            changed[1:] |= ~_not_distinct(col.slice(1), col.slice(0, n - 1))
-        if n and prev_first is not None:
-            changed[0] |= not _not_distinct(col.slice(0, 1), prev_first)[0]
-    if n and carry is None:
-        changed[0] = True
-    return changed
+def _fingerprint(cols: Sequence[str]) -> Column:
+    """64-bit hash of a row's values in ``cols``, in which null differs from every value."""
+    return F.xxhash64(*[part for c in cols for part in (F.col(c).isNull(), F.col(c))])
 
 
 def number_runs(
@@ -215,111 +193,74 @@ def number_runs(
     Rows are ordered by ``key_cols`` then ``order_cols``; a run is a maximal
     stretch of consecutive rows of one key with null-safe equal values. The
     rows are range partitioned on the whole order, so one key can span many
-    tasks. Three light passes over the checkpointed order share, through
-    per-partition summaries of one row each, the previous partition's last
-    row and the run count the partition's first key brings along. With
-    ``distinct``, rows repeating the whole ordering key are dropped inside
-    the range exchange.
+    tasks. Keys and values are compared by 64-bit fingerprints, so that what
+    tasks learn of their neighbours is a few numbers each, however long the
+    values are. With ``distinct``, rows repeating the whole ordering key are
+    dropped inside the range exchange.
     """
     ship_library()
     keys, values = list(key_cols), list(value_cols)
-    s = sort_checkpointed(df, keys + list(order_cols), partitions, distinct)
+    marked = df.withColumn("__key", _fingerprint(keys)).withColumn("__row", _fingerprint(keys + values))
+    s = sort_checkpointed(marked, keys + list(order_cols), partitions, distinct)
     n_parts = s.rdd.getNumPartitions()
-    watched = keys + values
 
-    def _cols(b: pa.RecordBatch, names: list[str]) -> list[pa.Array]:
-        return [b.column(b.schema.get_field_index(c)) for c in names]
-
-    # Pass 1: the last (key, values) row of every partition, as Arrow IPC
-    # bytes so that every type (timestamps included) comes back exactly.
-    last_schema = T.StructType(
-        [T.StructField("__p", T.IntegerType()), T.StructField("__row", T.BinaryType())]
-    )
-
-    def last_rows(batches):
+    def scan(batches, last, runs):
+        """Yield (batch, run numbers, key starts), going on from the row and run before."""
+        for b in batches:
+            if not b.num_rows:
+                continue
+            marks = np.column_stack([b.column(c).to_numpy() for c in ("__key", "__row")])
+            before = np.vstack([marks[:1] if last is None else [last], marks[:-1]])
+            new_key, new_run = (marks != before).T
+            if last is None:
+                new_key[0] = new_run[0] = True
+            started = np.cumsum(new_key | new_run)
+            # Runs started before the current key's first row do not count for it.
+            key_start = np.maximum.accumulate(np.where(new_key, np.arange(b.num_rows), -1))
+            earlier = np.where(key_start >= 0, started[key_start] - 1, -runs)
+            numbers = started - earlier
+            last, runs = marks[-1], int(numbers[-1])
+            yield b, numbers, new_key
+
+    def last_marks(batches):
         last = None
         for b in batches:
             if b.num_rows:
-                last = b.slice(b.num_rows - 1, 1).select(watched)
+                last = b.slice(b.num_rows - 1)
         if last is not None:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, last.schema) as writer:
-                writer.write_batch(last)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], type=pa.int32()),
-                 pa.array([sink.getvalue().to_pybytes()], type=pa.binary())],
-                names=["__p", "__row"],
-            )
-
-    def _decode(blob: bytes) -> list:
-        table = pa.ipc.open_stream(pa.py_buffer(blob)).read_all()
-        return [table.column(c)[0].as_py() for c in watched]
+            task = pa.array([TaskContext.get().partitionId()], pa.int32())
+            yield pa.RecordBatch.from_arrays([task, *last.columns], names=["task", "key", "row"])
 
-    lasts = {r["__p"]: _decode(bytes(r["__row"])) for r in s.mapInArrow(last_rows, last_schema).collect()}
-    prev_last: list = []
-    current = None
+    marks = s.select("__key", "__row").mapInArrow(last_marks, "task int, key long, row long").collect()
+    own = {r["task"]: (r["key"], r["row"]) for r in marks}
+    before: list[tuple[int, int] | None] = [None]
     for p in range(n_parts):
-        prev_last.append(current)
-        if p in lasts:
-            current = lasts[p]
-
-    # Pass 2: per partition, the run number of its last row as if no runs came
-    # before it, and whether it only continues the previous partition's key.
-    count_schema = T.StructType(
-        [
-            T.StructField("__p", T.IntegerType()),
-            T.StructField("__starts", T.LongType()),
-            T.StructField("__whole", T.BooleanType()),
-        ]
-    )
-
-    def scan_batches(batches, carry_row, carry_runs):
-        """Yield (batch, runs) with run numbers, carrying state across batches."""
-        row, runs = carry_row, carry_runs
-        for b in batches:
-            if not b.num_rows:
-                continue
-            cols = _cols(b, watched)
-            types = [c.type for c in cols]
-            key_change = _changes(cols[: len(keys)], None if row is None else row[: len(keys)], types[: len(keys)])
-            flags = key_change | _changes(cols, row, types)
-            c = np.cumsum(flags)
-            c0 = np.concatenate([[0], c])
-            idx = np.arange(b.num_rows)
-            seg = np.maximum.accumulate(np.where(key_change, idx, -1))
-            base = np.where(seg >= 0, c0[np.maximum(seg, 0)], -runs)
-            out = c - base
-            row = [col[-1].as_py() for col in cols]
-            runs = int(out[-1])
-            yield b, out, key_change
-
-    def partition_counts(batches):
-        pid = TaskContext.get().partitionId()
-        last_run, whole = 0, True
-        for _, out, key_change in scan_batches(batches, prev_last[pid], 0):
-            whole = whole and not key_change.any()
-            last_run = int(out[-1])
+        before.append(own.get(p, before[-1]))
+
+    def last_runs(batches):
+        task = TaskContext.get().partitionId()
+        last_run, one_key = 0, True
+        for _, numbers, new_key in scan(batches, before[task], 0):
+            one_key = one_key and not new_key.any()
+            last_run = int(numbers[-1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array([pid], type=pa.int32()), pa.array([last_run], type=pa.int64()), pa.array([whole])],
-            names=["__p", "__starts", "__whole"],
+            [pa.array([task], pa.int32()), pa.array([last_run], pa.int64()), pa.array([one_key])],
+            names=["task", "run", "one_key"],
         )
 
-    counts = {r["__p"]: (r["__starts"], r["__whole"]) for r in s.mapInArrow(partition_counts, count_schema).collect()}
-    carry_runs: list[int] = []
-    running = 0
+    ends = s.select("__key", "__row").mapInArrow(last_runs, "task int, run long, one_key boolean").collect()
+    end = {r["task"]: (r["run"], r["one_key"]) for r in ends}
+    runs_before = [0]
     for p in range(n_parts):
-        carry_runs.append(running)
-        local, whole = counts.get(p, (0, True))
-        running = running + local if whole else local
+        run, one_key = end.get(p, (0, True))
+        runs_before.append(runs_before[-1] + run if one_key else run)
 
-    schema = T.StructType(list(s.schema.fields) + [T.StructField(name, T.LongType())])
+    schema = T.StructType([*s.schema.fields, T.StructField(name, T.LongType())])
+    names = schema.names
 
-    def final(batches):
-        pid = TaskContext.get().partitionId()
-        for b, out, _ in scan_batches(batches, prev_last[pid], carry_runs[pid]):
-            yield pa.RecordBatch.from_arrays(
-                list(b.columns) + [pa.array(out, type=pa.int64())],
-                schema=b.schema.append(pa.field(name, pa.int64())),
-            )
+    def number(batches):
+        task = TaskContext.get().partitionId()
+        for b, numbers, _ in scan(batches, before[task], runs_before[task]):
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(numbers, pa.int64())], names=names)
 
-    return s.mapInArrow(final, schema)
+    return s.mapInArrow(number, schema).drop("__key", "__row")

@@ -103,13 +103,11 @@ def test_increment_truncates(spark):
     assert got == [2, 3, 4, 5, 2, -1, None]
 
 
-def test_batch_context_fixture(spark):
-    letters = [chr(97 + i) for i in range(12)]
-    values = letters + [c + "1" for c in letters] + [c + "2" for c in letters]
-    df = records_source(spark, [(i, v) for i, v in enumerate(values)], "k int, v string")
+def test_batch_context_lists_the_whole_batch(spark):
+    df = records_source(spark, [(i, f"w{i}") for i in range(10)], "k int, v string")
     out = {r.k: r.v2 for r in batch_context(df, "v", 4, ["k"], "v2").collect()}
-    assert out[0] == "a_mutated a b c d"
-    assert out[35] == "l2_mutated i2 j2 k2 l2"
+    assert out[0] == "w0_mutated w0 w1 w2 w3"
+    assert out[9] == "w9_mutated w8 w9"
 
 
 def test_batch_context_nulls(spark):

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from inflight.operators.asof import asof_latest
-from inflight.operators.balance import balanced_groups, greedy_one_by_one
+from inflight.operators.balance import assign_in_block, balanced_groups, greedy_one_by_one
 from inflight.operators.groups import assign_groups, pack_groups, spread_exact, task_sizes
 from inflight.operators.ordering import number_runs, with_ordinal, with_prefix
 from inflight.sources.tables import records_source
@@ -93,13 +93,11 @@ def test_spread_exact_sizes_differ_by_at_most_one(spark):
 
 
 def test_assign_and_pack_groups(spark):
-    # Made-up work items: ids a..z with upper-case letters repeated four times.
-    items = [(chr(97 + i), chr(65 + i) * 4) for i in range(26)]
-    df = records_source(spark, items, "id string not null, url string not null")
-    packed = {r.group_id: [it.id for it in r.items] for r in pack_groups(df, 5, ["id"], ["id", "url"]).collect()}
-    assert packed == {
-        0: list("afkpuz"), 1: list("bglqv"), 2: list("chmrw"), 3: list("dinsx"), 4: list("ejoty")
-    }
+    # Made up for the test: 17 files, listed in reverse.
+    items = [(f"file-{i:02}", 100 - i) for i in reversed(range(17))]
+    df = records_source(spark, items, "id string not null, size int not null")
+    packed = {r.group_id: [it.id for it in r.items] for r in pack_groups(df, 5, ["id"], ["id", "size"]).collect()}
+    assert packed == {g: [f"file-{i:02}" for i in range(17) if i % 5 == g] for g in range(5)}
     few = assign_groups(df.limit(3), 5, ["id"]).select("group_id").distinct().count()
     assert few == 3
 
@@ -142,3 +140,16 @@ def test_distinct_ordinal_numbers_copies_once(spark):
     out = with_ordinal(df, ["k", "id"], partitions=5, distinct=True).collect()
     want = {row[0]: i + 1 for i, row in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
     assert len(out) == len(rows) and {r.id: r.ordinal for r in out} == want
+
+
+def test_equal_costs_take_turns_like_the_greedy():
+    rng = random.Random(8)
+    for _ in range(40):
+        n, w = rng.randint(1, 9), rng.randint(1, 50)
+        start = [rng.randint(0, 400) for _ in range(n)]
+        totals, want = list(start), []
+        for _ in range(150):
+            g = min(range(n), key=lambda x: (totals[x], x))
+            want.append(g)
+            totals[g] += w
+        assert assign_in_block(range(150), start, w).tolist() == want
