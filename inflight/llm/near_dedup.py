@@ -104,23 +104,24 @@ def estimated_similarity(one: np.ndarray, n_one: int, others: np.ndarray, n_othe
 
 def links_among(
     ids: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], order: np.ndarray, percent: int,
-    ask: np.ndarray | None = None,
+    ask: np.ndarray, known: np.ndarray,
 ) -> list[tuple[int, int]]:
     """Links that connect all documents of one part as far as similarity does.
 
-    The first document of ``order`` is compared with all others. What isn't
-    connected to it then is taken in turn and compared with all that it isn't
-    connected to itself. With ``ask``, only documents marked there are taken.
+    Documents marked in ``ask`` are taken in turn and compared with all that they
+    aren't connected to. If all may ask, those connected to the first one needn't:
+    whatever isn't connected to it asks them. Documents with equal ``known`` values
+    are connected from the start.
     """
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
     every = np.concatenate(sets)
-    group = np.arange(len(ids))
+    group = np.unique(known, return_inverse=True)[1]
     least = percent / 100 - 5 * np.sqrt(0.25 / sketches.shape[1])  # five standard errors below the limit
     found = []
-    order = order if ask is None else order[ask[order]]
-    for i in order:
-        if i != order[0] and group[i] == group[order[0]]:
+    all_ask = ask.all()
+    for i in order[ask[order]]:
+        if all_ask and i != order[0] and group[i] == group[order[0]]:
             continue
         others = np.flatnonzero(
             (group != group[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
@@ -223,7 +224,8 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
     seats = family.where("doc_id <> hub").unionByName(
         family.where("doc_id = hub").select("hub", "doc_id", "parts", every_part.alias("part"))
     )
-    links = _compare(seats.withColumn("visit", F.lit(0)).withColumn("asks", F.lit(True)), texts, shingle, percent)
+    seats = seats.withColumns({"visit": F.lit(0), "asks": F.lit(True), "component": F.col("doc_id")})
+    links = _compare(seats, texts, shingle, percent)
 
     # Then, in families of several parts, members not connected to the hub visit the other parts.
     wide = family.where("parts > 1").checkpoint()
@@ -234,12 +236,15 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
     of_hub = own.where("doc_id = hub").select("hub", F.col("component").alias("hub_component"))
     lone = own.join(of_hub, "hub").where("component <> hub_component").drop("hub_component").checkpoint()
     visits = lone.groupBy("hub").agg(F.max("parts").alias("visits"))
-    guests = lone.select("hub", "doc_id", every_part.alias("to"), "part", "parts")
+    guests = lone.select("hub", "doc_id", "component", every_part.alias("to"), "part")
     residents = own.join(visits, "hub").select(
-        "hub", "doc_id", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)).alias("visit")
+        "hub", "doc_id", "component", "part",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)).alias("visit"),
     )
     seats = residents.withColumn("asks", F.lit(False)).where("visit <> part").unionByName(
-        guests.where("to <> part").select("hub", "doc_id", F.col("to").alias("part"), F.col("part").alias("visit"), F.lit(True).alias("asks"))
+        guests.where("to <> part").select(
+            "hub", "doc_id", "component", F.col("to").alias("part"), F.col("part").alias("visit"), F.lit(True).alias("asks")
+        )
     )
     return links.unionByName(_compare(seats, texts, shingle, percent)).checkpoint()
 
@@ -252,10 +257,10 @@ def _compare(seats: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
         sets = list(shingle_sets(pa.array(rows["text"], pa.large_string()), shingle))
         ids = rows["doc_id"].to_numpy()
         order = np.lexsort((ids, ids != rows["hub"].to_numpy()))
-        found = links_among(ids, sketches, sets, order, percent, rows["asks"].to_numpy())
+        found = links_among(ids, sketches, sets, order, percent, rows["asks"].to_numpy(), rows["component"].to_numpy())
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    seated = seats.select("hub", "part", "visit", "doc_id", "asks").join(texts, "doc_id")
+    seated = seats.select("hub", "part", "visit", "doc_id", "asks", "component").join(texts, "doc_id")
     return seated.groupBy("hub", "part", "visit").applyInPandas(compare, "a long, b long").checkpoint()
 
 

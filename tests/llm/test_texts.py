@@ -97,6 +97,20 @@ def test_near_duplicates(docs, monkeypatch, shingle, part):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(table(docs), shingle, 80)
 
 
+def test_chain_of_near_duplicates_across_parts(spark, monkeypatch):
+    """Texts are similar to their neighbours only, and meet nowhere but at the first one, in two parts."""
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 200)
+    monkeypatch.setattr(near_dedup, "_BAND_FACTORS", np.zeros(near_dedup.BAND_SIZE, np.uint64))  # one bucket for all
+    parts = collections.defaultdict(list)
+    for r in spark.range(1, 50).selectExpr("id", "pmod(xxhash64(id), 2) AS part").collect():
+        parts[r.part].append(r.id)
+    chain = [0, parts[0][0], parts[1][1], parts[1][0]]
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(words[8 * n : 8 * n + 90])) for n, i in enumerate(chain)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(chain, 0)
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_dedup.near_duplicates(empty).collect() == []
 
