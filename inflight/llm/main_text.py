@@ -8,6 +8,11 @@ tree. The labelling with the smallest total cost is a minimum cut between conten
 and boilerplate, found by maximum flow. So a short line amid an article stays, and
 a wordy notice amid menus goes.
 
+Names often describe a layout ("has-sidebar") or a state ("comments-open") rather than
+what an element is. So names that the page's longest article bears, or anything around
+it, don't count against elements that are or hold articles. Comments and teasers that
+are articles themselves still go by the names of their own.
+
 The classifier is trained on pages that say what is what: text inside ``article`` or
 ``main`` against text inside ``nav``, ``footer`` and the like. Without such pages
 only structure counts.
@@ -21,8 +26,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +47,8 @@ INLINE = {
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements that can stand in a head; any other ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title", "head", "html"}
 # Elements that end an open element of the same group.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -58,22 +66,41 @@ class Block:
 
     __slots__ = ("text", "path", "evidence", "linked", "known")
 
-    def __init__(self, text: str, path: tuple[int, ...], evidence: float, linked: float, known: int | None):
-        self.text, self.path, self.evidence, self.linked, self.known = text, path, evidence, linked, known
+    def __init__(self, text: str, path: tuple[int, ...], linked: float):
+        self.text, self.path, self.linked = text, path, linked
+        self.evidence: float = 0.0
+        self.known: int | None = None
 
     def features(self) -> list[float]:
         words = self.text.split()
         return [1.0, math.log1p(len(words)) / 3, self.linked, float(self.text[-1] in ".!?\"'…"), float(self.text[0].isupper()), min(1.0, len(self.text) / len(words) / 12)]
 
 
+class Element(NamedTuple):
+    """One element: its tag's evidence, its names, and the numbers of the elements around it and its own."""
+
+    tag: str
+    evidence: float
+    names: list[str]
+    path: tuple[int, ...]
+
+    def weight(self, ignored: set[str]) -> float:
+        """Evidence of the tag and the names, without boilerplate names that are ``ignored``."""
+        against = {name for name in self.names if BOILERPLATE_NAME.search(name)}
+        content = any(CONTENT_NAME.search(name) for name in self.names if name not in against)
+        if against - ignored and not (content and self.tag == "article"):
+            return self.evidence - 12.0
+        return self.evidence + (3.0 if content else 0.0)
+
+
 class PageReader(HTMLParser):
     """Cuts a page into blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, float]] = [("", 0, 0.0)]
-        self._count = 0
+        self._open: list[tuple[str, int]] = [("", 0)]
+        self._elements = [Element("", 0.0, [], (0,))]
         self._parts: list[str] = []
         self._link = 0
 
@@ -81,12 +108,15 @@ class PageReader(HTMLParser):
         self.feed(re.sub(r"<[a-zA-Z/!?][^<>]*\Z", "", page))
         self.close()
         self._end_block()
+        self._weigh()
         return self.blocks
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close({"head"})
         if tag not in INLINE:
             self._end_block()
-            if any(t == "p" for t, _, _ in self._open):
+            if any(t == "p" for t, _ in self._open):
                 self._close({"p"})
             if tag in SIBLINGS:
                 self._close(SIBLINGS[tag], until={"ul", "ol", "dl", "table", "select"})
@@ -94,14 +124,19 @@ class PageReader(HTMLParser):
             self._parts.append(" ")
         if tag in VOID:
             return
-        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")).split()
         evidence = ELEMENTS.get(tag, 0.0)
-        if tag == "header" and any(t in ("article", "main") for t, _, _ in self._open):
+        if tag == "header" and any(t in ("article", "main") for t, _ in self._open):
             evidence = 0.0
-        if names and tag not in ("html", "body"):
-            evidence += -12.0 if BOILERPLATE_NAME.search(names) else 3.0 if CONTENT_NAME.search(names) else 0.0
-        self._count += 1
-        self._open.append((tag, self._count, evidence))
+        if tag == "article" and any(t == "article" for t, _ in self._open):
+            evidence = 0.0  # a comment, say: no more of an article than what it belongs to
+        number = len(self._elements)
+        self._open.append((tag, number))
+        if tag in INLINE:
+            self._elements.append(self._elements[0])
+        else:
+            path = tuple(n for t, n in self._open if t not in INLINE)
+            self._elements.append(Element(tag, evidence, [] if tag in ("html", "body") else names, path))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -117,21 +152,50 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not any(t in HIDDEN for t, _, _ in self._open):
+        if self._open[-1][0] == "head" and data.strip():
+            self._close({"head"})
+        if not any(t in HIDDEN for t, _ in self._open):
             self._parts.append(data)
-            if any(t == "a" for t, _, _ in self._open):
+            if any(t == "a" for t, _ in self._open):
                 self._link += len(data.strip())
 
     def _end_block(self):
         text = " ".join("".join(self._parts).split())
         if text:
-            around = [o for o in self._open if o[0] not in INLINE]
-            evidence = sum(e for _, _, e in around)
-            tags = {t for t, _, _ in around}
-            known = 0 if tags & {"nav", "footer", "aside", "form", "menu"} else 1 if tags & {"article", "main"} and evidence > 0 else None
-            self.blocks.append(Block(text, tuple(n for _, n, _ in around), evidence, min(1.0, self._link / len(text)), known))
+            path = tuple(n for t, n in self._open if t not in INLINE)
+            self.blocks.append(Block(text, path, min(1.0, self._link / len(text))))
         self._parts, self._link = [], 0
 
+    def _subject(self) -> int:
+        """The article with the most text, or ``main`` if it has more outside articles (0: neither)."""
+        sizes = Counter()
+        for block in self.blocks:
+            around = [self._elements[n] for n in block.path]
+            if any(e.evidence < 0 for e in around):
+                continue
+            tags = [e.tag for e in around]
+            if "article" in tags:
+                sizes[block.path[tags.index("article")]] += len(block.text)
+            elif "main" in tags:
+                at = tags.index("main")
+                if not any(e.weight(set()) < 0 for e in around[at + 1 :]):
+                    sizes[block.path[at]] += len(block.text)
+        return max(sizes, key=sizes.get, default=0)
+
+    def _weigh(self) -> None:
+        """Set the evidence of all blocks."""
+        subject = self._elements[self._subject()].path
+        ignored = {name for n in subject for name in self._elements[n].names}
+        holders = {n for e in self._elements if e.tag == "article" for n in e.path} | set(subject)
+        weights = [e.weight(ignored if n in holders else set()) for n, e in enumerate(self._elements)]
+        for block in self.blocks:
+            block.evidence = sum(weights[n] for n in block.path)
+            tags = {self._elements[n].tag for n in block.path}
+            if tags & {"nav", "footer", "aside", "form", "menu"}:
+                block.known = 0
+            elif tags & {"article", "main"} and block.evidence > 0:
+                block.known = 1
+
 
 def neighbours(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Pairs of blocks that should agree, and how much: by adjacency and by distance in the tree."""

@@ -268,6 +268,19 @@ def test_main_text(spark, small_dir):
     assert found == ["Title here\nFirst paragraph with bold text & more words in it, long enough.\nSecond one, é.", "", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article><div class='sidebar'><p>{}</p></div></div>",
+    "<article class='post comments-open'>{}</article><div class='comments'><article class='comment'><p>{}</p></article></div>",
+    "<div class='no-sidebar'><article class='comments-open'>{}<section class='comments'><article><p>{}</p></article></section></article></div>",
+    "<main class='with-sidebar'>{}<div class='related'><article><p>{}</p></article></div></main>",
+    "<html><head><title>Not this</title><meta charset='utf-8'><body><article>{}</article><nav>{}</nav></body></html>",
+    "<head><title>Not this</title><div><article>{}</article></div><footer>{}</footer>",
+])
+def test_main_text_among_layout_names(page):
+    text = "The first sentence of a long article, which goes on for a while. And here is the second one."
+    assert main_text.extract(page.format(f"<p>{text}</p>", "I liked this one."), np.zeros(6)) == text
+
+
 def test_minimum_cut():
     rng = random.Random(3)
     for _ in range(200):
