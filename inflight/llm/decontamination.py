@@ -23,7 +23,8 @@ given twice are reported twice.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inflight.llm.fingerprints import flat_text, mix, word_hashes
-from inflight.llm.texts import BENCHMARK, DOCUMENTS, per_text, read_texts
+from inflight.llm.texts import BENCHMARK, DOCUMENTS, map_texts, per_text, read_texts
+from inflight.session import ensure_workspace
 
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.6
@@ -81,19 +83,36 @@ class Item:
         return (float(covered[: self.answer].mean()) if self.answer else answer), answer
 
 
+class Statistics(NamedTuple):
+    """What scores depend on besides an item itself, over all items of a benchmark."""
+
+    n_items: int
+    n_words: int
+    longest: int
+    terms: np.ndarray  # in order; those of one index are enough
+    df: np.ndarray  # items that hold each term
+
+
 class BenchmarkIndex:
-    """Inverted index with block maxima, scaled so that 1 is each item's threshold."""
+    """Inverted index with block maxima, scaled so that 1 is each item's threshold.
 
-    def __init__(self, rows: Iterable[tuple[int, str]]):
+    ``overall`` describes the whole benchmark if ``rows`` are only a part of it.
+    """
+
+    def __init__(self, rows: Iterable[tuple[int, str]], overall: Statistics | None = None):
         rows = [(i, text) for i, text in rows if text]
         words, starts = _words(pa.array([text for _, text in rows], pa.string()))
         items = [Item(i, text, words[a:b]) for (i, text), a, b in zip(rows, starts, starts[1:]) if b - a >= MIN_WORDS]
         self.items = sorted(items, key=lambda item: len(item.words))
-        self.stride = max((len(item.words) for item in self.items), default=1)
         counted = [np.unique(item.words, return_counts=True) for item in self.items]
         self.terms, df = np.unique(np.concatenate([np.empty(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
-        rarity = np.log1p((len(items) - df + 0.5) / (df + 0.5))
-        mean = np.mean([len(item.words) for item in items]) if items else 1
+        if overall is None:
+            sizes = [len(item.words) for item in items]
+            overall = Statistics(len(items), sum(sizes), max(sizes, default=1), self.terms, df)
+        self.stride = overall.longest
+        df = overall.df[np.searchsorted(overall.terms, self.terms)]
+        rarity = np.log1p((overall.n_items - df + 0.5) / (df + 0.5))
+        mean = overall.n_words / max(1, overall.n_items)
         self.postings = []
         for item, (terms, tf) in zip(self.items, counted):
             place = np.searchsorted(self.terms, terms)
@@ -164,25 +183,58 @@ class BenchmarkIndex:
                 }
 
 
-def leaks_in(items: list[tuple[int, str]], text: str | Column = "text") -> Column:
-    """The benchmark items found in each text."""
+def leaks_in(items: list[tuple[int, str]], text: str | Column = "text", overall: Statistics | None = None) -> Column:
+    """The benchmark items found in each text; ``overall`` as for :class:`BenchmarkIndex`."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
 
     def start():
-        index = BenchmarkIndex(items)
+        index = BenchmarkIndex(items, overall)
         return lambda texts: pa.array(index.search(texts), kind)
 
     return per_text(start, HITS, text)
 
 
+def _statistics(benchmark: DataFrame, shards: int) -> list[Statistics]:
+    """Statistics over all of ``benchmark`` (``shard``, ``text``), for each shard with the terms it has."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[dict]:
+        words, starts = _words(batch.column("text"))
+        sizes = np.diff(starts)
+        yield {"n_words": sizes[sizes >= MIN_WORDS]}
+
+    def list_terms(batch: pa.RecordBatch) -> Iterator[dict]:
+        words, starts = _words(batch.column("text"))
+        for shard, a, b in zip(batch.column("shard").to_pylist(), starts, starts[1:]):
+            if b - a >= MIN_WORDS:
+                terms = np.unique(words[a:b])
+                yield {"shard": np.full(len(terms), shard), "term": terms}
+
+    sizes = map_texts(benchmark.select("text"), measure, "n_words long")
+    n_items, n_words, longest = sizes.agg(F.count("*"), F.sum("n_words"), F.max("n_words")).first()
+    terms = map_texts(benchmark, list_terms, "shard long, term long")
+    terms = terms.groupBy("term").agg(F.count("*").alias("df"), F.collect_set("shard").alias("shards")).checkpoint()
+    found = []
+    for n in range(shards):
+        rows = terms.where(F.array_contains("shards", F.lit(n).cast("long"))).select("term", "df").collect()
+        hashes = np.array([r["term"] for r in rows], np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        found.append(Statistics(n_items, n_words or 0, longest or 1, hashes[order], np.array([r["df"] for r in rows], np.int64)[order]))
+    return found
+
+
 def _all_leaks(benchmark: DataFrame) -> Column:
     """Leaks of all items: one index per ``SHARD_ITEMS`` of them, searched in the same pass over the text."""
     shards = max(1, math.ceil(benchmark.count() / SHARD_ITEMS))
-    shard = F.pmod(F.xxhash64("item_id"), F.lit(shards))
+    items = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id"), F.lit(shards)).alias("shard"))
+    if shards > 1:
+        ensure_workspace(benchmark.sparkSession)
+        overall = _statistics(items.select("shard", "text"), shards)
+    else:
+        overall = [None]
     found = []
     for n in range(shards):
-        rows = benchmark.where(shard == n).select("item_id", "text").orderBy("item_id", "text").collect()
-        found.append(leaks_in([(r["item_id"], r["text"]) for r in rows]))
+        rows = items.where(F.col("shard") == n).orderBy("item_id", "text").collect()
+        found.append(leaks_in([(r["item_id"], r["text"]) for r in rows], overall=overall[n]))
     return F.concat(*found)
 
 

@@ -223,6 +223,19 @@ def test_leaks(spark, docs, empty):
     assert decontamination.drop_leaks(docs, benchmark).columns == docs.columns
 
 
+def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    # Made-up benchmark items; the texts hold parts of them.
+    items = [(i, " ".join(sentences(500 + i, 20 + i)) + ".") for i in range(40)]
+    texts = spark.createDataFrame([(i, " ".join(t.split()[: 16 + i])) for i, t in items], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (1024, 7):
+        monkeypatch.setattr(decontamination, "SHARD_ITEMS", size)
+        rows = decontamination.find_leaks(texts, benchmark).collect()
+        found.append({(r.doc_id, r.item_id): r.score for r in rows})
+    assert found[0] and found[1] == pytest.approx(found[0])
+
+
 def test_language(spark, docs, mid_dir, empty):
     rows = language.document_languages(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/documents.parquet"), "doc_id")
     held_out = rows.where("held_out").collect()
