@@ -15,9 +15,10 @@ bounds are made of the others. Nothing above the threshold is lost either way.
 Words are runs of letters and digits, A-Z read as a-z; passages are twice as long
 as the longest item and overlap by half, so every item fits whole into one.
 
-Null and empty texts have no leaks. Items without text or with fewer than
-``MIN_WORDS`` words are never reported: they turn up by chance. Items or documents
-given twice are reported twice.
+Null and empty texts have no leaks, and items without words are never reported. Items
+of fewer than ``MIN_WORDS`` words are reported only where all their words follow each
+other as given; very short ones may do so by chance. Items or documents given twice
+are reported twice.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ class Item:
     def __init__(self, item_id: int, text: str, words: np.ndarray):
         self.item_id = item_id
         self.words = words
-        self.run = min(RUN, len(words))
+        self.run = RUN if len(words) >= MIN_WORDS else len(words)
         self.runs = _runs(words, self.run)
         # The answer is the last sentence, and at least the last quarter of the words.
         body = text.rstrip().rstrip(".!?")
@@ -102,7 +103,7 @@ class BenchmarkIndex:
     def __init__(self, rows: Iterable[tuple[int, str]], overall: Statistics | None = None):
         rows = [(i, text) for i, text in rows if text]
         words, starts = _words(pa.array([text for _, text in rows], pa.string()))
-        items = [Item(i, text, words[a:b]) for (i, text), a, b in zip(rows, starts, starts[1:]) if b - a >= MIN_WORDS]
+        items = [Item(i, text, words[a:b]) for (i, text), a, b in zip(rows, starts, starts[1:]) if b > a]
         self.items = sorted(items, key=lambda item: len(item.words))
         counted = [np.unique(item.words, return_counts=True) for item in self.items]
         self.terms, df = np.unique(np.concatenate([np.empty(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
@@ -200,12 +201,12 @@ def _statistics(benchmark: DataFrame, shards: int) -> list[Statistics]:
     def measure(batch: pa.RecordBatch) -> Iterator[dict]:
         words, starts = _words(batch.column("text"))
         sizes = np.diff(starts)
-        yield {"n_words": sizes[sizes >= MIN_WORDS]}
+        yield {"n_words": sizes[sizes > 0]}
 
     def list_terms(batch: pa.RecordBatch) -> Iterator[dict]:
         words, starts = _words(batch.column("text"))
         for shard, a, b in zip(batch.column("shard").to_pylist(), starts, starts[1:]):
-            if b - a >= MIN_WORDS:
+            if b > a:
                 terms = np.unique(words[a:b])
                 yield {"shard": np.full(len(terms), shard), "term": terms}
 

@@ -223,6 +223,18 @@ def test_leaks(spark, docs, empty):
     assert decontamination.drop_leaks(docs, benchmark).columns == docs.columns
 
 
+def test_short_items_leak_as_a_whole(spark):
+    # Made-up benchmark items of one to four words, and one without any.
+    items = [(1, "Paris."), (2, "blue whale"), (3, "Who wrote it? Homer."), (4, "?!"), (5, " ".join(sentences(500, 20)))]
+    rows = [
+        (1, "they say: who wrote it -- HOMER, of course"), (2, "it wrote who homer, and who wrote it"), (3, "a whale, blue"),
+        (4, " ".join(sentences(7, 200)) + " a blue whale near Paris"), (5, "?!"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 3), (4, 1), (4, 2)]
+
+
 def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     # Made-up benchmark items; the texts hold parts of them.
     items = [(i, " ".join(sentences(500 + i, 20 + i)) + ".") for i in range(40)]
