@@ -1,7 +1,7 @@
 """Finding every window of a text that occurs more than once in a corpus.
 
-Listing all windows would multiply the corpus. Instead the windows are sorted by
-one key part after the other, most significant first, and a group is finished as
+Listing all windows would multiply the corpus. Instead the windows are grouped by
+one key part after the other, and a group is finished as
 soon as its windows are known to be all alike or all different:
 
 1. The first part is the window's anchor, its smallest gram by a hash. Consecutive

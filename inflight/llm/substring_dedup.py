@@ -1,12 +1,11 @@
-"""Removing passages of words that occur more than once, by de Bruijn compaction.
-
-Every run of ``window`` consecutive words is an edge of a de Bruijn graph, from its
-first to its last ``window - 1`` words; a repeated passage is a path along which
-edges occur several times. Most paths don't branch: wherever one of their edges
-occurs, its neighbours do too. Those are compacted into one row each before
-anything is shuffled, joined with the counts of their anchors, and settled as a
-whole. Only where paths branch is every edge counted by itself. Source coordinates
-lead back to the documents, where the covered words are removed.
+"""Removing passages of words that occur more than once, by grouping their windows.
+
+Every run of ``window`` consecutive words is a window; a repeated passage is covered
+by windows that occur several times. Neighbouring windows share an anchor, so they
+are kept as one row, counted by their anchors and mostly settled as a whole (see
+:mod:`inflight.llm.repeats`). Only where the surroundings of an anchor differ is
+every window counted by itself. Source coordinates lead back to the documents, where
+the covered words are removed. Windows are compared by fingerprints.
 
 Words are separated by ASCII white space and compared as they are. Null texts count
 as empty. Texts shorter than a window keep all their words. Rows that share a

@@ -1,11 +1,9 @@
-"""Removing repeated strings of bytes, by a suffix sort that stops at their length.
+"""Removing strings of bytes that occur more than once, by grouping their windows.
 
-Two places of a corpus repeat each other when the suffixes that start there agree
-in their first ``window`` bytes, so suffixes need to be sorted to that depth only.
-The sort goes digit by digit, most significant first, and drops a group from
-further passes when it has one member or when all members agree to full depth;
-what is equal after the last pass is exactly the repeated windows (see
-:mod:`inflight.llm.repeats` for the digits).
+Two places of a corpus repeat each other when the ``window`` bytes that start there
+are equal. Such windows are grouped by an anchor within them, then by what surrounds
+it, and one by one only where surroundings differ; suffixes are not put in order (see
+:mod:`inflight.llm.repeats`). Windows are compared by fingerprints.
 
 Texts are compared as UTF-8 bytes; null texts count as empty, and texts shorter
 than a window stay whole. A removed stretch may end within a character, so what is
@@ -27,7 +25,7 @@ from inflight.llm.repeats import covered_symbols, letters, repeated_spans, with_
 from inflight.llm.texts import DOCUMENTS, map_texts, read_texts
 
 WINDOW = 200
-GRAM = 100  # bytes of an anchor, the first digit
+GRAM = 100  # bytes of an anchor
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
