@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -35,8 +36,8 @@ def write_partitioned(
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a table written by these sinks with the column order of ``like``."""
-    return spark.read.parquet(path).select(*like.columns)
+    """Read a table written by these sinks with the columns of ``like``; it may hold no files."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def append_batch(df: DataFrame, path: str, batch_col: str, batch_id: int | str) -> None:
@@ -55,7 +56,7 @@ def append_batch(df: DataFrame, path: str, batch_col: str, batch_id: int | str)
     )
 
 
-def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read an output table that may not hold a file yet; ``schema`` includes its partition columns."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -119,7 +119,8 @@ def enrich_bulk(
     takes, and cut into calls at equal distances; a URL that lies across a cut travels
     alone. That takes at most about twice the fewest possible calls, and the cuts come
     from one running sum, whatever the size of an endpoint. ``bulk_id`` is the smallest
-    request of the call. Requests without a URL are not sent.
+    request of the call. Requests without a URL are not sent. A service that answers more or
+    fewer URLs than it was sent fails the job, since answers are told apart by their place.
     """
     requests = read_table(spark, base_dir, "requests").select("request_id", "endpoint_id", "url")
     # In units of 1 / (max_urls * max_bytes) of a call.
@@ -136,8 +137,15 @@ def enrich_bulk(
         .agg(F.sort_array(F.collect_list(F.struct("request_id", "url"))).alias("items"))
         .select("endpoint.endpoint_id", "items")
     )
+
+    def call(urls: list[str]) -> list[str]:
+        answers = service(urls)
+        if len(answers) != len(urls):
+            raise ValueError(f"the service gave {len(answers)} answers to {len(urls)} URLs")
+        return answers
+
     called = call_concurrent(
-        spread(bulks, call_tasks(spark, n_tasks)), service, F.col("items.url"), "results", "array<string>", max_workers
+        spread(bulks, call_tasks(spark, n_tasks)), call, F.col("items.url"), "results", "array<string>", max_workers
     )
     answered = called.select(
         "endpoint_id", F.col("items")[0]["request_id"].alias("bulk_id"), F.inline(F.arrays_zip("items", "results"))

@@ -280,7 +280,7 @@ def validate_requests(
     )
     path = output_path or new_table_path(spark, "validated")
     out.write.mode("overwrite").partitionBy("verdict").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(out.schema).parquet(path)
     return stored.select(
         "request_id", (F.col("verdict") == "valid").alias("valid"), "reason"
     )

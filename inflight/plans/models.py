@@ -27,6 +27,10 @@ from inflight.plans.common import distinct_calls, distinct_requests, endpoints_t
 from inflight.session import ensure_workspace
 from inflight.sources.tables import read_table
 
+# Estimates when there is no call to learn from.
+UNKNOWN_LATENCY_MS = 1000.0
+UNKNOWN_FAILURE = 0.5
+
 _NUMERIC = [
     "attempt",
     "hour",
@@ -131,7 +135,10 @@ def latency_model(spark: SparkSession, base_dir: str, max_iter: int = 40) -> Dat
         labelCol="label", featuresCol="features", lossType="absolute",
         maxIter=max_iter, maxDepth=5, stepSize=0.2, maxBins=64, seed=7,
     )
-    model = Pipeline(stages=_indexers() + [assembler, gbt]).fit(data.filter(~F.col("is_test")))
+    known = data.filter(~F.col("is_test"))
+    if known.isEmpty():
+        return data.select("call_id", F.lit(UNKNOWN_LATENCY_MS).alias("predicted_ms"))
+    model = Pipeline(stages=_indexers() + [assembler, gbt]).fit(known)
     return model.transform(data.filter(F.col("is_test"))).select(
         "call_id", F.exp("prediction").alias("predicted_ms")
     )
@@ -165,7 +172,10 @@ def failure_model(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
         LogisticRegression(labelCol="label", featuresCol="features", regParam=0.001, maxIter=100),
     ]
-    model = Pipeline(stages=stages).fit(data.filter(~F.col("is_test")))
+    known = data.filter(~F.col("is_test"))
+    if known.isEmpty():
+        return data.select("call_id", F.lit(UNKNOWN_FAILURE).alias("p_fail"))
+    model = Pipeline(stages=stages).fit(known)
     return model.transform(data.filter(F.col("is_test"))).select(
         "call_id", vector_to_array("probability")[1].alias("p_fail")
     )

@@ -30,7 +30,7 @@ from inflight.functions.calls import is_failure, is_success, latency_ms, micros_
 from inflight.functions.service import md5_lookup
 from inflight.functions.urls import url_is_valid, url_key
 from inflight.operators.calls import call_concurrent
-from inflight.operators.sinks import append_batch, is_directory, path_exists, read_output
+from inflight.operators.sinks import append_batch, is_directory, read_output
 from inflight.plans.common import call_tasks, endpoints_table, source_tag
 from inflight.plans.requests import url_key_sql
 from inflight.session import table_path
@@ -143,14 +143,14 @@ def stream_enrich_requests(
     requests = read_stream(spark, base_dir, "requests").select("request_id", "ingested_at", "url")
     fresh = _without_redeliveries(requests, "request_id", "ingested_at", redelivery_window)
     called = call_concurrent(fresh.repartition(call_tasks(spark, n_tasks)), service, "url", "result", "string", max_workers)
+    answers = called.select("request_id", "ingested_at", "result")
     _run(
-        called.select("request_id", "ingested_at", "result")
-        .writeStream.format("parquet")
+        answers.writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return spark.read.parquet(output).select("request_id", "ingested_at", "result")
+    return read_output(spark, output, answers.schema)
 
 
 def stream_late_requests(
@@ -186,9 +186,7 @@ def stream_late_requests(
         )
 
     _run(routed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], "request_id bigint, reason string, lag_s double")
-    side = spark.read.parquet(output).filter(F.col("route") == "side")
+    side = read_output(spark, output, "request_id bigint, reason string, lag_s double, route string").filter(F.col("route") == "side")
     return side.select("request_id", "reason", F.when(F.col("reason") == "late", F.col("lag_s")).alias("lag_s"))
 
 
@@ -226,13 +224,8 @@ def stream_call_metrics(
         append_batch(batch, output, "epoch", epoch)
 
     _run(agg.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, output):
-        return spark.createDataFrame(
-            [], "endpoint_id int, window_start timestamp, n_calls bigint, n_failed bigint, max_latency_ms double"
-        )
-    return _latest_per_key(
-        spark.read.parquet(output), ["endpoint_id", "window_start"], ["n_calls", "n_failed", "max_latency_ms"]
-    )
+    stored = read_output(spark, output, agg.schema.add("epoch", "string"))
+    return _latest_per_key(stored, ["endpoint_id", "window_start"], ["n_calls", "n_failed", "max_latency_ms"])
 
 
 def stream_longest_call(
@@ -258,9 +251,8 @@ def stream_longest_call(
         append_batch(batch, output, "epoch", epoch)
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], "endpoint_id int, n_calls bigint, n_finished bigint, longest_ms double")
-    return _latest_per_key(spark.read.parquet(output), ["endpoint_id"], ["n_calls", "n_finished", "longest_ms"])
+    stored = read_output(spark, output, agg.schema.add("epoch", "string"))
+    return _latest_per_key(stored, ["endpoint_id"], ["n_calls", "n_finished", "longest_ms"])
 
 
 def stream_cache_upsert(
@@ -292,9 +284,7 @@ def stream_cache_upsert(
         append_batch(best, output, "epoch", epoch)
 
     _run(ok.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], "url_key string, call_id bigint, result string, fetched_at timestamp")
-    stored = spark.read.parquet(output)
+    stored = read_output(spark, output, "url_key string, call_id bigint, result string, fetched_at timestamp")
     return stored.groupBy("url_key").agg(
         F.max(F.struct("fetched_at", "call_id", "result")).alias("__b")
     ).select(
