@@ -102,7 +102,9 @@ def identify_language(
 
 
 def keep_known_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """``docs`` without the texts whose language can't be told."""
+    """``docs`` without the texts whose language can't be told; all of them if no language is known."""
+    if not samples:
+        return docs
     judged = docs.select(F.struct("*").alias("row"), identify_language(samples, "text").alias("found"))
     return judged.where("NOT found.rejected").select("row.*")
 

@@ -11,7 +11,9 @@ a wordy notice amid menus goes.
 Names often describe a layout ("has-sidebar") or a state ("comments-open") rather than
 what an element is. So names that the page's longest article bears, or anything around
 it, don't count against elements that are or hold articles. Comments and teasers that
-are articles themselves still go by the names of their own.
+are articles themselves still go by the names of their own. Headings have no say, ids
+only if they are made of such words alone, and a form that holds most of a page is none.
+Adverts within a line are dropped by the name of their inline element.
 
 The classifier is trained on pages that say what is what: text inside ``article`` or
 ``main`` against text inside ``nav``, ``footer`` and the like. Without such pages
@@ -27,8 +29,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, deque
+from collections.abc import Iterator
 from html.parser import HTMLParser
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,35 +56,31 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 
 # Evidence in favour of content (positive) or boilerplate, as log odds.
 ELEMENTS = {"article": 6.0, "main": 4.0, "nav": -12.0, "footer": -9.0, "header": -9.0, "aside": -12.0, "form": -12.0, "menu": -12.0, "dialog": -12.0}
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|comments?|replies|respond|cookies?|consent|notice|gdpr|"
-    r"newsletter|subscribe|signup|login|share|social|related|recommend\w*|breadcrumbs?|menu|nav\w*|footer|popup|modal|pagination|widget)(?=$|[\s_-])"
+BOILERPLATE_WORDS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|comments?|replies|respond|cookies?|consent|notice|gdpr|"
+    r"newsletter|subscribe|signup|login|share|social|related|recommend\w*|breadcrumbs?|menu|nav\w*|footer|popup|modal|pagination|widget"
 )
+BOILERPLATE_NAME = re.compile(rf"(?:^|[\s_-])(?:{BOILERPLATE_WORDS})(?=$|[\s_-])")
 CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|story|post|entry|content|body-?text)(?=$|[\s_-])")
+# Ids are often made from the words of a heading, so only those made of nothing but such words count.
+LAYOUT_WORDS = r"list|box|area|section|wrapper|container|block|bar|links?|posts?|articles?|top|bottom|left|right|main|inner|outer|form|site|page|primary|secondary|slot|unit|zone|\d+"
+BOILERPLATE_ID = re.compile(rf"(?:(?:{BOILERPLATE_WORDS}|{LAYOUT_WORDS})(?:[\s_-]+|\Z))+\Z")
+ADVERT_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*)(?=$|[\s_-])")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu"}
 
 
-class Block:
-    """One block: its text, the elements around it and how much of it is link text."""
-
-    __slots__ = ("text", "path", "evidence", "linked", "known")
-
-    def __init__(self, text: str, path: tuple[int, ...], linked: float):
-        self.text, self.path, self.linked = text, path, linked
-        self.evidence: float = 0.0
-        self.known: int | None = None
-
-    def features(self) -> list[float]:
-        words = self.text.split()
-        return [1.0, math.log1p(len(words)) / 3, self.linked, float(self.text[-1] in ".!?\"'…"), float(self.text[0].isupper()), min(1.0, len(self.text) / len(words) / 12)]
-
+class Element:
+    """One element that can hold blocks: its tag's evidence, its names and the element around it."""
 
-class Element(NamedTuple):
-    """One element: its tag's evidence, its names, and the numbers of the elements around it and its own."""
+    __slots__ = ("tag", "evidence", "names", "parent", "depth", "size", "total", "inside")
 
-    tag: str
-    evidence: float
-    names: list[str]
-    path: tuple[int, ...]
+    def __init__(self, tag: str, evidence: float, names: list[str], parent: Element | None):
+        self.tag, self.evidence, self.names, self.parent = tag, evidence, names, parent
+        self.depth: int = parent.depth + 1 if parent else 0
+        self.size = 0  # characters of text in it
+        self.total = 0.0  # evidence of it and all elements around it
+        self.inside: dict[str, Element] = {}  # the outermost element around it (or itself) of some kinds
 
     def weight(self, ignored: set[str]) -> float:
         """Evidence of the tag and the names, without boilerplate names that are ``ignored``."""
@@ -92,6 +90,41 @@ class Element(NamedTuple):
             return self.evidence - 12.0
         return self.evidence + (3.0 if content else 0.0)
 
+    def around(self) -> Iterator[Element]:
+        """This element and those around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
+class Block:
+    """One block: its text, the element it stands in and how much of it is link text."""
+
+    __slots__ = ("text", "element", "linked", "known")
+
+    def __init__(self, text: str, element: Element, linked: float):
+        self.text, self.element, self.linked = text, element, linked
+        self.known: int | None = None
+
+    def features(self) -> list[float]:
+        words = self.text.split()
+        return [1.0, math.log1p(len(words)) / 3, self.linked, float(self.text[-1] in ".!?\"'…"), float(self.text[0].isupper()), min(1.0, len(self.text) / len(words) / 12)]
+
+
+def names_of(tag: str, attrs: list[tuple[str, str | None]]) -> list[str]:
+    """What an element is called, as far as that tells its kind."""
+    if tag in HEADINGS or tag in ("html", "body"):
+        return []
+    names = []
+    for key, value in attrs:
+        value = (value or "").lower()
+        if key in ("class", "role"):
+            names += value.split()
+        elif key == "id" and (BOILERPLATE_ID.match(value) or not BOILERPLATE_NAME.search(value)):
+            names.append(value)
+    return names
+
 
 class PageReader(HTMLParser):
     """Cuts a page into blocks."""
@@ -99,8 +132,9 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int]] = [("", 0)]
-        self._elements = [Element("", 0.0, [], (0,))]
+        self._elements = [Element("", 0.0, [], None)]
+        self._open = [("", self._elements[0], False)]  # tag, the element that holds blocks, whether text is hidden
+        self._inside = Counter()  # open elements by tag, and those that hide their text
         self._parts: list[str] = []
         self._link = 0
 
@@ -116,27 +150,26 @@ class PageReader(HTMLParser):
             self._close({"head"})
         if tag not in INLINE:
             self._end_block()
-            if any(t == "p" for t, _ in self._open):
-                self._close({"p"})
+            self._close({"p"})
             if tag in SIBLINGS:
                 self._close(SIBLINGS[tag], until={"ul", "ol", "dl", "table", "select"})
         elif tag == "br":
             self._parts.append(" ")
         if tag in VOID:
             return
-        names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")).split()
-        evidence = ELEMENTS.get(tag, 0.0)
-        if tag == "header" and any(t in ("article", "main") for t, _ in self._open):
-            evidence = 0.0
-        if tag == "article" and any(t == "article" for t, _ in self._open):
-            evidence = 0.0  # a comment, say: no more of an article than what it belongs to
-        number = len(self._elements)
-        self._open.append((tag, number))
-        if tag in INLINE:
-            self._elements.append(self._elements[0])
-        else:
-            path = tuple(n for t, n in self._open if t not in INLINE)
-            self._elements.append(Element(tag, evidence, [] if tag in ("html", "body") else names, path))
+        element, names = self._open[-1][1], names_of(tag, attrs)
+        if tag not in INLINE:
+            evidence = ELEMENTS.get(tag, 0.0)
+            if tag == "header" and (self._inside["article"] or self._inside["main"]):
+                evidence = 0.0
+            if tag == "article" and self._inside["article"]:
+                evidence = 0.0  # a comment, say: no more of an article than what it belongs to
+            element = Element(tag, evidence, names, element)
+            self._elements.append(element)
+        hides = tag in HIDDEN or tag in INLINE and any(ADVERT_NAME.search(name) for name in names)
+        self._open.append((tag, element, hides))
+        self._inside[tag] += 1
+        self._inside[True] += hides
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -144,8 +177,13 @@ class PageReader(HTMLParser):
         self._close({tag})
 
     def _close(self, tags, until=frozenset()):
+        if not any(self._inside[tag] for tag in tags):
+            return
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at][0] in tags:
+                for tag, _, hides in self._open[at:]:
+                    self._inside[tag] -= 1
+                    self._inside[True] -= hides
                 del self._open[at:]
                 return
             if self._open[at][0] in until:
@@ -154,65 +192,89 @@ class PageReader(HTMLParser):
     def handle_data(self, data):
         if self._open[-1][0] == "head" and data.strip():
             self._close({"head"})
-        if not any(t in HIDDEN for t, _ in self._open):
+        if not self._inside[True]:
             self._parts.append(data)
-            if any(t == "a" for t, _ in self._open):
+            if self._inside["a"]:
                 self._link += len(data.strip())
 
     def _end_block(self):
         text = " ".join("".join(self._parts).split())
         if text:
-            path = tuple(n for t, n in self._open if t not in INLINE)
-            self.blocks.append(Block(text, path, min(1.0, self._link / len(text))))
+            self.blocks.append(Block(text, self._open[-1][1], min(1.0, self._link / len(text))))
         self._parts, self._link = [], 0
 
-    def _subject(self) -> int:
-        """The article with the most text, or ``main`` if it has more outside articles (0: neither)."""
+    def _measure(self) -> None:
+        """Set how much text each element holds, and what it lies in."""
+        for block in self.blocks:
+            block.element.size += len(block.text)
+        for element in reversed(self._elements[1:]):
+            element.parent.size += element.size
+        for element in self._elements[1:]:
+            if element.tag == "form" and 2 * element.size > self._elements[0].size:
+                element.tag, element.evidence = "div", 0.0  # some servers put the whole page into a form
+            kinds = {element.tag}
+            if element.evidence < 0:
+                kinds.add("boilerplate")
+            if "main" in element.parent.inside and element.weight(set()) < 0:
+                kinds.add("aside in main")
+            element.inside = dict.fromkeys(kinds, element) | element.parent.inside if kinds - element.parent.inside.keys() else element.parent.inside
+
+    def _subject(self) -> Element:
+        """The article with the most text, or ``main`` if it has more outside articles (or the whole page)."""
         sizes = Counter()
         for block in self.blocks:
-            around = [self._elements[n] for n in block.path]
-            if any(e.evidence < 0 for e in around):
+            inside = block.element.inside
+            if "boilerplate" in inside:
                 continue
-            tags = [e.tag for e in around]
-            if "article" in tags:
-                sizes[block.path[tags.index("article")]] += len(block.text)
-            elif "main" in tags:
-                at = tags.index("main")
-                if not any(e.weight(set()) < 0 for e in around[at + 1 :]):
-                    sizes[block.path[at]] += len(block.text)
-        return max(sizes, key=sizes.get, default=0)
+            if "article" in inside:
+                sizes[inside["article"]] += len(block.text)
+            elif "main" in inside and "aside in main" not in inside:
+                sizes[inside["main"]] += len(block.text)
+        return max(sizes, key=sizes.get, default=self._elements[0])
 
     def _weigh(self) -> None:
-        """Set the evidence of all blocks."""
-        subject = self._elements[self._subject()].path
-        ignored = {name for n in subject for name in self._elements[n].names}
-        holders = {n for e in self._elements if e.tag == "article" for n in e.path} | set(subject)
-        weights = [e.weight(ignored if n in holders else set()) for n, e in enumerate(self._elements)]
+        """Set the evidence of all elements, and what is known of the blocks."""
+        self._measure()
+        subject = list(self._subject().around())
+        ignored = {name for element in subject for name in element.names}
+        holders = set(subject)
+        for element in self._elements:
+            if element.tag == "article":
+                for outer in element.around():
+                    if outer in holders:
+                        break
+                    holders.add(outer)
+        for element in self._elements:
+            element.total = element.weight(ignored if element in holders else set()) + (element.parent.total if element.parent else 0.0)
         for block in self.blocks:
-            block.evidence = sum(weights[n] for n in block.path)
-            tags = {self._elements[n].tag for n in block.path}
-            if tags & {"nav", "footer", "aside", "form", "menu"}:
+            inside = block.element.inside.keys()
+            if inside & BOILERPLATE_TAGS:
                 block.known = 0
-            elif tags & {"article", "main"} and block.evidence > 0:
+            elif inside & {"article", "main"} and block.element.total > 0:
                 block.known = 1
 
 
+def distance(one: Element, other: Element) -> int:
+    """Steps between two elements of the tree."""
+    steps = 0
+    while one is not other:
+        if one.depth < other.depth:
+            one, other = other, one
+        one, steps = one.parent, steps + 1
+    return steps
+
+
 def neighbours(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Pairs of blocks that should agree, and how much: by adjacency and by distance in the tree."""
     found, last = [], {}
     for i, block in enumerate(blocks):
         before = {i - 1} if i else set()
-        if len(block.path) > 1 and (sibling := last.get(block.path[-2])) is not None:
+        if (sibling := last.get(block.element.parent)) is not None:
             before.add(sibling)
-        for j in before:
-            common = 0
-            for a, b in zip(block.path, blocks[j].path):
-                if a != b:
-                    break
-                common += 1
-            found.append((j, i, SMOOTHNESS / (1 + len(block.path) + len(blocks[j].path) - 2 * common)))
-        for part in block.path[-2:]:
-            last[part] = i
+        found += [(j, i, SMOOTHNESS / (1 + distance(block.element, blocks[j].element))) for j in before]
+        last[block.element] = i
+        if block.element.parent:
+            last[block.element.parent] = i
     return found
 
 
@@ -277,14 +339,14 @@ def extract(page: str | None, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     wording = np.clip(np.array([b.features() for b in blocks]) @ weights, -3, 3)
-    content = minimum_cut([b.evidence + w for b, w in zip(blocks, wording.tolist())], neighbours(blocks))
+    content = minimum_cut([b.element.total + w for b, w in zip(blocks, wording.tolist())], neighbours(blocks))
     return "\n".join(b.text for b, keep in zip(blocks, content) if keep)
 
 
 def train_wording(pages: list[str]) -> np.ndarray:
     """Weights of a logistic classifier, by gradient descent on blocks whose elements name their kind."""
     known = [b for page in pages for b in PageReader().read(page) if b.known is not None]
-    x = np.array([b.features() for b in known]).reshape(len(known), -1)
+    x = np.array([b.features() for b in known]).reshape(len(known), 6)
     y = np.array([b.known for b in known], dtype=float)
     weights = np.zeros(6)
     if 0 < y.sum() < len(y):
