@@ -74,6 +74,16 @@ FROM (SELECT url_key, arg_max({{'c': call_id, 'r': response, 'f': finished_at}},
       FROM c WHERE url_key IS NOT NULL GROUP BY url_key)
 """
 
+STREAM_UNANSWERED_SQL = """
+WITH r AS (SELECT DISTINCT request_id, endpoint_id, ingested_at + INTERVAL 24 HOUR AS due_at
+           FROM requests WHERE url IS NOT NULL)
+SELECT * FROM r
+WHERE due_at <= (SELECT max(logged_at) FROM call_log)
+  AND NOT EXISTS (SELECT 1 FROM call_log c
+                  WHERE c.request_id = r.request_id AND c.finished_at IS NOT NULL
+                    AND c.status BETWEEN 200 AND 299 AND c.logged_at <= r.due_at)
+"""
+
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -352,3 +362,74 @@ def stream_enrich_cached(
         .filter(F.col("__n") == 1)
         .select("request_id", "result", "from_cache")
     )
+
+
+def stream_unanswered_requests(
+    spark: SparkSession,
+    base_dir: str,
+    allowed: str = "24 hours",
+    bucket_s: int = 86_400,
+    root: str | None = None,
+) -> DataFrame:
+    """Raise an alert for each request without a successful answer in the log ``allowed`` after its arrival.
+
+    Requests and calls are read as two streams and meet in one state per request: when
+    its answer is due and when its first success was logged. The log's own time, the
+    latest ``logged_at`` so far, is the clock. Every micro-batch stores the states that it
+    changed, in buckets of ``bucket_s`` seconds by due time. It then looks only at the
+    buckets that the clock has passed since the last one, and at its own requests that were
+    overdue before they came.
+
+    An alert is written once and a later success doesn't withdraw it. Only if the log
+    brings an answer late that it had received in time, the alert was wrong; such alerts
+    stay in the stored table and are left out of the result, which therefore is the same
+    for any order of files. Replaying a micro-batch rewrites its own rows.
+    """
+    output, checkpoint = _folders(spark, "unanswered_requests", base_dir, root)
+    requests = read_stream(spark, base_dir, "requests").where("url IS NOT NULL").select(
+        "request_id", "endpoint_id", (F.col("ingested_at") + F.expr(f"INTERVAL {allowed}")).alias("due_at")
+    )
+    calls = read_stream(spark, base_dir, "call_log").select(
+        "request_id", F.when(is_success(), F.col("logged_at")).alias("answered_at"), "logged_at"
+    )
+    states = requests.unionByName(calls, allowMissingColumns=True).groupBy("request_id").agg(
+        F.max("endpoint_id").alias("endpoint_id"), F.min("due_at").alias("due_at"),
+        F.min("answered_at").alias("answered_at"), F.max("logged_at").alias("logged_at"),
+    )
+    state = "request_id bigint, endpoint_id int, due_at timestamp, answered_at timestamp, logged_at timestamp, bucket bigint, epoch string"
+    alert = "request_id bigint, endpoint_id int, due_at timestamp, epoch string"
+    in_time = F.col("answered_at").isNotNull() & (F.col("answered_at") <= F.col("due_at"))
+
+    due = F.unix_micros("due_at")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        placed = batch.withColumns({"bucket": F.floor(F.unix_seconds("due_at") / bucket_s), "epoch": F.lit(str(epoch))})
+        (
+            placed.repartition("bucket", F.pmod("request_id", F.lit(8)))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch", "bucket").parquet(f"{output}/states")
+        )
+        stored = read_output(spark, f"{output}/states", state)
+        changed = stored.where(F.col("epoch") == str(epoch))
+        append_batch(changed.agg(F.max(F.unix_micros("logged_at")).alias("now")), f"{output}/clock", "epoch", epoch)
+        clock = read_output(spark, f"{output}/clock", "now bigint, epoch string")
+        earlier, now = F.col("epoch").cast("long") < epoch, F.col("epoch").cast("long") <= epoch
+        before, after = clock.agg(F.max(F.when(earlier, F.col("now"))), F.max(F.when(now, F.col("now")))).first()
+        if after is None:
+            return
+        passed = stored.where(now & (F.col("bucket") <= after // 1_000_000 // bucket_s) & (due <= after))
+        if before is not None:
+            passed = passed.where((F.col("bucket") >= before // 1_000_000 // bucket_s) & (due > before))
+        current = passed.groupBy("request_id").agg(
+            F.max("endpoint_id").alias("endpoint_id"), F.min("due_at").alias("due_at"), F.min("answered_at").alias("answered_at")
+        )
+        overdue = changed.where(due <= F.lit(before).cast("long"))
+        raised = read_output(spark, f"{output}/alerts", alert).where(earlier)
+        late = overdue.where(~in_time).join(raised, "request_id", "left_anti")
+        columns = ["request_id", "endpoint_id", "due_at"]
+        append_batch(current.where(~in_time).select(columns).unionByName(late.select(columns)), f"{output}/alerts", "epoch", epoch)
+        append_batch(overdue.where(in_time).select("request_id"), f"{output}/answered", "epoch", epoch)
+
+    _run(states.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    answered = read_output(spark, f"{output}/answered", "request_id bigint, epoch string")
+    return read_output(spark, f"{output}/alerts", alert).join(answered, "request_id", "left_anti").drop("epoch")
