@@ -9,6 +9,7 @@ wait like a real service would.
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 from collections.abc import Callable
 
@@ -70,3 +71,45 @@ def customer_service(name: str) -> Callable[[str], str]:
         return answer
 
     return call
+
+
+def hanging_lookup(request_id: int, url: str, attempt: int) -> str:
+    """Stand-in whose first call for every hundredth request takes a minute."""
+    if attempt == 1 and request_id % 100 == 0:
+        time.sleep(60)
+    return md5_lookup(url)
+
+
+class CallRefused(Exception):
+    """Raised by a service function when the service has too many calls already."""
+
+
+class BusyService:
+    """Stand-in that refuses calls beyond a limit, which changes every ``period`` answers.
+
+    Answers hold the limit and the accepted calls in flight when the call began. Every task gets
+    a service of its own.
+    """
+
+    def __init__(self, limits: tuple[int, ...] = (32, 8), period: int = 500, seconds: float = 0.02):
+        self._settings = (limits, period, seconds)
+        self._running = self._answers = 0
+        self._lock = threading.Lock()
+
+    def __reduce__(self):
+        return type(self), self._settings
+
+    def __call__(self, url: str) -> dict:
+        limits, period, seconds = self._settings
+        with self._lock:
+            allowed = limits[self._answers // period % len(limits)]
+            accepted = self._running < allowed
+            self._running += accepted
+            running = self._running
+        time.sleep(seconds)
+        if not accepted:
+            raise CallRefused(url)
+        with self._lock:
+            self._running -= 1
+            self._answers += 1
+        return {"result": md5_lookup(url), "allowed": allowed, "in_flight": running}

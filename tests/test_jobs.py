@@ -59,6 +59,7 @@ JOBS = [
     (cache.refresh_stale_cache, cache.REFRESH_SQL),
     (cache.result_history, cache.RESULT_HISTORY_SQL),
     (cache.result_drift, cache.RESULT_DRIFT_SQL),
+    (cache.cache_size_curve, cache.CACHE_SIZE_CURVE_SQL),
     (operations.run_restart_overlap, operations.RUN_RESTART_OVERLAP_SQL),
     (operations.usage_cost, operations.USAGE_COST_SQL),
     (operations.latency_by_concurrency, operations.LATENCY_BY_CONCURRENCY_SQL),
