@@ -12,6 +12,10 @@ scored item by item. Words that the text is full of say little and cost most: ea
 item counts its commonest words as given, up to ``GIVEN`` of its threshold, and the
 bounds are made of the others. Nothing above the threshold is lost either way.
 
+A small benchmark is an index that every task holds. A larger one stays a table of
+postings: passages are joined with the block maxima of their words, which leaves few
+blocks to score, and the benchmark never passes through the driver.
+
 Words are runs of letters and digits, A-Z read as a-z; passages are twice as long
 as the longest item and overlap by half, so every item fits whole into one.
 
@@ -25,15 +29,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inflight.llm.fingerprints import flat_text, mix, word_hashes
+from inflight.llm.phrases import Bitmap
 from inflight.llm.texts import BENCHMARK, DOCUMENTS, map_texts, per_text, read_texts
+from inflight.operators.ordering import with_ordinal
 from inflight.session import ensure_workspace
 
 MIN_SCORE = 0.6
@@ -42,7 +47,7 @@ MIN_WORDS = 5
 RUN = 3
 GIVEN = 0.6
 BLOCK = 16
-SHARD_ITEMS = 1024  # items per index; an index of this size takes a few dozen MB
+INDEX_ITEMS = 1024  # items of an index that every task holds; it takes a few dozen MB
 K1, B = 1.2, 0.75
 
 HITS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
@@ -84,36 +89,20 @@ class Item:
         return (float(covered[: self.answer].mean()) if self.answer else answer), answer
 
 
-class Statistics(NamedTuple):
-    """What scores depend on besides an item itself, over all items of a benchmark."""
-
-    n_items: int
-    n_words: int
-    longest: int
-    terms: np.ndarray  # in order; those of one index are enough
-    df: np.ndarray  # items that hold each term
-
-
 class BenchmarkIndex:
-    """Inverted index with block maxima, scaled so that 1 is each item's threshold.
+    """Inverted index with block maxima, scaled so that 1 is each item's threshold."""
 
-    ``overall`` describes the whole benchmark if ``rows`` are only a part of it.
-    """
-
-    def __init__(self, rows: Iterable[tuple[int, str]], overall: Statistics | None = None):
+    def __init__(self, rows: Iterable[tuple[int, str]]):
         rows = [(i, text) for i, text in rows if text]
         words, starts = _words(pa.array([text for _, text in rows], pa.string()))
         items = [Item(i, text, words[a:b]) for (i, text), a, b in zip(rows, starts, starts[1:]) if b > a]
         self.items = sorted(items, key=lambda item: len(item.words))
         counted = [np.unique(item.words, return_counts=True) for item in self.items]
         self.terms, df = np.unique(np.concatenate([np.empty(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
-        if overall is None:
-            sizes = [len(item.words) for item in items]
-            overall = Statistics(len(items), sum(sizes), max(sizes, default=1), self.terms, df)
-        self.stride = overall.longest
-        df = overall.df[np.searchsorted(overall.terms, self.terms)]
-        rarity = np.log1p((overall.n_items - df + 0.5) / (df + 0.5))
-        mean = overall.n_words / max(1, overall.n_items)
+        sizes = [len(item.words) for item in items]
+        self.stride = max(sizes, default=1)
+        rarity = np.log1p((len(items) - df + 0.5) / (df + 0.5))
+        mean = sum(sizes) / max(1, len(items))
         self.postings = []
         for item, (terms, tf) in zip(self.items, counted):
             place = np.searchsorted(self.terms, terms)
@@ -184,71 +173,131 @@ class BenchmarkIndex:
                 }
 
 
-def leaks_in(items: list[tuple[int, str]], text: str | Column = "text", overall: Statistics | None = None) -> Column:
-    """The benchmark items found in each text; ``overall`` as for :class:`BenchmarkIndex`."""
+def leaks_in(items: list[tuple[int, str]], text: str | Column = "text") -> Column:
+    """The benchmark items found in each text."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
 
     def start():
-        index = BenchmarkIndex(items, overall)
+        index = BenchmarkIndex(items)
         return lambda texts: pa.array(index.search(texts), kind)
 
     return per_text(start, HITS, text)
 
 
-def _statistics(benchmark: DataFrame, shards: int) -> list[Statistics]:
-    """Statistics over all of ``benchmark`` (``shard``, ``text``), for each shard with the terms it has."""
+def _key() -> Column:
+    """Tells documents apart by id and text, also where ids repeat or are null."""
+    return F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
+
+
+def _postings(benchmark: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The index as tables: items by block, each block's largest weight of every asked word, and the longest item.
 
-    def measure(batch: pa.RecordBatch) -> Iterator[dict]:
+    Weights are those of :class:`BenchmarkIndex`. An item's commonest words, by the items that hold
+    them, count as given.
+    """
+
+    def count(batch: pa.RecordBatch) -> Iterator[dict]:
         words, starts = _words(batch.column("text"))
         sizes = np.diff(starts)
-        yield {"n_words": sizes[sizes > 0]}
+        some = np.flatnonzero(sizes)
+        terms, counts = zip(*(np.unique(words[starts[i] : starts[i + 1]], return_counts=True) for i in some)) if len(some) else ([], [])
+        yield {
+            "item_id": batch.column("item_id").take(pa.array(some)), "text": batch.column("text").take(pa.array(some)),
+            "n_words": sizes[some], "terms": [t.view(np.int64) for t in terms], "counts": list(counts),
+        }
+
+    items = map_texts(benchmark.select("item_id", "text"), count, "item_id long, text string, n_words long, terms array<long>, counts array<long>")
+    items = with_ordinal(items, ["n_words", "item_id", "text"], "item").withColumn("block", F.floor(F.col("item") / BLOCK)).checkpoint()
+    n_items, mean, longest = items.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+    held = items.select("item", "block", "n_words", F.inline(F.arrays_zip(F.col("terms").alias("term"), F.col("counts").alias("tf"))))
+    common = held.groupBy("term").agg(F.count("*").alias("df"))
+    rarity = F.log1p((n_items - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weight = rarity * F.col("tf") * (K1 + 1) / (F.col("tf") + K1 * (1 - B + B * F.col("n_words") / F.lit(mean or 1.0)))
+    item = Window.partitionBy("item")
+    weighed = held.join(common, "term").withColumn("weight", weight).withColumn(
+        "weight", F.col("weight") / (MIN_SCORE * F.sum("weight").over(item))
+    ).withColumn("asked", F.sum("weight").over(item.orderBy(F.desc("df"), "term").rowsBetween(Window.unboundedPreceding, 0)) > GIVEN)
+    needed = 1 - F.sum(F.when(F.col("asked"), 0.0).otherwise(F.col("weight"))).over(item)
+    weighed = weighed.withColumn("share", F.when(F.col("asked"), F.col("weight") / needed)).checkpoint()
+    maxima = weighed.where("asked").groupBy("term", "block").agg(F.max("share").alias("most")).checkpoint()
+    weights = weighed.groupBy("item").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights"))
+    blocks = items.select("item", "block", "item_id", F.col("text").alias("item_text")).join(weights, "item")
+    return blocks.checkpoint(), maxima, longest or 1
+
+
+def _joined_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc`` and ``hits`` of all documents with leaks, for a benchmark of any size.
+
+    The documents' passages are joined with the block maxima, word by word, and only blocks whose
+    sum reaches the threshold are scored item by item. Each text is read once for its words, and
+    again if anything is to be scored.
+    """
+    ensure_workspace(docs.sparkSession)
+    blocks, maxima, stride = _postings(benchmark)
+    asked = Bitmap(maxima.select(F.col("term").alias("key")))
+    texts = docs.select(_key().alias("doc"), "text").where("text IS NOT NULL")
 
     def list_terms(batch: pa.RecordBatch) -> Iterator[dict]:
         words, starts = _words(batch.column("text"))
-        for shard, a, b in zip(batch.column("shard").to_pylist(), starts, starts[1:]):
-            if b > a:
-                terms = np.unique(words[a:b])
-                yield {"shard": np.full(len(terms), shard), "term": terms}
-
-    sizes = map_texts(benchmark.select("text"), measure, "n_words long")
-    n_items, n_words, longest = sizes.agg(F.count("*"), F.sum("n_words"), F.max("n_words")).first()
-    terms = map_texts(benchmark, list_terms, "shard long, term long")
-    terms = terms.groupBy("term").agg(F.count("*").alias("df"), F.collect_set("shard").alias("shards")).checkpoint()
-    found = []
-    for n in range(shards):
-        rows = terms.where(F.array_contains("shards", F.lit(n).cast("long"))).select("term", "df").collect()
-        hashes = np.array([r["term"] for r in rows], np.int64).view(np.uint64)
-        order = np.argsort(hashes)
-        found.append(Statistics(n_items, n_words or 0, longest or 1, hashes[order], np.array([r["df"] for r in rows], np.int64)[order]))
-    return found
-
-
-def _all_leaks(benchmark: DataFrame) -> Column:
-    """Leaks of all items: one index per ``SHARD_ITEMS`` of them, searched in the same pass over the text."""
-    shards = max(1, math.ceil(benchmark.count() / SHARD_ITEMS))
-    items = benchmark.select("item_id", "text", F.pmod(F.xxhash64("item_id"), F.lit(shards)).alias("shard"))
-    if shards > 1:
-        ensure_workspace(benchmark.sparkSession)
-        overall = _statistics(items.select("shard", "text"), shards)
-    else:
-        overall = [None]
-    found = []
-    for n in range(shards):
-        rows = items.where(F.col("shard") == n).orderBy("item_id", "text").collect()
-        found.append(leaks_in([(r["item_id"], r["text"]) for r in rows], overall=overall[n]))
-    return F.concat(*found)
+        known = np.flatnonzero(asked.has(words))
+        owner = np.searchsorted(starts, known, side="right") - 1
+        passage = (known - starts[owner]) // stride
+        inner = passage > 0  # a passage covers two strides
+        rows = np.stack([np.append(owner, owner[inner]), np.append(passage, passage[inner] - 1), np.append(words[known], words[known[inner]]).view(np.int64)])
+        owner, passage, term = np.unique(rows, axis=1)
+        yield {"doc": batch.column("doc").take(pa.array(owner)), "passage": passage, "term": term}
+
+    key = "doc struct<id: long, hash: long>"
+    passages = map_texts(texts, list_terms, f"{key}, passage long, term long")
+    near = passages.join(maxima, "term").groupBy("doc", "passage", "block").agg(F.sum("most").alias("bound")).where("bound >= 0.9999")
+    asked_for = near.join(blocks, "block").groupBy("doc", "item").agg(
+        F.collect_set("passage").alias("passages"), *(F.first(c).alias(c) for c in ("item_id", "item_text", "terms", "weights"))
+    )
+
+    def score(batch: pa.RecordBatch) -> Iterator[dict]:
+        words, starts = _words(batch.column("text"))
+        for n, row in enumerate(batch.drop_columns(["text"]).to_pylist()):
+            item = Item(row["item_id"], row["item_text"], _words(pa.array([row["item_text"]]))[0])
+            terms, weights = np.array(row["terms"], np.int64).view(np.uint64), np.array(row["weights"])
+            best = None
+            for passage in sorted(row["passages"]):
+                begin = starts[n] + passage * stride
+                found = words[begin : min(begin + 2 * stride, starts[n + 1])]
+                total = float(weights[np.isin(terms, found)].sum())
+                if total >= 0.9999 and (best is None or total * MIN_SCORE > best["score"]):
+                    question, answer = item.overlaps(_runs(found, item.run))
+                    if question >= MIN_OVERLAP and answer >= MIN_OVERLAP:
+                        best = {"item_id": row["item_id"], "score": total * MIN_SCORE, "question_overlap": question, "answer_overlap": answer}
+            if best:
+                yield {"doc": [row["doc"]], "hit": [best]}
+
+    scored = map_texts(texts.dropDuplicates(["doc"]).join(asked_for, "doc"), score, f"{key}, hit {HITS[6:-1]}")
+    return scored.groupBy("doc").agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``row``, each of ``docs`` as a struct, and ``hits``, the items found in its text.
+
+    A benchmark of up to ``INDEX_ITEMS`` items is sent to the tasks as one index; a larger one stays a table.
+    """
+    rows = benchmark.select("item_id", "text").orderBy("item_id", "text").limit(INDEX_ITEMS + 1).collect()
+    if len(rows) <= INDEX_ITEMS:
+        return docs.select(F.struct("*").alias("row"), leaks_in([(r["item_id"], r["text"]) for r in rows]).alias("hits"))
+    found = _joined_leaks(docs, benchmark)
+    return docs.select(F.struct("*").alias("row"), _key().alias("doc")).join(found, "doc", "left").select(
+        "row", F.coalesce("hits", F.array().cast(HITS)).alias("hits")
+    )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per leaked item of ``benchmark`` (``item_id``, ``text``) in each of ``docs`` (``doc_id``, ``text``)."""
-    found = docs.select("doc_id", F.explode(_all_leaks(benchmark)).alias("hit"))
+    found = with_leaks(docs.select("doc_id", "text"), benchmark).select("row.doc_id", F.explode("hits").alias("hit"))
     return found.select("doc_id", "hit.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    searched = docs.select(F.struct("*").alias("row"), _all_leaks(benchmark).alias("hits"))
-    return searched.where(F.size("hits") == 0).select("row.*")
+    return with_leaks(docs, benchmark).where(F.size("hits") == 0).select("row.*")
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from inflight.llm.texts import PAGES, per_text, read_texts
 
 SAMPLE_PAGES = 300  # pages that the classifier is trained on, at most
+SAMPLE_PAGE_BYTES = 200_000  # larger pages are not trained on
 SMOOTHNESS = 3.0
 
 # Elements whose content is never text of the page, and elements that don't start a new block.
@@ -364,6 +365,7 @@ def main_text(weights: np.ndarray, page: str | Column = "html") -> Column:
 
 def fit_wording(pages: DataFrame, sample: int = SAMPLE_PAGES) -> np.ndarray:
     """Train on the pages (``page_id``, ``html``) with the smallest hashes of their ids."""
+    pages = pages.where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
     picked = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
     rows = pages.select("page_id", "html").join(F.broadcast(picked.distinct()), "page_id", "left_semi").orderBy("page_id", "html").limit(sample).collect()
     return train_wording([r["html"] or "" for r in rows])

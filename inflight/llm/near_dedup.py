@@ -215,36 +215,36 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
         F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"), F.count("*").alias("members")
     ).where("members > 1").checkpoint()
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    family = met.join(families, "hub").select("hub", "doc_id", "parts", part.alias("part"))
+    family = met.join(families, "hub").select("hub", "doc_id", "n_shingles", "parts", part.alias("part"))
     texts = docs.select("doc_id", "text").join(family.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = texts.dropDuplicates(["doc_id"]).join(single.select("doc_id", "sketch"), "doc_id").checkpoint()
 
     # First every part with its hub, which is a member of all parts.
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    seats = family.where("doc_id <> hub").unionByName(
+    seats = family.where("doc_id <> hub").drop("n_shingles").unionByName(
         family.where("doc_id = hub").select("hub", "doc_id", "parts", every_part.alias("part"))
     )
     seats = seats.withColumns({"visit": F.lit(0), "asks": F.lit(True), "component": F.col("doc_id")})
     links = _compare(seats, texts, shingle, percent)
 
-    # Then, in families of several parts, members not connected to the hub visit the other parts.
+    # Then, in families of several parts, members not connected to the hub visit all parts,
+    # in as few groups as their size allows: every group needs the whole family once more.
     wide = family.where("parts > 1").checkpoint()
     components = connected_components(links)
     own = wide.join(components, wide["doc_id"] == components["node"], "left").select(
-        "hub", "doc_id", "parts", "part", F.coalesce("component", "doc_id").alias("component")
+        "hub", "doc_id", "n_shingles", "parts", "part", F.coalesce("component", "doc_id").alias("component")
     ).checkpoint()
     of_hub = own.where("doc_id = hub").select("hub", F.col("component").alias("hub_component"))
-    lone = own.join(of_hub, "hub").where("component <> hub_component").drop("hub_component").checkpoint()
-    visits = lone.groupBy("hub").agg(F.max("parts").alias("visits"))
-    guests = lone.select("hub", "doc_id", "component", every_part.alias("to"), "part")
+    lone = own.join(of_hub, "hub").where("component <> hub_component")
+    visits = lone.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("visits")).checkpoint()
+    guests = lone.join(visits, "hub").select(
+        "hub", "doc_id", "component", "parts", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("visits")).alias("visit")
+    ).checkpoint()
     residents = own.join(visits, "hub").select(
-        "hub", "doc_id", "component", "part",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)).alias("visit"),
+        "hub", "doc_id", "component", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("visits") - 1)).alias("visit")
     )
-    seats = residents.withColumn("asks", F.lit(False)).where("visit <> part").unionByName(
-        guests.where("to <> part").select(
-            "hub", "doc_id", "component", F.col("to").alias("part"), F.col("part").alias("visit"), F.lit(True).alias("asks")
-        )
+    seats = residents.join(guests, ["hub", "doc_id", "visit"], "left_anti").withColumn("asks", F.lit(False)).unionByName(
+        guests.select("hub", "doc_id", "component", every_part.alias("part"), "visit", F.lit(True).alias("asks"))
     )
     return links.unionByName(_compare(seats, texts, shingle, percent)).checkpoint()
 

@@ -9,6 +9,7 @@ Null texts count as empty and have no tokens.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -37,6 +38,7 @@ def count_tokens(vocabulary: str, text: str | Column = "text") -> Column:
 
 
 def _tokenizers(content: bytes) -> Callable[[pa.Array], pa.Array]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(content)

@@ -111,6 +111,25 @@ def test_chain_of_near_duplicates_across_parts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(chain, 0)
 
 
+def test_a_visit_repeats_a_family_once(spark, monkeypatch):
+    """Rows that are compared grow with a family, not with its square, if one member is unlike the others."""
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 1000)
+    monkeypatch.setattr(near_dedup, "_BAND_FACTORS", np.zeros(near_dedup.BAND_SIZE, np.uint64))  # one bucket for all
+    base, moved = sentences(3, 200), []
+    compare = near_dedup._compare
+
+    def counted(seats, *args):
+        moved.append(seats.count())
+        return compare(seats, *args)
+
+    monkeypatch.setattr(near_dedup, "_compare", counted)
+    for n in (50, 100):
+        rows = [(i, " ".join([*base, f"copy{i}"])) for i in range(n)] + [(1000, " ".join(sentences(4, 200)))]
+        found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+        assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(n), 0) | {1000: 1000}
+        assert moved[-1] <= 1.5 * n
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_dedup.near_duplicates(empty).collect() == []
 
@@ -203,7 +222,9 @@ def test_sentencepiece_counts(docs):
         assert r.n == len(processor.encode(r.text or ""))
 
 
-def test_leaks(spark, docs, empty):
+@pytest.mark.parametrize("index_items", [1024, 1])
+def test_leaks(spark, docs, empty, monkeypatch, index_items):
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", index_items)
     # Made-up benchmark items: questions with their answers.
     items = [(i, " ".join(sentences(500 + i, 20 + i)) + ". " + " ".join(sentences(900 + i, 8)) + ".") for i in range(40)]
     benchmark = spark.createDataFrame([*items, (98, None), (99, "a b")], "item_id long, text string")
@@ -223,7 +244,9 @@ def test_leaks(spark, docs, empty):
     assert decontamination.drop_leaks(docs, benchmark).columns == docs.columns
 
 
-def test_short_items_leak_as_a_whole(spark):
+@pytest.mark.parametrize("index_items", [1024, 1])
+def test_short_items_leak_as_a_whole(spark, monkeypatch, index_items):
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", index_items)
     # Made-up benchmark items of one to four words, and one without any.
     items = [(1, "Paris."), (2, "blue whale"), (3, "Who wrote it? Homer."), (4, "?!"), (5, " ".join(sentences(500, 20)))]
     rows = [
@@ -235,14 +258,14 @@ def test_short_items_leak_as_a_whole(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 3), (4, 1), (4, 2)]
 
 
-def test_leak_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+def test_leaks_are_the_same_from_an_index_and_from_tables(spark, monkeypatch):
     # Made-up benchmark items; the texts hold parts of them.
     items = [(i, " ".join(sentences(500 + i, 20 + i)) + ".") for i in range(40)]
     texts = spark.createDataFrame([(i, " ".join(t.split()[: 16 + i])) for i, t in items], "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = []
     for size in (1024, 7):
-        monkeypatch.setattr(decontamination, "SHARD_ITEMS", size)
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
         rows = decontamination.find_leaks(texts, benchmark).collect()
         found.append({(r.doc_id, r.item_id): r.score for r in rows})
     assert found[0] and found[1] == pytest.approx(found[0])
