@@ -230,12 +230,16 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
     # Then, in families of several parts, members not connected to the hub visit all parts,
     # in as few groups as their size allows: every group needs the whole family once more.
     wide = family.where("parts > 1").checkpoint()
+    if wide.isEmpty():
+        return links
     components = connected_components(links)
     own = wide.join(components, wide["doc_id"] == components["node"], "left").select(
         "hub", "doc_id", "n_shingles", "parts", "part", F.coalesce("component", "doc_id").alias("component")
     ).checkpoint()
     of_hub = own.where("doc_id = hub").select("hub", F.col("component").alias("hub_component"))
-    lone = own.join(of_hub, "hub").where("component <> hub_component")
+    lone = own.join(of_hub, "hub").where("component <> hub_component").checkpoint()
+    if lone.isEmpty():
+        return links
     visits = lone.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("visits")).checkpoint()
     guests = lone.join(visits, "hub").select(
         "hub", "doc_id", "component", "parts", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("visits")).alias("visit")
