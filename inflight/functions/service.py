@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 
 def md5_lookup(url: str) -> str:
@@ -113,3 +113,58 @@ class BusyService:
             self._running -= 1
             self._answers += 1
         return {"result": md5_lookup(url), "allowed": allowed, "in_flight": running}
+
+
+def referring_lookup(item: str) -> tuple[str, list[str]]:
+    """Stand-in whose answer, an MD5, names two further items: its first and its second four characters."""
+    answer = md5_lookup(item)
+    return answer, [answer[:4], answer[4:8]]
+
+
+def file_pieces(content: str, size: int = 64 << 10) -> Iterator[bytes]:
+    """Stand-in for a file server: the UTF-8 bytes of ``content``, at most ``size`` at a time."""
+    data = content.encode("utf-8")
+    for at in range(0, len(data), size):
+        yield data[at : at + size]
+
+
+RUNNING = "running"
+
+
+class TicketService:
+    """Stand-in that takes work in and answers later; its tickets say when the work is done."""
+
+    def submit(self, request_id: int, url: str) -> str:
+        """Begin the work for a request, which takes 1 to 4 seconds, and return its ticket."""
+        ready_at = time.time() + 1 + request_id % 4
+        return f"{request_id}/{ready_at!r}/{md5_lookup(url)}"
+
+    def collect(self, ticket: str) -> str:
+        """The answer, or :data:`RUNNING` until the work is done."""
+        _, ready_at, answer = ticket.split("/")
+        return answer if time.time() >= float(ready_at) else RUNNING
+
+
+class PartlyDown:
+    """Stand-in for services of which some are down at first, and some always.
+
+    ``down_s`` gives the seconds from the first call on in which an endpoint's calls fail, each
+    after ``fail_s``. Every task gets services of its own.
+    """
+
+    def __init__(self, down_s: dict[int, float], fail_s: float = 1.0):
+        self._settings = (down_s, fail_s)
+        self._began: float | None = None
+
+    def __reduce__(self):
+        return type(self), self._settings
+
+    def __call__(self, endpoint_id: int | None, url: str) -> str:
+        down_s, fail_s = self._settings
+        now = time.monotonic()
+        if self._began is None:
+            self._began = now
+        if now - self._began < down_s.get(endpoint_id, 0.0):
+            time.sleep(fail_s)
+            raise CallFailed(f"endpoint {endpoint_id} is down")
+        return md5_lookup(url)
