@@ -65,23 +65,27 @@ def look_up(rows: DataFrame, facts: DataFrame, key: str, n_rows: int) -> DataFra
     return rows.join(F.broadcast(few), key).unionByName(others)
 
 
-def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
-    """``doc`` and ``spans``, the stretches of symbols covered by repeated windows.
-
-    ``docs`` comes from :func:`with_key`. Spans are half-open, counted from the
-    start of the text, and may overlap; texts without any are left out.
+def repeated_runs(
+    docs: DataFrame, symbols: Symbols, window: int, gram: int, scratch: Scratch, linked: bool = False
+) -> tuple[DataFrame, int]:
+    """The runs of windows whose anchor occurs more than once, and how many runs there are in all.
+
+    Columns: ``doc``, ``first`` and ``last`` (starts of windows), ``label`` (fingerprint of all that the run
+    covers) and ``differs`` (whether its anchor has several labels). With ``linked`` also ``next``, the label of
+    the run behind it, which is 0 at the end of a text.
     """
-    scratch = Scratch(docs.sparkSession)
 
     def find_runs(batch: pa.RecordBatch) -> Iterator[dict]:
         runs = anchored_runs(*symbols(batch.column("text")), window, gram)
+        follows = np.append(runs.text[1:] == runs.text[:-1], False)[: len(runs.text)]
         yield {
             "doc": batch.column("doc").take(pa.array(runs.text)), "first": runs.first, "last": runs.last,
-            "anchor": runs.anchor, "label": runs.label,
+            "anchor": runs.anchor, "label": runs.label, "next": np.where(follows, np.roll(runs.label, -1), np.uint64(0)),
         }
 
-    key = "doc struct<id: long, hash: long>"
-    runs = scratch.store(map_texts(docs.select("doc", "text"), find_runs, f"{key}, first int, last int, anchor long, label long"), "runs")
+    columns = "doc struct<id: long, hash: long>, first int, last int, anchor long, label long, next long"
+    found = map_texts(docs.select("doc", "text"), find_runs, columns)
+    runs = scratch.store(found if linked else found.drop("next"), "runs")
     repeated = scratch.store(
         runs.groupBy("anchor")
         .agg(F.count("*").alias("times"), (F.min("label") != F.max("label")).alias("differs"))
@@ -92,17 +96,15 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
     runs = scratch.store(look_up(runs, repeated, "anchor", n_runs).drop("anchor"), "repeated-runs")
     scratch.free("runs")
     scratch.free("repeated-anchors")
+    return runs, n_runs
 
-    # One example of each surrounding, read again window by window.
-    surroundings = scratch.store(
-        runs.where("differs")
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("times"), F.first("doc.id").alias("id"), F.first("doc.hash").alias("hash"),
-            F.first("first").alias("first"), F.first("last").alias("last"),
-        ),
-        "surroundings",
-    )
+
+def partly_repeated(docs: DataFrame, surroundings: DataFrame, symbols: Symbols, window: int, scratch: Scratch) -> DataFrame:
+    """``label``, ``low`` and ``high``: the outermost repeated windows of runs that occur once.
+
+    ``surroundings`` has one example of each label to compare: ``label``, ``times``, ``id`` and ``hash`` of the
+    document, ``first`` and ``last``. The examples are read again window by window.
+    """
     examples = surroundings.groupBy(F.struct("id", "hash").alias("doc")).agg(
         F.collect_list(F.struct("label", "times", "first", "last")).alias("runs")
     )
@@ -123,21 +125,54 @@ def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) ->
         map_texts(docs.join(examples, "doc").select("text", "runs"), list_windows, "window long, label long, at int, alone boolean"),
         "windows",
     )
-    twice = windows.groupBy("window").agg(F.sum(F.when(F.col("alone"), 1).otherwise(2)).alias("times")).where("times > 1")
+    times = F.sum(F.when(F.col("alone"), 1).otherwise(2)).alias("times")
+    twice = scratch.store(windows.groupBy("window").agg(times).where("times > 1"), "repeated-windows")
     # All windows of a run overlap at its anchor, so the outermost repeated ones tell what is covered.
     covered = scratch.store(
-        windows.where("alone").join(twice, "window").groupBy("label").agg(F.min("at").alias("low"), F.max("at").alias("high")),
+        look_up(windows.where("alone").drop("alone"), twice, "window", windows.count())
+        .groupBy("label").agg(F.min("at").alias("low"), F.max("at").alias("high")),
         "covered",
     )
+    scratch.free("repeated-windows")
     scratch.free("windows")
+    return covered
+
+
+def repeated_spans(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
+    """``doc`` and ``spans``, the stretches of symbols covered by repeated windows.
+
+    ``docs`` comes from :func:`with_key`. Spans are half-open, counted from the
+    start of the text, and may overlap; texts without any are left out.
+    """
+    scratch = Scratch(docs.sparkSession)
+    runs, n_runs = repeated_runs(docs, symbols, window, gram, scratch)
+    surroundings = scratch.store(
+        runs.where("differs")
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("times"), F.first("doc.id").alias("id"), F.first("doc.hash").alias("hash"),
+            F.first("first").alias("first"), F.first("last").alias("last"),
+        ),
+        "surroundings",
+    )
+    covered = partly_repeated(docs, surroundings, symbols, window, scratch)
     several = surroundings.where("times > 1").select("label", "times")
     whole = runs.where("NOT differs").unionByName(look_up(runs.where("differs"), several, "label", n_runs)).select(
         "doc", "first", (F.col("last") + window).alias("end")
     )
-    partly = runs.where("differs").join(covered, "label").select(
+    return spans_of(whole.unionByName(partial_spans(runs, covered, window)))
+
+
+def partial_spans(runs: DataFrame, covered: DataFrame, window: int) -> DataFrame:
+    """``doc``, ``first`` and ``end`` of what :func:`partly_repeated` found in ``runs``."""
+    return runs.where("differs").join(covered, "label").select(
         "doc", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high") + window).alias("end")
     )
-    return whole.unionByName(partly).groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+
+
+def spans_of(spans: DataFrame) -> DataFrame:
+    """One row per document with all its spans."""
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
 def covered_symbols(spans: pa.Scalar, length: int) -> np.ndarray:

@@ -17,6 +17,8 @@ from inflight.llm import (
     bpe, components, decontamination, exact_dedup, language, main_text, near_dedup, substring_dedup, suffix_dedup,
     token_counts, toxicity,
 )
+from inflight.llm.repeats import with_key
+from inflight.llm.texts import Scratch
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, label long, row int"
 SPACE = r"[\x20\x09-\x0D]"
@@ -171,6 +173,21 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).collect() == []
 
 
+def test_paths_are_compacted_where_they_do_not_branch(spark):
+    # Made-up pieces: 1 to 11 in a row; 12 leads to 13, which also occurs without it; 14 stands alone.
+    pieces = [(i, 2, i, i + 1 if i < 11 else None) for i in range(1, 12)] + [(12, 2, 5, 13), (13, 3, 7, None), (14, 4, 1, None)]
+    paths = substring_dedup.compact_paths(spark.createDataFrame(pieces, "label long, times long, edges int, next long"), Scratch(spark))
+    assert sorted(map(tuple, paths.collect())) == [(1, 2, 66), (12, 2, 5), (13, 3, 7), (14, 4, 1)]
+
+
+def test_passages_are_confirmed_by_their_words(spark):
+    docs = with_key(spark.createDataFrame([(1, "a b  c d"), (2, "x a\tb c"), (3, "a b d")], "doc_id long, text string"))
+    spans = spark.createDataFrame([(1, 0, 3), (2, 1, 4), (3, 0, 3)], "doc_id long, first int, end int")
+    passages = docs.join(spans, "doc_id").select("doc", "first", "end")
+    found = substring_dedup.confirmed(docs, passages, Scratch(spark)).collect()
+    assert sorted((r.doc.id, r.first, r.end) for r in found) == [(1, 0, 3), (2, 1, 4)]
+
+
 def test_repeated_strings(docs, empty):
     rows = [(i, t.encode()) for i, t in table(docs)]
     want = []
