@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
@@ -14,6 +15,13 @@ from conftest import assert_matches_sql, rows_of
 from inflight.streaming import jobs
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Every file is a micro-batch of its own, as if it were large."""
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    monkeypatch.setattr(jobs, "LEARNING_BATCH_BYTES", 1)
+
+
 def _split(src: str, dst: str, name: str, order: str, parts: int, repeat_every: int = 0) -> None:
     """Write table ``name`` of ``src`` as ``parts`` files in ``order``; with
     ``repeat_every``, later files also carry copies of earlier rows (redeliveries)."""
@@ -39,6 +47,12 @@ def _with_views(tmp: str, small_dir: str) -> None:
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(tmp, f"{name}.parquet"))
 
 
+def _with_views_of_other_tables(tmp: str, small_dir: str, streamed: str) -> None:
+    os.makedirs(tmp)
+    for name in {"endpoints", "result_cache", "requests", "call_log"} - {streamed}:
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(tmp, f"{name}.parquet"))
+
+
 def test_stream_enrich_survives_restarts(spark, small_dir, tmp_path):
     base = str(tmp_path / "in")
     _split(small_dir, base, "requests", "ingested_at", 4, repeat_every=7)
@@ -256,3 +270,16 @@ def test_cached_enrichment_starts_with_a_batch_without_calls(spark, small_dir, t
     os.utime(os.path.join(folder, "part-000.parquet"), (1_700_000_000,) * 2)
     out = jobs.stream_enrich_cached(spark, base, root=str(tmp_path / "job"))
     assert out.count() == len(set(table["request_id"].to_pylist()))
+
+
+@pytest.mark.parametrize(("job", "table", "order"), [
+    ("stream_call_metrics", "call_log", "logged_at"),
+])
+def test_many_small_files_make_few_micro_batches(spark, small_dir, tmp_path, monkeypatch, job, table, order):
+    monkeypatch.undo()
+    base, root = str(tmp_path / "in"), str(tmp_path / "job")
+    _with_views_of_other_tables(base, small_dir, table)
+    _split(small_dir, base, table, order, 6)
+    getattr(jobs, job)(spark, base, root=root)
+    read = [b for b in os.listdir(os.path.join(root, "checkpoint", "sources", "0")) if b.isdigit()]
+    assert len(read) == 1
