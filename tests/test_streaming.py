@@ -276,6 +276,7 @@ def test_cached_enrichment_starts_with_a_batch_without_calls(spark, small_dir, t
     ("stream_longest_call", "call_log", "logged_at"),
     ("stream_call_metrics", "call_log", "logged_at"),
     ("stream_late_requests", "requests", "ingested_at"),
+    ("stream_enrich_requests", "requests", "ingested_at"),
     ("stream_unanswered_requests", "requests", "ingested_at"),
 ])
 def test_many_small_files_make_few_micro_batches(spark, small_dir, tmp_path, monkeypatch, job, table, order):
