@@ -9,7 +9,8 @@ import time
 import pytest
 
 from conftest import duck
-from inflight.functions.service import BusyService, CallRefused, md5_lookup
+from inflight.functions.service import BusyService, CallRefused, PartlyDown, md5_lookup
+from inflight.operators import outages
 from inflight.operators.pool import ordered_calls
 from inflight.operators.races import AdaptiveLoad, hedged
 from inflight.plans.resilience import enrich_adaptive, enrich_hedged
@@ -88,3 +89,17 @@ def test_enrich_adaptive(spark, small_dir):
     assert {r.request_id: r.result for r in rows} == want and len(rows) == len(want)
     for r in rows:
         assert (r.allowed is None and r.in_flight is None and r.n_refused == 0) if r.result is None else 1 <= r.in_flight <= r.allowed
+
+
+def test_quick_calls_are_handed_over_together(monkeypatch):
+    handed, submit = [], outages.ThreadPoolExecutor.submit
+
+    def counted(pool, fn, *args):
+        handed.append(args)
+        return submit(pool, fn, *args)
+
+    monkeypatch.setattr(outages.ThreadPoolExecutor, "submit", counted)
+    calls = (outages.Call(n % 3, n, (n % 3, str(n))) for n in range(20_000))
+    outcomes = {o.key: o.result for o in outages.OutageCalls(PartlyDown({}), 10).run(calls)}
+    assert outcomes == {n: md5_lookup(str(n)) for n in range(20_000)}
+    assert len(handed) < 5_000
