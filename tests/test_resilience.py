@@ -34,6 +34,18 @@ def test_a_hanging_call_is_overtaken():
     never.set()
 
 
+def test_quick_calls_share_threads():
+    threads = set()
+
+    def service(number: int, attempt: int) -> int:
+        threads.add(threading.current_thread())
+        return number
+
+    call = hedged(service)
+    assert [call(5000.0, n)["result"] for n in range(200)] == list(range(200))
+    assert len(threads) < 20
+
+
 def test_failures_of_hedged_calls():
     def service(kind: str, attempt: int) -> str:
         if kind == "fails" or attempt == 2:
