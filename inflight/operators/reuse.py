@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from inflight.operators.calls import ship_library
 from inflight.operators.ordering import with_ordinal
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18  # a task holds a block's pairs, several times over while it compares them
 MAX_BLOCKS = 4096  # blocks grow beyond this number, so that pairs of blocks stay few
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import statistics
 import threading
 import time
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from conftest import duck
@@ -13,6 +15,7 @@ from inflight.functions.service import BusyService, CallRefused, PartlyDown, md5
 from inflight.operators import outages
 from inflight.operators.pool import ordered_calls
 from inflight.operators.races import AdaptiveLoad, hedged
+from inflight.operators.reuse import BLOCK, smaller_before
 from inflight.plans.resilience import enrich_adaptive, enrich_hedged
 
 
@@ -115,3 +118,13 @@ def test_quick_calls_are_handed_over_together(monkeypatch):
     outcomes = {o.key: o.result for o in outages.OutageCalls(PartlyDown({}), 10).run(calls)}
     assert outcomes == {n: md5_lookup(str(n)) for n in range(20_000)}
     assert len(handed) < 5_000
+
+
+def test_comparing_a_block_of_uses_takes_little_memory():
+    places = np.arange(BLOCK)[::-1].copy()
+    tracemalloc.start()
+    try:
+        assert not smaller_before(places).any()
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
