@@ -277,6 +277,7 @@ def test_cached_enrichment_starts_with_a_batch_without_calls(spark, small_dir, t
     ("stream_call_metrics", "call_log", "logged_at"),
     ("stream_late_requests", "requests", "ingested_at"),
     ("stream_enrich_requests", "requests", "ingested_at"),
+    ("stream_enrich_cached", "requests", "ingested_at"),
     ("stream_unanswered_requests", "requests", "ingested_at"),
 ])
 def test_many_small_files_make_few_micro_batches(spark, small_dir, tmp_path, monkeypatch, job, table, order):
@@ -287,3 +288,18 @@ def test_many_small_files_make_few_micro_batches(spark, small_dir, tmp_path, mon
     getattr(jobs, job)(spark, base, root=root)
     read = [b for b in os.listdir(os.path.join(root, "checkpoint", "sources", "0")) if b.isdigit()]
     assert len(read) == 1
+
+
+def test_cached_enrichment_calls_each_miss_once(spark, small_dir, tmp_path):
+    base, calls = str(tmp_path / "in"), tmp_path / "calls"
+    calls.mkdir()
+    _split(small_dir, base, "requests", "ingested_at", 2)
+    _with_views(base, small_dir)
+    folder = str(calls)
+
+    def counted(url: str) -> str:
+        with tempfile.NamedTemporaryFile(dir=folder, delete=False):
+            return url
+
+    rows = jobs.stream_enrich_cached(spark, base, counted, root=str(tmp_path / "job")).collect()
+    assert len(os.listdir(calls)) == sum(not r.from_cache and r.result is not None for r in rows)
