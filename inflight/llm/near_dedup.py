@@ -34,7 +34,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,17 +166,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     ).checkpoint()
 
     # One document stands for all with the same set.
-    distinct = (
-        sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    single = (
+        sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
+        .select("set_id", "first.*")
+        .checkpoint()
     )
-    single = sketched.join(distinct, ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"])
-    links = _links(docs, single.select("doc_id", "n_shingles", "sketch").checkpoint(), shingle, percent)
-    components = connected_components(links)
+    components = connected_components(_links(docs, single.drop("set_id"), shingle, percent))
 
-    named = (
-        distinct.join(components, distinct["doc_id"] == components["node"], "left")
-        .select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
-        .checkpoint()
+    named = single.join(components, single["doc_id"] == components["node"], "left").select(
+        "set_id", F.coalesce("component", "doc_id").alias("component_id")
     )
     component = F.coalesce("component_id", "doc_id")
     return sketched.join(named, "set_id", "left").select(
@@ -200,7 +198,7 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
             )
 
     banded = single.mapInArrow(bands, "band long, doc_id long, n_shingles long")
-    full = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
+    full = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     placed = banded.join(full, "band").checkpoint()
     fullness = placed.groupBy("doc_id").agg(F.sum("members").alias("fullness"))
     hubs = (
@@ -208,14 +206,13 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
         .groupBy("band")
         .agg(F.max(F.struct("fullness", F.bitwise_not("doc_id").alias("id"))).alias("best"))
         .select("band", F.bitwise_not("best.id").alias("hub"))
-        .checkpoint()
     )
     met = placed.join(hubs, "band").groupBy("hub", "doc_id").agg(F.first("n_shingles").alias("n_shingles")).checkpoint()
     families = met.groupBy("hub").agg(
         F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"), F.count("*").alias("members")
-    ).where("members > 1").checkpoint()
+    ).where("members > 1")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    family = met.join(families, "hub").select("hub", "doc_id", "n_shingles", "parts", part.alias("part"))
+    family = met.join(families, "hub").select("hub", "doc_id", "n_shingles", "parts", part.alias("part")).checkpoint()
     texts = docs.select("doc_id", "text").join(family.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = texts.dropDuplicates(["doc_id"]).join(single.select("doc_id", "sketch"), "doc_id").checkpoint()
 
@@ -229,7 +226,7 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
 
     # Then, in families of several parts, members not connected to the hub visit all parts,
     # in as few groups as their size allows: every group needs the whole family once more.
-    wide = family.where("parts > 1").checkpoint()
+    wide = family.where("parts > 1")
     if wide.isEmpty():
         return links
     components = connected_components(links)
@@ -250,22 +247,24 @@ def _links(docs: DataFrame, single: DataFrame, shingle: int, percent: int) -> Da
     seats = residents.join(guests, ["hub", "doc_id", "visit"], "left_anti").withColumn("asks", F.lit(False)).unionByName(
         guests.select("hub", "doc_id", "component", every_part.alias("part"), "visit", F.lit(True).alias("asks"))
     )
-    return links.unionByName(_compare(seats, texts, shingle, percent)).checkpoint()
+    # What is connected already goes on as one link per document.
+    connected = components.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected.unionByName(_compare(seats, texts, shingle, percent))
 
 
 def _compare(seats: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links found among the documents seated together at (``hub``, ``part``, ``visit``)."""
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(len(rows), -1)
-        sets = list(shingle_sets(pa.array(rows["text"], pa.large_string()), shingle))
+    def compare(rows: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint16).reshape(len(rows), -1)
+        sets = list(shingle_sets(pa.concat_arrays(rows["text"].chunks), shingle))
         ids = rows["doc_id"].to_numpy()
         order = np.lexsort((ids, ids != rows["hub"].to_numpy()))
         found = links_among(ids, sketches, sets, order, percent, rows["asks"].to_numpy(), rows["component"].to_numpy())
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     seated = seats.select("hub", "part", "visit", "doc_id", "asks", "component").join(texts, "doc_id")
-    return seated.groupBy("hub", "part", "visit").applyInPandas(compare, "a long, b long").checkpoint()
+    return seated.groupBy("hub", "part", "visit").applyInArrow(compare, "a long, b long").checkpoint()
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

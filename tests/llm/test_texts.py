@@ -153,6 +153,14 @@ def test_components_of_a_chain(spark):
     assert {r.node: r.component for r in found} == {i: 0 for i in range(41)} | {100: 100, 101: 100, 105: 100}
 
 
+def test_components_that_are_stars_need_no_round(spark, monkeypatch):
+    rounds, downward = [], components._downward
+    monkeypatch.setattr(components, "_downward", lambda edges: rounds.append(1) or downward(edges))
+    found = components.connected_components(spark.createDataFrame([(3, 1), (1, 2), (9, 8)], "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
+    assert len(rounds) == 1
+
+
 def covered(sequences, window):
     """Brute force: which symbols lie in a window that starts in two places or more."""
     keys = [[s[i : i + window] for i in range(len(s) - window + 1)] for s in sequences]
