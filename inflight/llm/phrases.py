@@ -14,7 +14,9 @@ chance, at the cut that explains it best. Phrases never cross punctuation or lin
    bitmap of bounded size; where it is too small to tell two fingerprints apart, more is
    counted than needed, never less.
 3. Then words and phrases are counted as text, and summed over all shards. All figures
-   of the result come from these exact counts.
+   of the result come from these exact counts. A shard hands them over in blocks by
+   fingerprint, one row each, so the rows grow with the text and not with the phrases
+   that more text makes frequent.
 
 Languages are counted apart; a null language counts as ``und``. A-Z are read as a-z.
 Null and empty texts have no words. A row that is given twice counts twice.
@@ -27,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ MIN_COUNT = 100
 LONGEST = 5
 TOP = 2000
 COVERED_PERCENT = 100  # a phrase goes if a longer one that holds it has this share of its count
+SHARD_BYTES = 3 << 20  # text of one shard; its index takes some twenty times as much memory
+BLOCK_BITS = 10  # a language's phrases are summed up in 1024 blocks
 BITMAP_BITS = 27  # 16 MB at most, however many phrases are frequent
 
 # Characters that end a piece, and all that separate words.
@@ -87,15 +92,30 @@ class PhraseIndex:
 class Words(NamedTuple):
     """The words of a batch of texts."""
 
-    raw: bytes  # the texts' bytes, A-Z as a-z
+    raw: np.ndarray  # the texts' bytes, A-Z as a-z
     first: np.ndarray
     end: np.ndarray
     key: np.ndarray  # fingerprint of the word and its language
     text: np.ndarray  # index of its text
     follows: np.ndarray  # whether the word before is in the same piece
 
-    def phrase(self, at: int, length: int) -> str:
-        return b" ".join([self.raw[a:b] for a, b in zip(self.first[at : at + length], self.end[at : at + length])]).decode()
+    def phrases(self, at: np.ndarray, length: np.ndarray) -> pa.Array:
+        """The ``length`` words from each word ``at``, joined by spaces."""
+        words = _runs(at, length)
+        last = np.cumsum(length) - 1
+        inner = np.ones(len(words), dtype=bool)
+        inner[last] = False
+        sizes = self.end[words] - self.first[words] + inner
+        data = self.raw[_runs(self.first[words], sizes)]
+        ends = np.cumsum(sizes)
+        data[ends[inner] - 1] = ord(" ")
+        offsets = np.append(0, ends[last]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def _runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the runs of ``sizes`` that begin at ``first``, run after run."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
 
 
 def read_words(batch: pa.RecordBatch) -> Words:
@@ -110,7 +130,7 @@ def read_words(batch: pa.RecordBatch) -> Words:
         ended = np.cumsum(ENDS[data], dtype=np.int32)
         follows[1:] = (ended[first[1:]] == ended[first[:-1]]) & (owner[1:] == owner[:-1])
     upper = (data >= ord("A")) & (data <= ord("Z"))
-    return Words((data + 32 * upper.astype(np.uint8)).tobytes(), first, end, key, owner, follows)
+    return Words(data + 32 * upper.astype(np.uint8), first, end, key, owner, follows)
 
 
 def pair_keys(key: np.ndarray) -> np.ndarray:
@@ -149,27 +169,29 @@ def _count_pairs(batch: pa.RecordBatch) -> Iterator[dict]:
     words = read_words(batch)
     if not len(words.key):
         return
-    distinct, ids = np.unique(words.key, return_inverse=True)
-    sequence_ids, place = sequence(ids + 1, words.follows)
+    key, follows = words.key, words.follows
+    del words
+    ids = np.unique(key, return_inverse=True)[1]
+    sequence_ids, place = sequence(ids + 1, follows)
     word_at = np.zeros(len(sequence_ids), np.int64)
     word_at[place] = np.arange(len(ids))
-    pairs = pair_keys(words.key)
+    pairs = pair_keys(key)
+    del ids, place
     for length, at, times in PhraseIndex(sequence_ids, 2).phrases():
-        yield {"key": words.key[word_at[at]] if length == 1 else pairs[word_at[at]], "times": times}
+        yield {"key": key[word_at[at]] if length == 1 else pairs[word_at[at]], "times": times}
 
 
 def _count_phrases(batch: pa.RecordBatch, frequent: Bitmap, longest: int) -> Iterator[dict]:
-    """All words and phrases of one shard that can be frequent; a row without phrase counts all words."""
+    """All words and phrases of one shard that can be frequent, in blocks; the empty phrase counts all words."""
     words = read_words(batch)
     if not len(words.key):
         return
-    langs = batch.column("lang").to_pylist()
-    counts = np.bincount(words.text, minlength=len(langs))
-    yield {"lang": langs, "phrase": [None] * len(langs), "length": [0] * len(langs), "times": counts}
+    langs, lang = np.unique(batch.column("lang").to_pylist(), return_inverse=True)
+    totals = np.bincount(lang[words.text], minlength=len(langs))
+    yield {"lang": langs.tolist(), "block": [0] * len(langs), "phrases": [[""]] * len(langs), "times": totals[:, None].tolist()}
     known = frequent.has(words.key)
     _, at, times = np.unique(words.key[known], return_index=True, return_counts=True)
-    at = np.flatnonzero(known)[at]
-    yield _rows(words, langs, 1, at, times)
+    found = [(np.flatnonzero(known)[at], np.ones(len(at), np.int64), times)]
     joined = np.zeros(len(known), dtype=bool)  # with the word before
     joined[1:] = words.follows[1:] & known[1:] & known[:-1] & frequent.has(pair_keys(words.key))
     inside = joined.copy()
@@ -181,14 +203,25 @@ def _count_phrases(batch: pa.RecordBatch, frequent: Bitmap, longest: int) -> Ite
     word_at[place] = inside
     for length, at, times in PhraseIndex(sequence_ids, longest).phrases():
         if length > 1:
-            yield _rows(words, langs, length, word_at[at], times)
-
-
-def _rows(words: Words, langs: list[str], length: int, at: np.ndarray, times: np.ndarray) -> dict:
-    return {
-        "lang": [langs[i] for i in words.text[at].tolist()], "phrase": [words.phrase(i, length) for i in at.tolist()],
-        "length": np.full(len(at), length), "times": times,
-    }
+            found.append((word_at[at], np.full(len(at), length), times))
+    at, length, times = map(np.concatenate, zip(*found))
+    key = words.key[at]
+    for more in range(1, longest):
+        longer = length > more
+        key[longer] = mix(key[longer] * np.uint64(3) + words.key[at[longer] + more])
+    block = (lang[words.text[at]] << BLOCK_BITS) + (mix(key) >> np.uint64(64 - BLOCK_BITS)).astype(np.int64)
+    order = np.argsort(block, kind="stable")
+    blocks, begins = np.unique(block[order], return_index=True)
+    for some in np.array_split(np.arange(len(blocks)), -(-len(order) // 100_000)):
+        if len(some):
+            to = begins[some[-1] + 1] if some[-1] + 1 < len(begins) else len(order)
+            rows = order[begins[some[0]] : to]
+            offsets = pa.array(np.append(begins[some], to) - begins[some[0]], pa.int32())
+            yield {
+                "lang": langs[blocks[some] >> BLOCK_BITS].tolist(), "block": blocks[some] & ((1 << BLOCK_BITS) - 1),
+                "phrases": pa.ListArray.from_arrays(offsets, words.phrases(at[rows], length[rows])),
+                "times": pa.ListArray.from_arrays(offsets, pa.array(times[rows])),
+            }
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, bits: int = BITMAP_BITS) -> DataFrame:
@@ -198,11 +231,25 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("language"))
-    pairs = map_texts(texts.select("text", "language"), _count_pairs, "key long, times long")
+    pairs = map_texts(texts.select("text", "language"), _count_pairs, "key long, times long", SHARD_BYTES)
     frequent = Bitmap(pairs.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count), bits)
-    counted = map_texts(texts, lambda batch: _count_phrases(batch, frequent, longest), "lang string, phrase string, length int, times long")
-    counted = counted.groupBy("lang", "phrase", "length").agg(F.sum("times").alias("times"))
-    return Scratch(docs.sparkSession).store(counted.where((F.col("times") >= min_count) | (F.col("length") == 0)), "phrases")
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = pa.table({"phrase": pa.array([], pa.string()), "times": pa.array([], pa.int64())})
+        for batch in batches:
+            more = pa.table({"phrase": batch["phrases"].flatten(), "times": batch["times"].flatten().cast(pa.int64())})
+            counts = pa.concat_tables([counts, more]).group_by("phrase", use_threads=False).aggregate([("times", "sum")])
+            counts = counts.select(["phrase", "times_sum"]).rename_columns(["phrase", "times"])
+        counts = counts.filter(pc.or_(pc.equal(counts["phrase"], ""), pc.greater_equal(counts["times"], min_count)))
+        phrase = pc.if_else(pc.equal(counts["phrase"], ""), pa.scalar(None, pa.string()), counts["phrase"])
+        length = pc.fill_null(pc.add(pc.count_substring(phrase, " "), 1), 0).cast(pa.int32())
+        lang = pa.repeat(key[0], len(counts))
+        yield from pa.table({"lang": lang, "phrase": phrase, "length": length, "times": counts["times"]}).to_batches()
+
+    schema = "lang string, block int, phrases array<string>, times array<int>"
+    blocks = map_texts(texts, lambda batch: _count_phrases(batch, frequent, longest), schema, SHARD_BYTES)
+    counted = blocks.groupBy("lang", "block").applyInArrow(add_up, "lang string, phrase string, length int, times long")
+    return Scratch(docs.sparkSession).store(counted, "phrases")
 
 
 def collocations(

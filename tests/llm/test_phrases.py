@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inflight.llm import phrases
@@ -62,6 +63,20 @@ def test_a_small_bitmap_changes_nothing(spark, rows):
     assert sorted(map(str, count_phrases(docs, 20, bits=6).collect())) == sorted(map(str, count_phrases(docs, 20).collect()))
 
 
+def test_a_shard_hands_over_blocks_and_not_single_phrases():
+    class Every:
+        def has(self, keys):
+            return np.ones(len(keys), dtype=bool)
+
+    text = " ".join(f"w{i}" for i in range(5000))
+    batch = pa.RecordBatch.from_pydict({"text": [text], "lang": ["en"], "language": [1]})
+    parts = list(phrases._count_phrases(batch, Every(), 5))
+    assert sum(len(part["lang"]) for part in parts) <= 1 + (1 << phrases.BLOCK_BITS)
+    found = Counter(p for part in parts for row in pa.array(part["phrases"]).to_pylist() for p in row)
+    words = text.split()
+    assert found == Counter([""] + [" ".join(words[i : i + n]) for n in range(1, 6) for i in range(5001 - n)])
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], DOCS)).collect() == []
 
