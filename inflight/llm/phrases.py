@@ -8,15 +8,14 @@ chance, at the cut that explains it best. Phrases never cross punctuation or lin
    transform over word ids). A phrase is an interval of that order. Its extensions by a
    word to the right lie inside the interval; those to the left are found for all
    intervals at once by stepping to the words before (see :class:`PhraseIndex`).
-2. Words and pairs are counted first, by fingerprints, and summed over all shards. A
-   phrase can only be frequent if all its pairs are, which leaves a small part of the
-   text for the longer phrases. What is known to be frequent reaches the tasks as a
-   bitmap of bounded size; where it is too small to tell two fingerprints apart, more is
-   counted than needed, never less.
-3. Then words and phrases are counted as text, and summed over all shards. All figures
-   of the result come from these exact counts. A shard hands them over in blocks by
-   fingerprint, one row each, so the rows grow with the text and not with the phrases
-   that more text makes frequent.
+2. All phrases are counted first, by the upper half of their fingerprints, and summed
+   over all shards. A shard hands these over sorted and packed, at about two bytes a
+   phrase, so what is exchanged grows with the text and not with the phrases that more
+   text makes frequent. What is frequent reaches the tasks as a bitmap of bounded size.
+   Where two fingerprints can't be told apart, more is counted than needed, never less.
+3. Then the frequent words and phrases are counted as text, and summed over all shards.
+   All figures of the result come from these exact counts. A shard hands them over in
+   blocks by fingerprint, one row each.
 
 Languages are counted apart; a null language counts as ``und``. A-Z are read as a-z.
 Null and empty texts have no words. A row that is given twice counts twice.
@@ -41,7 +40,8 @@ LONGEST = 5
 TOP = 2000
 COVERED_PERCENT = 100  # a phrase goes if a longer one that holds it has this share of its count
 SHARD_BYTES = 3 << 20  # text of one shard; its index takes some twenty times as much memory
-BLOCK_BITS = 10  # a language's phrases are summed up in 1024 blocks
+BLOCK_BITS = 10  # phrases are summed up in 1024 blocks, as text in as many for each language
+SLOT_BITS = 32  # of the fingerprints by which phrases are counted first
 BITMAP_BITS = 27  # 16 MB at most, however many phrases are frequent
 
 # Characters that end a piece, and all that separate words.
@@ -133,9 +133,26 @@ def read_words(batch: pa.RecordBatch) -> Words:
     return Words(data + 32 * upper.astype(np.uint8), first, end, key, owner, follows)
 
 
-def pair_keys(key: np.ndarray) -> np.ndarray:
-    """Fingerprint of each word with the next one."""
-    return mix(key[:-1] * np.uint64(3) + key[1:])
+def phrase_keys(key: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Fingerprints of the ``length`` words from each word ``at``, from those of all words."""
+    found = key[at]
+    for more in range(1, length):
+        found = mix(found * np.uint64(3) + key[at + more])
+    return found
+
+
+def pack(slots: np.ndarray, times: np.ndarray) -> bytes:
+    """Ascending numbers and how often each occurs, in little space."""
+    columns = np.stack([np.diff(slots, prepend=slots[:1] * 0), times]).astype("<u4")
+    planes = columns.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1)  # like bytes side by side
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: pa.Buffer, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` numbers and their times that :func:`pack` was given."""
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd"), np.uint8).reshape(2, 4, size)
+    steps, times = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0]
+    return np.cumsum(steps, dtype=np.int64), times.astype(np.int32)
 
 
 def sequence(ids: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +181,11 @@ class Bitmap:
         return (self._parts[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _count_pairs(batch: pa.RecordBatch) -> Iterator[dict]:
-    """Fingerprints of all words and pairs of one shard, and how often they occur."""
+def _count_slots(batch: pa.RecordBatch, min_count: int, longest: int) -> Iterator[dict]:
+    """Upper bits of the fingerprints of all phrases of one shard, and how often they occur, in blocks.
+
+    Times stop at ``min_count``, which is all that matters for whether they reach it together.
+    """
     words = read_words(batch)
     if not len(words.key):
         return
@@ -175,10 +195,38 @@ def _count_pairs(batch: pa.RecordBatch) -> Iterator[dict]:
     sequence_ids, place = sequence(ids + 1, follows)
     word_at = np.zeros(len(sequence_ids), np.int64)
     word_at[place] = np.arange(len(ids))
-    pairs = pair_keys(key)
     del ids, place
-    for length, at, times in PhraseIndex(sequence_ids, 2).phrases():
-        yield {"key": key[word_at[at]] if length == 1 else pairs[word_at[at]], "times": times}
+    low = np.uint64(64 - SLOT_BITS)
+    counted = np.concatenate([
+        (phrase_keys(key, word_at[at], length) >> low << low) | np.minimum(times, min_count).astype(np.uint64)
+        for length, at, times in PhraseIndex(sequence_ids, longest).phrases()
+    ])
+    counted.sort()
+    slots, times = (counted >> low).astype(np.int64), counted & np.uint64((1 << 64 - SLOT_BITS) - 1)
+    width = 1 << (SLOT_BITS - BLOCK_BITS)
+    bounds = np.searchsorted(slots, np.arange((1 << BLOCK_BITS) + 1) * width)
+    blocks = np.flatnonzero(np.diff(bounds))
+    yield {
+        "block": blocks, "size": np.diff(bounds)[blocks],
+        "packed": [pack(slots[bounds[b] : bounds[b + 1]] - b * width, times[bounds[b] : bounds[b + 1]]) for b in blocks],
+    }
+
+
+def frequent_keys(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
+    """Fingerprints (``key``) that stand for all phrases that can occur ``min_count`` times; the lower bits are 0."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << (SLOT_BITS - BLOCK_BITS), np.int32)
+        for batch in batches:
+            for packed, size in zip(batch["packed"], batch["size"].to_pylist()):
+                np.add.at(counts, *unpack(packed.as_buffer(), size))
+        slots = np.flatnonzero(counts >= min_count) + key[0].as_py() * len(counts)
+        yield pa.RecordBatch.from_pydict({"key": slots << (64 - SLOT_BITS)})
+
+    blocks = map_texts(
+        texts, lambda batch: _count_slots(batch, min_count, longest), "block int, size int, packed binary", SHARD_BYTES
+    )
+    return blocks.groupBy("block").applyInArrow(add_up, "key long")
 
 
 def _count_phrases(batch: pa.RecordBatch, frequent: Bitmap, longest: int) -> Iterator[dict]:
@@ -191,9 +239,11 @@ def _count_phrases(batch: pa.RecordBatch, frequent: Bitmap, longest: int) -> Ite
     yield {"lang": langs.tolist(), "block": [0] * len(langs), "phrases": [[""]] * len(langs), "times": totals[:, None].tolist()}
     known = frequent.has(words.key)
     _, at, times = np.unique(words.key[known], return_index=True, return_counts=True)
-    found = [(np.flatnonzero(known)[at], np.ones(len(at), np.int64), times)]
+    at = np.flatnonzero(known)[at]
+    found = [(at, np.ones(len(at), np.int64), times, words.key[at])]
     joined = np.zeros(len(known), dtype=bool)  # with the word before
-    joined[1:] = words.follows[1:] & known[1:] & known[:-1] & frequent.has(pair_keys(words.key))
+    joined[1:] = words.follows[1:] & known[1:] & known[:-1]
+    joined[1:] &= frequent.has(phrase_keys(words.key, np.arange(len(known) - 1), 2))
     inside = joined.copy()
     inside[:-1] |= joined[1:]
     inside = np.flatnonzero(inside)
@@ -203,12 +253,11 @@ def _count_phrases(batch: pa.RecordBatch, frequent: Bitmap, longest: int) -> Ite
     word_at[place] = inside
     for length, at, times in PhraseIndex(sequence_ids, longest).phrases():
         if length > 1:
-            found.append((word_at[at], np.full(len(at), length), times))
-    at, length, times = map(np.concatenate, zip(*found))
-    key = words.key[at]
-    for more in range(1, longest):
-        longer = length > more
-        key[longer] = mix(key[longer] * np.uint64(3) + words.key[at[longer] + more])
+            at = word_at[at]
+            key = phrase_keys(words.key, at, length)
+            often = frequent.has(key)
+            found.append((at[often], np.full(int(often.sum()), length), times[often], key[often]))
+    at, length, times, key = map(np.concatenate, zip(*found))
     block = (lang[words.text[at]] << BLOCK_BITS) + (mix(key) >> np.uint64(64 - BLOCK_BITS)).astype(np.int64)
     order = np.argsort(block, kind="stable")
     blocks, begins = np.unique(block[order], return_index=True)
@@ -231,8 +280,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("language"))
-    pairs = map_texts(texts.select("text", "language"), _count_pairs, "key long, times long", SHARD_BYTES)
-    frequent = Bitmap(pairs.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count), bits)
+    frequent = Bitmap(frequent_keys(texts.select("text", "language"), min_count, longest), bits)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = pa.table({"phrase": pa.array([], pa.string()), "times": pa.array([], pa.int64())})

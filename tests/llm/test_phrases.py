@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from inflight.llm import phrases
+from inflight.llm.fingerprints import mix
 from inflight.llm.phrases import PhraseIndex, collocations, count_phrases
 
 DOCS = "doc_id long, text string, lang string, phrase string, times long"
@@ -77,6 +78,45 @@ def test_a_shard_hands_over_blocks_and_not_single_phrases():
     assert found == Counter([""] + [" ".join(words[i : i + n]) for n in range(1, 6) for i in range(5001 - n)])
 
 
+def test_a_shard_hands_over_no_rare_phrase_of_frequent_pairs():
+    text = " ".join(random.Random(2).choices("abcdefgh", k=2000))
+    batch = pa.RecordBatch.from_pydict({"text": [text], "lang": ["en"], "language": [1]})
+    words = phrases.read_words(batch).key
+
+    class WordsAndPairs:
+        def has(self, keys):
+            return np.isin(keys, np.append(words, mix(words[:-1] * np.uint64(3) + words[1:])))
+
+    parts = phrases._count_phrases(batch, WordsAndPairs(), 5)
+    found = [p for part in parts for row in pa.array(part["phrases"]).to_pylist() for p in row]
+    assert len(found) == 1 + 8 + 64 and max(map(len, found)) == 3
+
+
+@pytest.mark.parametrize("n", [1, 50_000])
+def test_packed_numbers_come_back(n):
+    rng = np.random.default_rng(3)
+    slots, times = np.sort(rng.integers(0, 1 << 22, n)), rng.integers(1, 1 << 20, n)
+    got = phrases.unpack(pa.py_buffer(phrases.pack(slots, times)), n)
+    assert np.array_equal(got, [slots, times])
+
+
+def test_first_count_finds_all_frequent_phrases_in_little_space(spark):
+    texts = [" ".join(random.Random(i).choices([f"w{j}" for j in range(40)], k=4000)) for i in range(6)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "language": [1] * 6})
+    words = phrases.read_words(batch)
+    parts = list(phrases._count_slots(batch, 10, 5))
+    assert sum(map(len, parts[0]["packed"])) < 8 * sum(parts[0]["size"])
+    docs = spark.createDataFrame([(text, 1) for text in texts], "text string, language long").repartition(4)
+    found = {row.key % (1 << 64) for row in phrases.frequent_keys(docs, 10, 5).collect()}
+    starts = [np.arange(t * 4000, (t + 1) * 4000) for t in range(6)]
+    want = set()
+    for length in range(1, 6):
+        at = np.concatenate([s[: 4001 - length] for s in starts])
+        keys, times = np.unique(phrases.phrase_keys(words.key, at, length) >> np.uint64(32), return_counts=True)
+        want |= {int(k) << 32 for k in keys[times >= 10]}
+    assert found >= want and len(found) <= len(want) + 5
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], DOCS)).collect() == []
 
