@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import duck, rows_of
+from sql_results import duck, rows_of
 from inflight.plans import answers
 
 # Texts made up for the test.

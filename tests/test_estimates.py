@@ -8,7 +8,7 @@ import os
 
 import numpy as np
 
-from conftest import data_root, duck
+from sql_results import data_root, duck
 from inflight.functions.service import md5_lookup
 from inflight.plans import calllog, enrichment, models, requests
 from inflight.plans.requests import url_key_sql

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql, data_root
+from sql_results import assert_matches_sql, data_root
 from inflight.plans import answers, cache, calllog, enrichment, lookups, operations, requests
 
 JOBS = [
@@ -128,7 +128,7 @@ def test_upsert_is_idempotent(spark, small_dir):
 
 
 def test_cache_hits_make_no_call(spark, small_dir):
-    from conftest import duck
+    from sql_results import duck
     from inflight.functions.service import md5_lookup
 
     calls = spark.sparkContext.accumulator(0)

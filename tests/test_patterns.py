@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import duck
+from sql_results import duck
 from inflight.operators.changes import cheapest_periods
 from inflight.operators.reuse import reuse_distances, smaller_before
 from inflight.plans.operations import latency_change_points

@@ -10,7 +10,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from conftest import duck
+from sql_results import duck
 from inflight.functions.service import BusyService, CallRefused, PartlyDown, md5_lookup
 from inflight.operators import outages
 from inflight.operators.pool import ordered_calls

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import duck
+from sql_results import duck
 from inflight.functions.service import CallFailed, PartlyDown, TicketService, file_pieces, md5_lookup, referring_lookup
 from inflight.operators.outages import Call, OutageCalls
 from inflight.plans.downloads import download_files

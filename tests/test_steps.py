@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck
+from sql_results import duck
 from inflight.functions.service import md5_lookup
 from inflight.plans import cache, enrichment
 from inflight.plans.requests import url_key_sql

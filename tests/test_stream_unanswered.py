@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_results import assert_matches_sql
 from inflight.streaming.jobs import STREAM_UNANSWERED_SQL, stream_unanswered_requests
 from test_streaming import _split, one_file_per_batch  # the fixture applies here too
 

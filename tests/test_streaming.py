@@ -11,7 +11,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_matches_sql, rows_of
+from sql_results import assert_matches_sql, rows_of
 from inflight.streaming import jobs
 
 
