Make first calls of enrich_hedged in the pool's own threads

Symptom: enrich_hedged took 187 CPU seconds per GB over 0.09 GB, 133 of them in Python.
Evidence: every call was handed from a pool thread to a second thread and back. In a profile of 60,000 quick calls that took 80 us of CPU a call, against 14 us without the second thread.
Fix: the pool's thread makes the first call itself. One watching thread starts second calls when they are due, and the thread that answers first takes the place of one that hangs.
Effect: at 1 GB of input CPU 610 -> 341 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 141 -> 139 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2681 -> 1022 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 746 -> 740 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 580 -> 345 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 141 -> 140 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -16,7 +16,10 @@ keeps ``max_workers`` calls in flight while the task keeps reading input.
   inputs keep their own answers,
 - skips ``None`` inputs (no call, ``None`` result),
 - on the first error cancels every queued call and re-raises it, failing the
-  task with the function's own exception.
+  task with the function's own exception,
+- lets a function leave a hanging call behind: a function with a method ``race``
+  (see :class:`~inflight.operators.races.Hedged`) may answer from another thread, which
+  then takes the place of the one that hangs, so that ``max_workers`` go on.
 
 The pool is created inside the task; pools and locks cannot be pickled.
 """
@@ -28,6 +31,7 @@ import threading
 import time
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 Args = Sequence | None
 
@@ -85,21 +89,36 @@ def ordered_calls(
     stop = object()
     cancelled = threading.Event()
     errors: list[BaseException] = []
-    threads: list[threading.Thread] = []
+    n_workers = 0
+    ended = threading.Semaphore(0)
+    race = getattr(fn, "race", None)
+
+    def finish(batch: _Batch, i: int, result, error: BaseException | None) -> None:
+        if error is None:
+            batch.results[i] = result
+        else:
+            errors.append(error)
+            cancelled.set()
+        batch.finish_one()
 
     def worker() -> None:
         while True:
             item = work.get()
             if item is stop:
+                ended.release()
                 return
             batch, i = item
-            if not cancelled.is_set():
+            if cancelled.is_set():
+                batch.finish_one()
+            elif race is not None:
+                if not race(batch.args[i], partial(finish, batch, i), worker):
+                    return  # another thread goes on in this one's place
+            else:
                 try:
-                    batch.results[i] = fn(*batch.args[i])
+                    result, error = fn(*batch.args[i]), None
                 except BaseException as exc:
-                    errors.append(exc)
-                    cancelled.set()
-            batch.finish_one()
+                    result, error = None, exc
+                finish(batch, i, result, error)
 
     def wait(batch: _Batch) -> list:
         batch.done.wait()
@@ -116,10 +135,9 @@ def ordered_calls(
             for i, a in enumerate(args):
                 if a is not None:
                     work.put((batch, i))
-            while len(threads) < min(max_workers, queued + calls):
-                t = threading.Thread(target=worker, name="inflight-call", daemon=True)
-                t.start()
-                threads.append(t)
+            while n_workers < min(max_workers, queued + calls):
+                threading.Thread(target=worker, name="inflight-call", daemon=True).start()
+                n_workers += 1
             pending.append((batch, calls))
             queued += calls
             # One batch beyond the oldest is always admitted, whatever its size.
@@ -133,7 +151,7 @@ def ordered_calls(
             yield wait(pending.popleft()[0])
     finally:
         cancelled.set()
-        for _ in threads:
+        for _ in range(n_workers):
             work.put(stop)
-        for t in threads:
-            t.join()
+        for _ in range(n_workers):
+            ended.acquire()

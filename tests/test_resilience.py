@@ -61,6 +61,48 @@ def test_failures_of_hedged_calls():
         hedged(service)(5000.0, "fails")
 
 
+def test_first_calls_run_in_the_threads_of_the_pool():
+    def service(number: int, attempt: int) -> str:
+        return threading.current_thread().name
+
+    answers = next(ordered_calls([[(60_000.0, n) for n in range(500)]], hedged(service), 10))
+    assert all(name.startswith("inflight-call") and n_calls == 1 for name, n_calls, _ in answers)
+
+
+@pytest.mark.parametrize("second_fails", [False, True])
+def test_the_pool_goes_on_while_calls_hang(second_fails):
+    calls, running, lock = [], set(), threading.Lock()
+
+    def service(number: int, attempt: int) -> tuple[int, int]:
+        with lock:
+            calls.append((number, attempt))
+            running.add(number)
+            assert len(running) <= 2
+        if number % 2 == 0 and attempt == 1:
+            time.sleep(0.5 if second_fails else 20)
+        with lock:
+            running.discard(number)
+        if attempt == 2 and second_fails:
+            raise ValueError(number)
+        return number, attempt
+
+    rows = [None if n == 5 else (50.0 if n % 2 == 0 else 60_000.0, n) for n in range(12)]
+    answers = [a for batch in ordered_calls([rows[:7], [], rows[7:]], hedged(service), 2) for a in batch]
+    answered_by = 1 if second_fails else 2
+    assert [a and a[0] for a in answers] == [None if n == 5 else (n, 1 if n % 2 else answered_by) for n in range(12)]
+    assert [a and a[1] for a in answers] == [None if n == 5 else 2 - n % 2 for n in range(12)]
+    assert len(calls) == len(set(calls)) == 11 + 6
+
+
+def test_the_pool_raises_when_both_calls_fail():
+    def service(number: int, attempt: int) -> int:
+        time.sleep(0.2)
+        raise ValueError(number)
+
+    with pytest.raises(ValueError):
+        list(ordered_calls([[(50.0, n) for n in range(20)]], hedged(service), 4))
+
+
 def test_enrich_hedged(spark, small_dir):
     want = {
         r[0]: r[1:] for r in duck(small_dir).sql("""
