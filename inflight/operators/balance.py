@@ -109,8 +109,10 @@ def balanced_groups(
     (for example one expected latency per service); ``id_col`` breaks ties.
     """
     ship_library()
+    numbered = with_ordinal(df, [F.desc(cost_col), F.asc(id_col)], "__rank")
+    # Counted from the stored order, so that what leads to ``df`` runs only once.
     blocks = (
-        df.groupBy(cost_col).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc(cost_col)).collect()
+        numbered.groupBy(cost_col).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc(cost_col)).collect()
     )
     totals = np.zeros(n, dtype=np.int64)
     plan: dict[int, tuple[int, list[int]]] = {}
@@ -120,7 +122,6 @@ def balanced_groups(
         plan[w] = (start, totals.tolist())
         totals = block_totals(totals, w, c)
         start += c
-    numbered = with_ordinal(df, [F.desc(cost_col), F.asc(id_col)], "__rank")
     schema = T.StructType(list(numbered.schema.fields) + [T.StructField(group_col, T.IntegerType())])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from inflight.operators.asof import asof_latest
 from inflight.operators.balance import assign_in_block, balanced_groups, greedy_one_by_one
@@ -102,6 +103,18 @@ def test_assign_and_pack_groups(spark):
     assert few == 3
 
 
+def test_balanced_groups_compute_their_input_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def cost(i: int) -> int:
+        rows.add(1)
+        return i % 5
+
+    costed = spark.range(1000).withColumn("cost", F.udf(cost, "long")("id")).repartition(4, "id").dropDuplicates(["id"])
+    assert balanced_groups(costed, "cost", "id", 7).count() == 1000
+    assert rows.value == 1000
+
+
 def test_balanced_groups_match_the_item_by_item_greedy(spark):
     rng = random.Random(2)
     costs = [rng.choice([0, 7, 120, 475, 1460]) for _ in range(700)]
